@@ -1,0 +1,177 @@
+"""Settings that the ready-made queries share, and the SQL views that their SQL is built on."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+INDEX_NAME = "myindexname"
+DOC_TYPE = "esTypeName"
+
+# A clock for the queries whose results must be the same on every run, and its text.
+FIXED_CLOCK = datetime(2021, 6, 25, 16, 16, 1, 123_000, timezone.utc)
+FIXED_CLOCK_TEXT = "2021-06-25T16:16:01.123Z[GMT]"
+
+# In hexadecimal: the longest start of a UTF-8 sequence, or else any one byte.
+_TAIL = "[89AB]."
+_UTF8_SEQUENCE = (
+    f"(?:C[2-9A-F]|D.){_TAIL}"
+    f"|(?:E0[AB].|E[1-9ABCEF]{_TAIL}|ED[89].)(?:{_TAIL})?"
+    f"|(?:F0[9AB].|F[123]{_TAIL}|F48.)(?:{_TAIL}){{0,2}}"
+    "|.."
+)
+
+
+def utf8_sql(data: str) -> str:
+    """SQL that reads bytes as UTF-8, with U+FFFD for each invalid sequence."""
+    return f"""coalesce(try(decode({data})), array_to_string(
+        [coalesce(try(decode(unhex(part))), chr(65533)) FOR part IN regexp_extract_all(
+            CASE WHEN try(decode({data})) IS NULL THEN hex({data}) END, '{_UTF8_SEQUENCE}')], ''))"""
+
+
+def strict_int_sql(text: str) -> str:
+    """SQL for the integer that a text of an optional sign and digits stands for."""
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS INT) END"
+
+
+def json_object_sql(text: str) -> str:
+    """SQL for a text as JSON if it is an object, and otherwise null."""
+    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN {text}::JSON END"
+
+
+def json_integer_sql(value: str) -> str:
+    """SQL for a JSON value if it is an integer, and otherwise null."""
+    is_integer = f"json_type({value}) IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN try_cast({value} AS BIGINT) END"
+
+
+def json_text_sql(value: str) -> str:
+    """SQL for a JSON value if it is a string, and otherwise null."""
+    return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN ({value}) ->> '$' END"
+
+
+def _json_number_sql(value: str) -> str:
+    is_number = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN ({value})::DOUBLE END"
+
+
+def millis_sql(start: str, end: str) -> str:
+    """SQL for the whole milliseconds between two timestamps, rounded down."""
+    return f"floor((epoch_us({end}) - epoch_us({start})) / 1000)::BIGINT"
+
+
+def nearest_rank_sql(value: str, percent: int) -> str:
+    """SQL aggregate for the value at a percentage of the non-null count, rounded up."""
+    return f"list({value} ORDER BY {value} NULLS LAST)[(count({value}) * {percent} + 99) // 100]"
+
+
+def _last_value_sql(key: str) -> str:
+    return f"""CASE WHEN list_unique(json_keys(payload)) = len(json_keys(payload))
+            THEN payload ->> '$.{key}'
+            ELSE (SELECT arg_max(member.value ->> '$', member.id)
+                  FROM json_each(repeating) AS member WHERE member.key = '{key}')
+        END AS {key}"""
+
+
+_FIELDS_SQL = ",\n".join(map(_last_value_sql, ["customer_id", "order_id", "created_at", "client"]))
+_WITHOUT_TRAILER = "regexp_extract(value_text, '(?s)^.*}')"
+_DOUBLE_QUOTED = "replace(value_text, chr(39), chr(34))"
+
+LAST_FIRST = "topic DESC, partition_id DESC, msg_offset DESC"
+
+# `stored` has every row of the feed with its payload fields, `messages` each position once,
+# `valid` the valid orders, and `held` each customer's last one. Times are UTC wall times.
+FEED_VIEWS = f"""
+decoded AS (
+    SELECT * REPLACE (timezone('UTC', msg_ts) AS msg_ts), {utf8_sql("msg_value")} AS value_text
+    FROM order_messages
+),
+parsed AS (
+    SELECT *,
+        coalesce({json_object_sql("value_text")}, {json_object_sql(_WITHOUT_TRAILER)},
+                 {json_object_sql(_DOUBLE_QUOTED)}) AS payload,
+        CASE WHEN list_unique(json_keys(payload)) < len(json_keys(payload)) THEN payload END
+            AS repeating
+    FROM decoded
+),
+stored AS (
+    SELECT *, CASE WHEN order_id IS NOT NULL THEN {strict_int_sql("customer_id")} END AS customer
+    FROM (SELECT *, {_FIELDS_SQL} FROM parsed)
+),
+messages AS (SELECT DISTINCT * FROM stored),
+valid AS (
+    SELECT topic, partition_id, msg_offset, msg_ts, msg_key,
+        customer AS customer_id, order_id, created_at, client
+    FROM messages WHERE customer IS NOT NULL
+),
+held AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {LAST_FIRST}) = 1
+)"""
+
+CONTENT_SQL = "order_id AS orderId, created_at AS createdAt, client"
+
+# `items` has each item of the bulk log once, and `bulks` each request with its outcome.
+BULK_VIEWS = f"""
+answers AS (
+    SELECT DISTINCT * REPLACE (timezone('UTC', sent_ts) AS sent_ts),
+        {json_object_sql("response")} AS answer,
+        {json_integer_sql("answer -> '$.took'")} AS took_ms,
+        CASE WHEN io_error IS NOT NULL THEN 'io_error'
+             WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
+             WHEN json_type(answer, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'unreadable'
+        END AS bulk_cause
+    FROM bulk_responses
+),
+items AS (
+    SELECT *,
+        json_keys(item)[1] AS operation,
+        json_extract(item, '$.*')[1] AS outcome,
+        {json_text_sql("outcome -> '$._id'")} AS doc_id,
+        coalesce(json_type(outcome, '$.error'), 'NULL') <> 'NULL' AS failed,
+        {json_text_sql("outcome -> '$.error.type'")} AS failure_type
+    FROM (
+        SELECT * EXCLUDE (response, answer), unnest(json_extract(answer, '$.items[*]')) AS item,
+            generate_subscripts(json_extract(answer, '$.items[*]'), 1)::INT - 1 AS item_no
+        FROM answers
+    )
+),
+bulks AS (
+    SELECT *, bulk_cause IS NOT NULL OR bulk_id IN (SELECT bulk_id FROM items WHERE items.failed)
+        AS failed
+    FROM answers
+)"""
+
+_START_PATH = """'$.startOffset."' || topics.key || '"."' || parts.key || '"'"""
+
+# `batches` has the latest report of each micro-batch, and `ranges` the offsets that it read.
+PROGRESS_VIEWS = f"""
+batches AS (
+    SELECT run_id, batch_id, timezone('UTC', trigger_ts) AS trigger_ts, query_name,
+        {json_object_sql("report")} AS figures,
+        {json_integer_sql("figures -> '$.numInputRows'")} AS input_rows,
+        {_json_number_sql("figures -> '$.inputRowsPerSecond'")} AS input_rate,
+        {_json_number_sql("figures -> '$.processedRowsPerSecond'")} AS processing_rate,
+        {json_integer_sql("figures -> '$.durationMs.triggerExecution'")} AS trigger_ms
+    FROM (
+        SELECT * FROM progress_reports
+        QUALIFY row_number() OVER (PARTITION BY run_id, batch_id ORDER BY trigger_ts DESC) = 1
+    )
+),
+sources AS (
+    SELECT run_id, batch_id, trigger_ts + to_milliseconds(trigger_ms) AS finish_ts,
+        unnest(json_extract(figures, '$.sources[*]')) AS source,
+        generate_subscripts(json_extract(figures, '$.sources[*]'), 1)::INT - 1 AS source_no
+    FROM batches
+),
+ranges AS (
+    SELECT run_id, batch_id, finish_ts, source_no, topics.key AS topic,
+        try_cast(parts.key AS INT) AS partition_id,
+        {json_integer_sql(f"json_extract(source, {_START_PATH})")} AS start_offset,
+        {json_integer_sql("parts.value")} AS end_offset
+    FROM sources, json_each(source, '$.endOffset') AS topics, json_each(topics.value) AS parts
+    WHERE json_type(source, '$.endOffset') = 'OBJECT' AND topics.type = 'OBJECT'
+        AND try_cast(parts.key AS INT)::VARCHAR = parts.key
+)"""
+
+COVERS_SQL = """ranges.topic = valid.topic AND ranges.partition_id = valid.partition_id
+    AND valid.msg_offset >= ranges.start_offset AND valid.msg_offset < ranges.end_offset"""
