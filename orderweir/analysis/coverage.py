@@ -15,7 +15,7 @@ from orderweir.operators.ordered import running
 from orderweir.operators.orders import valid_orders
 from orderweir.operators.positions import PARTITION, POSITION
 from orderweir.operators.quantiles import nearest_rank, ranked_histogram
-from orderweir.operators.ranges import covered_offsets
+from orderweir.operators.ranges import join_ranges
 from orderweir.operators.reports import BATCH, offset_ranges
 from orderweir.operators.responses import accepted_ids, with_outcome
 from orderweir.storage import materialize
@@ -63,9 +63,8 @@ def order_latency(messages: DataFrame, reports: DataFrame) -> DataFrame:
     """Per topic and UTC day, exact quantiles of the time until a batch first finished an order."""
     ranges = materialize(offset_ranges(reports).drop(*BATCH), "ranges")
     timed = ranges.where(F.col("finish_ts").isNotNull())
-    finishes = covered_offsets(timed, messages, finish_ts=(F.min, "finish_ts"))
-    orders = valid_orders(messages, "msg_ts").select(*POSITION, "msg_ts").distinct()
-    latencies = orders.join(finishes, list(POSITION), "left").select(
+    orders = valid_orders(messages, "msg_ts").select(*POSITION, "msg_ts")
+    latencies = join_ranges(orders, timed, messages, "left", finish_ts=(F.min, "finish_ts")).select(
         "topic",
         utc_day(F.col("msg_ts")).alias("msg_day"),
         millis_between(F.col("msg_ts"), F.col("finish_ts")).alias("latency_ms"),
@@ -92,9 +91,7 @@ def skipped_orders(messages: DataFrame, reports: DataFrame) -> DataFrame:
     orders = materialize(valid_orders(messages), "orders")
     last = latest_per_key(orders.select("customer_id", *POSITION), ["customer_id"], POSITION)
     return (
-        orders.join(subscribed, list(PARTITION), "left_semi")
-        .dropDuplicates(list(POSITION))
-        .join(covered_offsets(ranges, messages), list(POSITION), "left_anti")
+        join_ranges(orders.join(subscribed, list(PARTITION)), ranges, orders, "left_anti")
         .join(last.select(*POSITION, F.lit(True).alias("is_current")), list(POSITION), "left")
         .fillna({"is_current": False})
     )
@@ -107,9 +104,9 @@ def reconcile_batch_writes(messages: DataFrame, reports: DataFrame, log: DataFra
     """
     ranges = materialize(offset_ranges(reports).drop("finish_ts"), "ranges")
     bounded = ranges.dropna(subset=["start_offset", "end_offset"])
-    orders = valid_orders(messages).groupBy(*POSITION).agg(F.min("customer_id").alias("customer"))
-    read = orders.join(covered_offsets(bounded, messages, by=BATCH), list(POSITION)).select(
-        *BATCH, F.col("customer").cast("string").alias("doc_id"), F.lit(True).alias("is_order")
+    orders = valid_orders(messages).select(*POSITION, "customer_id")
+    read = join_ranges(orders, bounded, messages, "inner", by=BATCH).select(
+        *BATCH, F.col("customer_id").cast("string").alias("doc_id"), F.lit(True).alias("is_order")
     )
 
     outcomes = with_outcome(log, "doc_id")

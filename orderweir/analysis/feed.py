@@ -12,9 +12,15 @@ from orderweir.functions.numbers import total
 from orderweir.functions.text import strict_int
 from orderweir.functions.times import millis_between, utc_day
 from orderweir.operators.fields import decode_envelope, drop_null_payloads, require_fields
-from orderweir.operators.ordered import chunk_of, running
+from orderweir.operators.ordered import CHUNK_BITS, chunk_of, running
 from orderweir.operators.orders import ORDER_FIELDS, REQUIRED_FIELDS, payload_fields
-from orderweir.operators.positions import PARTITION, POSITION, count_messages
+from orderweir.operators.positions import (
+    PARTITION,
+    POSITION,
+    count_messages,
+    distinct_messages,
+    pack_blocks,
+)
 from orderweir.sources.subscription import topic_matches
 
 # The greatest lateness, in milliseconds, that falls into each band.
@@ -148,21 +154,15 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing inside each partition, with the times of their neighbours."""
-    points = messages.select(*POSITION, "msg_ts").distinct()
-    points = points.withColumn("chunk", chunk_of("msg_offset"))
-    point = F.struct("msg_offset", "msg_ts")
-
-    # Neighbours lie in one chunk of offsets, or end one chunk and begin the next.
-    in_chunk = Window.partitionBy(*PARTITION, "chunk").orderBy("msg_offset")
-    inside = points.select(
-        *PARTITION, point.alias("before"), F.lead(point).over(in_chunk).alias("after")
-    )
-    across = (
-        points.groupBy(*PARTITION, "chunk")
-        .agg(F.max(point).alias("before"), F.min(point).alias("first"))
-        .withColumn("after", F.lead("first").over(Window.partitionBy(*PARTITION).orderBy("chunk")))
-        .select(*inside.columns)
-    )
+    blocks = pack_blocks(messages.select(*POSITION, "msg_ts"), CHUNK_BITS)
+    # Neighbours lie in one block of offsets, or end one block and begin the next.
+    members = F.col("members")
+    neighbours = F.arrays_zip(members, F.slice(members, 2, F.size(members)))
+    inside = blocks.select(*PARTITION, F.inline(neighbours).alias("before", "after"))
+    in_partition = Window.partitionBy(*PARTITION).orderBy("block")
+    across = blocks.select(
+        *PARTITION, "block", members[0].alias("first"), F.element_at(members, -1).alias("before")
+    ).select(*PARTITION, "before", F.lead("first").over(in_partition).alias("after"))
     first, last = F.col("before.msg_offset") + 1, F.col("after.msg_offset") - 1
     return (
         inside.union(across)
@@ -181,12 +181,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def partition_skew(messages: DataFrame) -> DataFrame:
     """Each partition's load against its topic's mean, and the customer that weighs most on it."""
     fields = payload_fields(messages, (*POSITION, "msg_value"))
-    distinct = fields.select(
+    sized = fields.select(
         *POSITION, F.length("msg_value").alias("bytes"), _valid_customer().alias("customer")
-    ).distinct()
-    shares = distinct.groupBy(*PARTITION, "customer").agg(
-        F.count("*").alias("messages"), F.sum("bytes").alias("bytes")
     )
+    by_customer = distinct_messages(sized).groupBy(*PARTITION, "customer")
+    shares = by_customer.agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))
     orders = F.when(F.col("customer").isNotNull(), F.col("messages")).otherwise(0)
     partitions = shares.groupBy(*PARTITION).agg(
         F.sum("messages").alias("messages"),
@@ -209,7 +208,7 @@ def partition_skew(messages: DataFrame) -> DataFrame:
 
 def late_messages(messages: DataFrame) -> DataFrame:
     """Per topic and band, how far messages lag the newest time seen before in their partition."""
-    points = messages.select(*POSITION, "msg_ts").distinct()
+    points = distinct_messages(messages.select(*POSITION, "msg_ts"))
     seen = running(
         points, PARTITION, chunk_of("msg_offset"), ["msg_offset"], newest_ts=(F.max, "msg_ts")
     )

@@ -14,9 +14,9 @@ from orderweir.operators.components import connected_components
 from orderweir.operators.fields import extract_json_fields
 from orderweir.operators.joins import with_group_totals
 from orderweir.operators.keyed import since_last_reset
-from orderweir.operators.ordered import chunk_of, in_sequence
+from orderweir.operators.ordered import chunk_of, in_sequence, mark_busy
 from orderweir.operators.orders import RECORD_NAMES, current_orders, payload_fields, valid_orders
-from orderweir.operators.positions import PARTITION, POSITION, count_messages
+from orderweir.operators.positions import PARTITION, POSITION, count_messages, distinct_messages
 
 CONTENT = ("order_id", "created_at", "client")
 DOCUMENT_CONTENT = tuple(RECORD_NAMES[name] for name in CONTENT)
@@ -30,10 +30,10 @@ def document_fields(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def document_history(messages: DataFrame) -> DataFrame:
     """Every version of each customer's document, numbered by position, and what replaced it."""
-    orders = valid_orders(messages, "msg_ts").distinct()
-    chunk = F.struct(*PARTITION, chunk_of("msg_offset").alias("offsets"))
+    orders = mark_busy(distinct_messages(valid_orders(messages, "msg_ts")), ["customer_id"])
+    chunk = F.when(F.col("is_busy"), F.struct(*PARTITION, chunk_of("msg_offset").alias("offsets")))
     versions = in_sequence(
-        orders, ["customer_id"], chunk, ["msg_offset"], previous=CONTENT, following=["msg_ts"]
+        orders, ["customer_id"], chunk, POSITION, previous=CONTENT, following=["msg_ts"]
     )
     return versions.select(
         "customer_id",
@@ -110,10 +110,9 @@ def index_drift(messages: DataFrame, documents: DataFrame) -> DataFrame:
 
 def stale_documents(messages: DataFrame) -> DataFrame:
     """Customers whose document holds an order older than one that it overwrote."""
-    orders = valid_orders(messages, "msg_ts").drop("created_at", "client").distinct()
-    compared = with_group_totals(
-        orders, ["customer_id"], POSITION, held=F.max(F.struct(*POSITION, "msg_ts", "order_id"))
-    )
+    orders = distinct_messages(valid_orders(messages, "msg_ts").drop("created_at", "client"))
+    held = F.max_by(F.struct("msg_ts", "order_id"), F.struct(*POSITION))
+    compared = with_group_totals(orders, ["customer_id"], POSITION, held=held)
     overwritten = (
         compared.where(F.col("msg_ts") > F.col("held.msg_ts"))
         .groupBy("customer_id", "held")

@@ -29,6 +29,8 @@ SMALLEST_RISK = 1e-6
 
 # A day with less than this share of a typical day's orders holds only stray timestamps.
 STRAY_DAY_SHARE = 0.05
+# A topic that is silent for longer than this is out of service rather than quiet.
+LONGEST_SILENCE_HOURS = 7 * 24
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 
@@ -94,9 +96,8 @@ class BulkRiskModel:
         """Learn from one row per bulk with the `BULK_INPUTS` and whether it `failed`."""
         features = _bulk_features()
         grouped = bulks.withColumns(features).groupBy("host", *features)
-        cases = materialize(
-            grouped.agg(F.count("*").alias("bulks"), F.count_if("failed").alias("failures")), "cases"
-        )
+        counted = grouped.agg(F.count("*").alias("bulks"), F.count_if("failed").alias("failures"))
+        cases = materialize(counted, "cases")
         count, failures = cases.agg(total("bulks"), total("failures")).first()
         overall = (failures + 1) / (count + 2)
         smoothed = (F.sum("failures") + HOST_PRIOR_BULKS * overall) / (
@@ -145,8 +146,9 @@ def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     `expected_orders` is the topic's median for that hour of the day, times a factor for the day
     of the week. `score` is the deviation in robust standard deviations, on a square-root scale
-    that makes quiet and busy hours comparable. Beyond `threshold`, the `verdict` is quiet or busy.
-    Medians keep the anomalies themselves out of the rhythm. The windows see one row per hour.
+    that makes quiet and busy hours comparable. Beyond `threshold`, the `verdict` is quiet or busy;
+    it is stray for an hour in which the topic was not in service. Medians keep the anomalies
+    themselves out of the rhythm. The windows see one row per hour.
     """
     hours = _hourly_orders(messages)
     orders, hour = F.col("order_count"), F.col("hour")
@@ -155,7 +157,7 @@ def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
     weekday = Window.partitionBy("topic", F.pmod(floor_div(hour, 24), F.lit(7)))
 
     def learned(value: Column, weight: Column | int = 1) -> Column:
-        return F.percentile(F.when(F.col("in_service"), value), 0.5, weight)
+        return F.percentile(F.when(F.col("teaches"), value), 0.5, weight)
 
     def stabilized(count: Column) -> Column:
         return 2 * F.sqrt(count + 0.375)
@@ -165,7 +167,7 @@ def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
     # On this scale even perfectly random arrivals spread by 1.
     spread = F.greatest(MAD_TO_SIGMA * learned(F.abs(deviation)).over(topic), F.lit(1.0))
     verdict = (
-        F.when(~F.col("in_service"), "stray")
+        F.when(F.col("teaches").isNull(), "stray")
         .when(score > threshold, "busy")
         .when(score < -threshold, "quiet")
         .otherwise("normal")
@@ -187,10 +189,10 @@ def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def _hourly_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders per topic and hour, with a zero for each silent hour `in_service`.
+    """Valid orders per topic and hour, with a zero for each silent hour in service.
 
-    A topic is in service from its first real traffic to the last real traffic of any topic, so a
-    topic that dies shows as silent, and a wild timestamp does not add years of silence.
+    `teaches` is true for hours amid real traffic and null for those out of service. It is false
+    for the silence of a topic that stopped before the others, which is judged but not learned.
     """
     orders = valid_orders(messages, "msg_ts").withColumn("hour", slot_of(F.col("msg_ts"), HOUR))
     hours = materialize(count_messages(orders, ["topic", "hour"], {"order_count": None}), "hours")
@@ -203,17 +205,18 @@ def _hourly_orders(messages: DataFrame) -> DataFrame:
     real_days = days.withColumn("typical", typical).where(
         F.col("orders") >= F.col("typical") * STRAY_DAY_SHARE
     )
+    first, last = F.col("first"), F.col("last")
+    resumes = F.lead(first).over(Window.partitionBy("topic").orderBy(first))
+    taught_until = F.when(resumes - last <= LONGEST_SILENCE_HOURS, resumes - 1).otherwise(last)
+    feed_end = F.least(real_days.select(F.max(last)).scalar(), last + LONGEST_SILENCE_HOURS)
     service = (
-        real_days.groupBy("topic")
-        .agg(F.min("first").alias("first"))
-        .withColumn("last", real_days.select(F.max("last")).scalar())
-        .select("topic", F.explode(F.sequence("first", "last")).alias("hour"))
+        real_days.withColumns({"taught_until": taught_until, "is_final": resumes.isNull()})
+        .withColumn("until", F.when(F.col("is_final"), feed_end).otherwise(F.col("taught_until")))
+        .withColumn("hour", F.explode(F.sequence(first, "until")))
+        .select("topic", "hour", (F.col("hour") <= F.col("taught_until")).alias("teaches"))
     )
     return (
         hours.unionByName(service, allowMissingColumns=True)
         .groupBy("topic", "hour")
-        .agg(
-            total("order_count").alias("order_count"),
-            F.bool_or(F.col("order_count").isNull()).alias("in_service"),
-        )
+        .agg(total("order_count").alias("order_count"), F.max("teaches").alias("teaches"))
     )

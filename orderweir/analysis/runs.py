@@ -10,6 +10,7 @@ from orderweir.functions.times import DAY, millis_between, slot_of
 from orderweir.operators.ordered import chunk_of, in_sequence, running
 from orderweir.operators.positions import PARTITION
 from orderweir.operators.reports import BATCH, WHOLE_BATCH_PHASE, batches, offset_ranges
+from orderweir.storage import materialize
 
 TRIGGER_MS = 2_000
 
@@ -50,7 +51,7 @@ def phase_times(reports: DataFrame) -> DataFrame:
 def slow_batch_streaks(reports: DataFrame, trigger_ms: int = TRIGGER_MS) -> DataFrame:
     """The unbroken series of batches that each took longer than the trigger interval."""
     timed = batches(reports).select(*BATCH, "trigger_ts", "input_rows", "trigger_ms")
-    slow = timed.where(F.col("trigger_ms") > trigger_ms)
+    slow = materialize(timed.where(F.col("trigger_ms") > trigger_ms), "slow_batches")
     numbered = in_sequence(slow, ["run_id"], chunk_of("batch_id"), ["batch_id"])
     return (
         numbered.groupBy("run_id", (F.col("batch_id") - F.col("row_no")).alias("streak"))
@@ -80,7 +81,7 @@ def run_downtime(reports: DataFrame) -> DataFrame:
         )
     )
     ordered = in_sequence(
-        runs,
+        materialize(runs, "runs"),
         ["query_name"],
         slot_of(F.col("first_ts"), DAY),
         ["first_ts", "run_id"],
@@ -102,12 +103,12 @@ def replayed_offsets(reports: DataFrame) -> DataFrame:
     """
     ranges = offset_ranges(reports).where(F.col("start_offset") < F.col("end_offset"))
     steps = F.stack(F.lit(2), "start_offset", F.lit(1), "end_offset", F.lit(-1))
-    changes = (
+    balances = (
         ranges.select(*PARTITION, steps.alias("at", "change"))
         .groupBy(*PARTITION, "at")
         .agg(F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
     )
+    changes = materialize(balances.where(F.col("change") != 0), "reader_changes")
     levels = running(changes, PARTITION, chunk_of("at"), ["at"], reads=(F.sum, "change"))
     after, before = F.col("reads") > 1, F.col("reads") - F.col("change") > 1
     stretches = running(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderweir.functions.times import utc_day
 from orderweir.operators.fields import drop_null_payloads
 from orderweir.operators.orders import valid_orders
-from orderweir.operators.positions import POSITION
+from orderweir.operators.positions import POSITION, distinct_messages
 
 # 2 ** 14 HyperLogLog registers take about 8 KB and have a standard error of 0.8 percent.
 REGISTER_BITS = 14
@@ -26,7 +26,7 @@ def customer_sketches(messages: DataFrame) -> DataFrame:
         *POSITION, utc_day(F.col("msg_ts")).alias("msg_day"), "customer_id"
     )
     return (
-        orders.distinct()
+        distinct_messages(orders)
         .groupBy("topic", "msg_day")
         .agg(
             F.count("*").alias("order_count"),
@@ -52,7 +52,7 @@ def payload_size_quantiles(
     )
     shares = [share / 1000 for share in per_mille]
     topics = (
-        sizes.distinct()
+        distinct_messages(sizes)
         .groupBy("topic")
         .agg(
             F.count("*").alias("messages"),
@@ -72,7 +72,7 @@ def hot_customers(messages: DataFrame, share: float = 1 / 500) -> DataFrame:
     Each task keeps a frequent-items sketch instead of a count for every customer. The sketch is
     sized for an error below a quarter of `share`, and the cut is made halfway between the bounds.
     """
-    orders = valid_orders(messages).select(*POSITION, "customer_id").distinct()
+    orders = distinct_messages(valid_orders(messages).select(*POSITION, "customer_id"))
     reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
     summary = orders.agg(
         F.count("*").alias("total_orders"),

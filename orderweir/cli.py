@@ -1,0 +1,253 @@
+"""The command line. Arguments can be kept in a file, one per line, and passed as `@file`."""
+
+from __future__ import annotations
+
+import inspect
+import json
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from orderweir.jobs.backfill import backfill
+from orderweir.operators.documents import BULK_SIZE
+from orderweir.operators.orders import RECORD_COLUMNS, order_records
+from orderweir.plans import documents, feed, index, ingestion, records, runs, streams, writes
+from orderweir.session import build_session
+from orderweir.sinks.bulk import BulkSink
+from orderweir.sinks.console import ConsoleSink
+from orderweir.sinks.order_tables import ORDER_BY, order_table, quarantine_table
+from orderweir.sinks.senders import HttpSender, RecordingSender
+from orderweir.sources import Archive, Broker, MessageSource
+from orderweir.sources.subscription import Start
+from orderweir.storage import qualified
+from orderweir.streaming.indexing import start_indexing
+from orderweir.streaming.ingest import start_ingest, start_ingest_with_quarantine
+from orderweir.streaming.monitor import progress_log, run_monitored
+from orderweir.streaming.runner import DRAIN, EVERY_TWO_SECONDS, run_with_restarts, start_stream
+from orderweir.tables import KeyedTable
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of `orderweir.plans` that take a session and a folder of tables."""
+    return {
+        name: function
+        for module in (ingestion, records, documents, streams, feed, index, writes, runs)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Stream orders into a keyed table."""
+    source, table = _source(args), _table(spark, args)
+    if args.quarantine:
+        quarantine = quarantine_table(spark, args.quarantine)
+        job = partial(start_ingest_with_quarantine, source, table, quarantine)
+    else:
+        job = partial(start_ingest, source, table, on_bad_id=args.on_bad_id)
+    _run_stream(spark, args, job)
+
+
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Stream orders to a search index."""
+    job = partial(
+        start_indexing,
+        spark,
+        _source(args),
+        _bulk_sink(spark, args),
+        args.index,
+        precedence=args.precedence or ("arrival" if args.brokers else "position"),
+        doc_type=args.doc_type,
+        on_bad_id=args.on_bad_id,
+    )
+    _run_stream(spark, args, job)
+
+
+def _console(spark: SparkSession, args: Namespace) -> None:
+    """Stream orders to the console."""
+    orders = order_records(_source(args).stream(spark, args.checkpoint), on_bad_id=args.on_bad_id)
+    shown = orders.select(*RECORD_COLUMNS)
+    _run_stream(spark, args, partial(start_stream, shown, ConsoleSink(args.rows)))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a keyed table from an archive."""
+    backfill(Archive(args.archive, args.topics), _table(spark, args), on_bad_id=args.on_bad_id)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact a keyed table and print the folders that it no longer needs."""
+    table = _table(spark, args)
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
+
+
+def _send(spark: SparkSession, args: Namespace) -> None:
+    """Send a stored table of index actions, such as a repair job writes."""
+    _bulk_sink(spark, args).write(spark.read.parquet(args.actions))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = ready_made_queries()[args.query](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _source(args: Namespace) -> MessageSource:
+    if args.archive:
+        return Archive(args.archive, args.topics, args.start or "earliest", args.batch_limit)
+    return Broker(
+        args.brokers,
+        args.topics,
+        args.start or "latest",
+        offsets_per_batch=args.batch_limit,
+        options=dict(args.broker_option),
+    )
+
+
+def _table(spark: SparkSession, args: Namespace) -> KeyedTable:
+    return order_table(spark, args.table, args.key, args.precedence)
+
+
+def _bulk_sink(spark: SparkSession, args: Namespace) -> BulkSink:
+    if args.dry_run:
+        sender = RecordingSender(qualified(spark, args.dry_run))
+    else:
+        sender = HttpSender(dict(args.header))
+    return BulkSink(args.hosts, args.bulk_log, args.bulk_size, args.timeout, sender)
+
+
+def _run_stream(spark: SparkSession, args: Namespace, job: Callable[..., StreamingQuery]) -> None:
+    start = partial(job, args.checkpoint, name=args.name, trigger=args.trigger)
+
+    def run() -> None:
+        if args.progress_log:
+            run_monitored(start, progress_log(spark, args.progress_log))
+        else:
+            start().awaitTermination()
+
+    run_with_restarts(run, args.restarts)
+
+
+def _start_position(text: str) -> Start:
+    return text if text in ("earliest", "latest") else json.loads(text)
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_PAIRS = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
+_ON_BAD_ID = {
+    "choices": ["fail", "drop"],
+    "default": "fail",
+    "help": "what a customer id that is no integer does (default: fail)",
+}
+
+
+def _add_stream_options(parser: ArgumentParser, name: str) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="comma-separated Kafka servers")
+    source.add_argument("--archive", help="Parquet file or folder of messages")
+    add = parser.add_argument
+    add("--topics", required=True, help="regular expression for whole topic names")
+    add(
+        "--start",
+        type=_start_position,
+        help='earliest, latest or {"topic": {"partition": offset}}, for the first start '
+        "(default: latest on a broker, earliest on an archive)",
+    )
+    add("--checkpoint", required=True, help="shared folder that the stream resumes from")
+    add("--name", default=name, help="name of the stream")
+    add("--trigger", default=EVERY_TWO_SECONDS, help=f"an interval, or {DRAIN} to stop when done")
+    add("--batch-limit", type=int, help="offsets (broker) or files (archive) per micro-batch")
+    add("--broker-option", **_PAIRS, help="a further option of the Kafka connector")
+    add("--on-bad-id", **_ON_BAD_ID)
+    add("--progress-log", help="table for the report of each micro-batch")
+    add("--restarts", type=int, default=1, help="how often to start again after a failure")
+
+
+def _add_table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="folder of the keyed table")
+    parser.add_argument("--key", choices=["customerId", "orderId"], default="customerId")
+    parser.add_argument("--precedence", choices=list(ORDER_BY), default="position")
+
+
+def _add_bulk_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--hosts", required=True, help="comma-separated search hosts, as name:port or URL")
+    add("--bulk-log", required=True, help="folder for the result of every request")
+    add("--bulk-size", type=int, default=BULK_SIZE, help="actions per request")
+    add("--timeout", type=float, default=1.0, help="seconds that the cluster waits for a shard")
+    add("--header", **_PAIRS, help="a further HTTP header")
+    add("--dry-run", metavar="FOLDER", help="keep the requests here instead of sending them")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands; each sets `command` to the function that runs it."""
+    parser = ArgumentParser(prog="orderweir", description=__doc__, fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, **options) -> ArgumentParser:
+        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
+        own.set_defaults(command=run)
+        return own
+
+    ingest = command("ingest", _ingest)
+    _add_stream_options(ingest, "order_ingest")
+    _add_table_options(ingest)
+    ingest.add_argument("--quarantine", help="table for rejected messages; none stops the job then")
+
+    indexing = command("index", _index)
+    _add_stream_options(indexing, "order_indexing")
+    _add_bulk_options(indexing)
+    indexing.add_argument("--index", required=True, help="name of the search index")
+    indexing.add_argument("--doc-type", help="mapping type, for clusters that still have them")
+    indexing.add_argument(
+        "--precedence",
+        choices=list(ORDER_BY),
+        help="default: arrival on a broker, position on an archive",
+    )
+
+    console = command("console", _console)
+    _add_stream_options(console, "order_console")
+    console.add_argument("--rows", type=int, default=20, help="rows to print of each micro-batch")
+
+    rebuild = command("backfill", _backfill)
+    rebuild.add_argument("--archive", required=True, help="Parquet file or folder of messages")
+    rebuild.add_argument("--topics", help="regular expression for whole topic names")
+    rebuild.add_argument("--on-bad-id", **_ON_BAD_ID)
+    _add_table_options(rebuild)
+
+    _add_table_options(command("compact", _compact))
+
+    send = command("send", _send)
+    send.add_argument("--actions", required=True, help="Parquet table of index actions")
+    _add_bulk_options(send)
+
+    listing = "\n".join(
+        f"  {name}: {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in ready_made_queries().items()
+    )
+    query = command(
+        "query", _query, epilog=f"queries:\n{listing}", formatter_class=RawDescriptionHelpFormatter
+    )
+    query.add_argument("query", choices=list(ready_made_queries()), metavar="QUERY")
+    query.add_argument("--data-dir", required=True, help="folder of the Parquet tables")
+    query.add_argument("--output", help="new folder for the result (default: print its first rows)")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. An error ends the process with a non-zero status."""
+    args = build_parser().parse_args(arguments)
+    args.command(build_session(), args)

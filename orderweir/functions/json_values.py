@@ -14,16 +14,18 @@ PAYLOAD_SYNTAX = {
 
 
 def json_parts(text: Column, layout: str) -> Column:
-    """Parse JSON once into `layout`, a type whose leaves are variants.
+    """Parse JSON into the type `layout`. A part that does not fit is null, and only that part.
 
-    A part that does not fit the layout is null and leaves its siblings intact.
+    Declare a leaf as binary for `json_text`, and as variant for the other readers. The result is
+    a one-row generator and needs a column of its own. That keeps Spark from copying the parse
+    into every later filter on it.
     """
-    return F.try_variant_get(F.try_parse_json(text), "$", layout)
+    return F.explode(F.array(F.try_variant_get(F.try_parse_json(text), "$", layout)))
 
 
 def json_text(value: Column) -> Column:
-    """The content of a variant that holds a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The text of a binary leaf. Any JSON value converts to string, but only a string to binary."""
+    return value.cast("string")
 
 
 def json_integer(value: Column, data_type: str = "bigint") -> Column:

@@ -43,11 +43,6 @@ def utc_day(timestamp: Column) -> Column:
     return F.date_from_unix_date(slot_of(timestamp, DAY).cast("int"))
 
 
-def utc_hour(timestamp: Column) -> Column:
-    """The start of the UTC hour that holds a timestamp."""
-    return slot_start(slot_of(timestamp, HOUR), HOUR)
-
-
 def millis_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in whole milliseconds, rounded down."""
     return floor_div(F.unix_micros(end) - F.unix_micros(start), 1000)

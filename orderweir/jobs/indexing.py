@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -39,7 +38,7 @@ def index_table(
     require_integer_key(rows, key)
     rows.where(named(key).isNull()).write.parquet(unkeyed_path)
     latest = latest_per_key(rows.where(named(key).isNotNull()), [key], order_by)
-    sink.write(index_actions(latest, index, key), run_id=str(uuid.uuid4()))
+    sink.write(index_actions(latest, index, key))
 
 
 def export_bulk_requests(

@@ -14,7 +14,7 @@ from orderweir.functions.text import named
 from orderweir.functions.times import iso_gmt, iso_gmt_of_wall_time
 from orderweir.operators.ordered import chunk_of, in_sequence
 from orderweir.operators.orders import RECORD_COLUMNS
-from orderweir.operators.positions import PARTITION, POSITION
+from orderweir.operators.positions import PARTITION, POSITION, distinct_messages
 
 BULK_SIZE = 50
 
@@ -123,7 +123,7 @@ def bulk_batches(
     A partition's last bulk may be shorter. Copies of a record count once.
     """
     check_bulk_size(size)
-    distinct = records.select(*POSITION, *RECORD_COLUMNS).distinct()
+    distinct = distinct_messages(records.select(*POSITION, *RECORD_COLUMNS))
     numbered = in_sequence(distinct, PARTITION, chunk_of("msg_offset"), ["msg_offset"])
     actions = order_actions(numbered, index, doc_type, keep=(*POSITION, "row_no"))
     member = F.struct("msg_offset", "doc_id", request_lines().alias("lines"))

@@ -36,7 +36,7 @@ def with_group_totals(
 
     Rows are salted by a hash of `spread_by`. A group's aggregates are copied only to the salts
     it uses, so a small group stays cheap and a huge one is spread over the cluster. Keys must
-    not be null.
+    not be null. `rows` is read twice.
     """
     salted = rows.withColumn("_salt", salt_of(rows, spread_by))
     groups = salted.groupBy(*keys).agg(

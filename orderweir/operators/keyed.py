@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderweir.functions.text import named
 from orderweir.operators.joins import with_group_totals
+from orderweir.storage import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def since_last_reset(
     )
     last_reset = F.max(F.when(F.col("_place").isNull(), F.col("_row")))
     return (
-        with_group_totals(reduced, keys, ["_place"], last_reset=last_reset)
+        with_group_totals(materialize(reduced, "resets"), keys, ["_place"], last_reset=last_reset)
         .where(F.col("last_reset").isNull() | (F.col("_row") > F.col("last_reset")))
         .select(*keys, "_row.*", "last_reset")
     )

@@ -16,17 +16,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderweir.functions.numbers import floor_div
-from orderweir.operators.positions import Fold
+from orderweir.operators.positions import Fold, fold_inputs
 
-CHUNK_WIDTH = 16_384
+CHUNK_BITS = 14
+BUSIEST_KEYS = 10_000
 
 _BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
 def chunk_of(number: str) -> Column:
     """A chunk for rows ordered by an integer column, holding a bounded run of its values."""
-    return floor_div(F.col(number), CHUNK_WIDTH)
+    return F.shiftright(number, CHUNK_BITS)
+
+
+def mark_busy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set `is_busy` on the rows of keys that are worth cutting into chunks. `rows` is read twice.
+
+    At most `BUSIEST_KEYS` are marked, which bounds the broadcast. Any other key fits one chunk or
+    has less than one in `BUSIEST_KEYS` of all rows.
+    """
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > 1 << CHUNK_BITS)
+    busy = sizes.orderBy(F.desc("count"), *keys).limit(BUSIEST_KEYS)
+    marks = F.broadcast(busy.select(*keys, F.lit(True).alias("is_busy")))
+    return rows.join(marks, list(keys), "left")
 
 
 def running(
@@ -37,14 +49,7 @@ def running(
     For each of `folds`, the column `name` covers the rows up to and including this one, and
     `name_overall` covers the whole group.
     """
-    values = {name: value for name, (_, value) in folds.items()}
-    inside = rows.withColumns(
-        {
-            **{name: F.col(v) if isinstance(v, str) else v for name, v in values.items()},
-            "_chunk": chunk,
-            "_side": F.lit(_INSIDE),
-        }
-    )
+    inside = rows.withColumns({**fold_inputs(folds), "_chunk": chunk, "_side": F.lit(_INSIDE)})
     across = Window.partitionBy(*keys).orderBy("_chunk")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -76,6 +81,8 @@ def in_sequence(
 
     The struct `previous` holds the named columns of the row before, and `following` those of
     the row after. Each is null at its end of the group, and absent if no column is named.
+
+    Where most keys are small, give all their rows a null `chunk` to spare them the summaries.
     """
     place = F.struct(*order_by)
     across = Window.partitionBy(*keys).orderBy("_chunk")
@@ -100,7 +107,8 @@ def in_sequence(
 
     inside = rows.withColumns(seeds)
     stand_ins = (
-        inside.groupBy(*keys, "_chunk")
+        inside.where(F.col("_chunk").isNotNull())
+        .groupBy(*keys, "_chunk")
         .agg(*summaries)
         .withColumns(carried)
         .withColumn("_side", F.explode(F.array(*sides)))

@@ -84,7 +84,9 @@ def order_records(
 
     Position and `msg_ts` travel with each record so that sinks can tell which one is later.
     """
-    fields = payload_fields(drop_null_payloads(messages), (*POSITION, "msg_ts"))
+    # Tombstones drop out for lack of ids. A filter on the payload would be pushed into a Parquet
+    # scan, and the rows skipped there would be missing from the stream's reported input.
+    fields = payload_fields(messages, (*POSITION, "msg_ts"))
     return to_records(validate(fields, on_bad_id), clock)
 
 

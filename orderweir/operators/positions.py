@@ -1,4 +1,4 @@
-"""Where a message lies in the log, and how to count messages that may be stored twice."""
+"""Where a message lies in the log, and how to group messages that may be stored twice."""
 
 from __future__ import annotations
 
@@ -11,24 +11,57 @@ from orderweir.functions.numbers import total
 
 PARTITION = ("topic", "partition_id")
 POSITION = (*PARTITION, "msg_offset")
+BLOCK = (*PARTITION, "block")
+
+# A block has 64 offsets unless stated otherwise: as many as a bigint has bits.
+BLOCK_BITS = 6
 
 # An aggregate that can be applied again to its own results (sum, min or max), with its input.
 Fold = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def fold_inputs(folds: Mapping[str, Fold]) -> dict[str, Column]:
+    """The input of each fold, under the fold's name."""
+    return {
+        name: F.col(value) if isinstance(value, str) else value
+        for name, (_, value) in folds.items()
+    }
+
+
+def pack_blocks(rows: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """Gather each `block` of 2 ** bits offsets into one row, as `members` in offset order.
+
+    A block cannot hold more messages than offsets, and copies collapse before the shuffle.
+    """
+    member = F.struct("msg_offset", *[name for name in rows.columns if name not in POSITION])
+    return rows.groupBy(*PARTITION, F.shiftright("msg_offset", bits).alias("block")).agg(
+        F.sort_array(F.collect_set(member)).alias("members")
+    )
+
+
+def distinct_messages(rows: DataFrame) -> DataFrame:
+    """Each position once. Select the needed columns first, as all of them are shuffled.
+
+    Archives keep neighbouring offsets together, so moving them in blocks is faster than `distinct`.
+    Spark also shares this one shuffle, and the parsing before it, among all readers of the result.
+    """
+    return pack_blocks(rows).select(*PARTITION, F.inline("members")).select(*rows.columns)
+
+
 def count_messages(
     rows: DataFrame, by: Sequence[str], counts: Mapping[str, Column | None], **folds: Fold
 ) -> DataFrame:
     """Count distinct positions per group, exactly, without shuffling a row per message.
 
     `counts` maps each result column to the condition a message must meet, or None for all.
-    Every 64 neighbouring offsets share one bit mask. Copies set the same bit, and the masks are
+    The offsets of a block share one bit mask. Copies set the same bit, and the masks are
     combined before the shuffle, which also spreads a busy group over the whole cluster.
     `folds` are further aggregates; they see every stored row, copies included.
     """
     offset = F.col("msg_offset")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(63).cast("int"))
-    masks = rows.groupBy(*dict.fromkeys([*by, *PARTITION]), F.shiftright(offset, 6)).agg(
+    place = F.pmod(offset, F.lit(1 << BLOCK_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    masks = rows.groupBy(*dict.fromkeys([*by, *PARTITION]), F.shiftright(offset, BLOCK_BITS)).agg(
         *[
             F.bit_or(bit if condition is None else F.when(condition, bit)).alias(name)
             for name, condition in counts.items()

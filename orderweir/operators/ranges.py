@@ -1,73 +1,93 @@
-"""Matching offset ranges to messages by an equality join on the position.
+"""Joining messages to the offset ranges that cover them.
 
 Joining on the partition and filtering by the bounds would compare every range with every
-message of its partition, in one task. Listing the offsets that the ranges cover costs no more
-than the reading that they record, and gives a join key that cannot be skewed.
+message of its partition, in one task. Here ranges are cut into small blocks of offsets and the
+join is on the block, a key that no partition or customer can skew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderweir.operators.joins import shuffle_width
-from orderweir.operators.positions import PARTITION, POSITION, Fold
-
-# No row is ever expanded into much more than 2 ** FAN_OUT_BITS rows at a time.
-FAN_OUT_BITS = 10
-
-
-def covered_offsets(
-    ranges: DataFrame, messages: DataFrame, by: Sequence[str] = (), **folds: Fold
+from orderweir.operators.positions import (
+    BLOCK,
+    BLOCK_BITS,
+    PARTITION,
+    Fold,
+    fold_inputs,
+    pack_blocks,
+)
+
+# No row is expanded into much more than 2 ** FAN_OUT_BITS rows at a time.
+FAN_OUT_BITS = 12
+
+
+def join_ranges(
+    rows: DataFrame,
+    ranges: DataFrame,
+    feed: DataFrame,
+    how: Literal["inner", "left", "left_anti"],
+    by: Sequence[str] = (),
+    **folds: Fold,
 ) -> DataFrame:
-    """One row per `by` and position from a range's `start_offset` up to its `end_offset`.
+    """Join each distinct row to the ranges that cover its position.
 
-    `folds` combine the ranges that cover one position. Every covered message is listed; offsets
-    without a message may be listed too. Long ranges are cut into ever smaller blocks, and
-    blocks without messages are dropped on the way, so a huge gap in the log costs nothing.
-    `ranges` is read twice and should be a stored table.
+    A range runs from `start_offset` up to but excluding `end_offset`. The ranges that cover one
+    row give one result per distinct value of their `by` columns, and `folds` combine the rest.
+
+    `feed` holds at least the positions of `rows` and is cheap to scan; it lets a very long range
+    skip the stretches that have no messages. `ranges` is read twice.
     """
-    pieces = ranges.where(F.col("start_offset") < F.col("end_offset")).select(
-        *PARTITION,
-        *by,
-        F.col("start_offset").alias("_first"),
-        (F.col("end_offset") - 1).alias("_last"),
-        *[(F.col(v) if isinstance(v, str) else v).alias(name) for name, (_, v) in folds.items()],
-    )
 
-    def combined(rows: DataFrame, *place: str) -> DataFrame:
+    def combined(table: DataFrame, *place: str) -> DataFrame:
         totals = [fold(name).alias(name) for name, (fold, _) in folds.items()]
-        return rows.groupBy(*place, *by).agg(*totals) if totals else rows.distinct()
-
-    def dealt_out(rows: DataFrame) -> DataFrame:
-        # Pieces are small until they are expanded, so Spark would give them too few tasks.
-        return rows.repartition(shuffle_width(rows.sparkSession), *rows.columns)
-
-    for bits in _block_sizes(pieces):
-        blocks = _occupied_blocks(dealt_out(pieces), messages, bits)
-        pieces = combined(blocks, *PARTITION, "_first", "_last")
-    offsets = dealt_out(pieces).withColumn("msg_offset", F.explode(F.sequence("_first", "_last")))
-    return combined(offsets.drop("_first", "_last"), *POSITION)
-
-
-def _block_sizes(pieces: DataFrame) -> list[int]:
-    """The block sizes, as falling powers of two, that the longest piece must pass through."""
+        if totals:
+            return table.groupBy(*place, *by).agg(*totals)
+        return table.select(*place, *by).distinct()
+
+    pieces = (
+        ranges.where(F.col("start_offset") < F.col("end_offset"))
+        .withColumns({"_first": F.col("start_offset"), "_last": F.col("end_offset") - 1})
+        .withColumns(fold_inputs(folds))
+        .select(*PARTITION, "_first", "_last", *by, *folds)
+    )
+    for bits in _coarse_block_bits(pieces):
+        occupied = feed.select(*PARTITION, F.shiftright("msg_offset", bits).alias("block"))
+        kept = _cut(pieces, bits).join(occupied.distinct(), list(BLOCK), "left_semi")
+        pieces = combined(kept, *PARTITION, "_first", "_last")
+    pieces = combined(_cut(pieces, BLOCK_BITS), *BLOCK, "_first", "_last")
+
+    # Packing leaves the rows divided by block, so neither the join nor the grouping moves them.
+    distinct = pack_blocks(rows).select(*BLOCK, F.inline("members"))
+    matches = [
+        *[F.col(name) == F.col(f"_{name}") for name in BLOCK],
+        F.col("msg_offset").between(F.col("_first"), F.col("_last")),
+    ]
+    joined = distinct.join(pieces.withColumnsRenamed({n: f"_{n}" for n in BLOCK}), matches, how)
+    return (joined if how == "left_anti" else combined(joined, *distinct.columns)).drop("block")
+
+
+def _coarse_block_bits(pieces: DataFrame) -> list[int]:
+    """The block sizes, as falling powers of two, that the longest piece must first be cut to."""
     length = F.col("_last").cast("decimal(20)") - F.col("_first") + 1
     longest = pieces.agg(F.max(length)).first()[0] or 0
-    return [bits for bits in reversed(range(FAN_OUT_BITS, 63, FAN_OUT_BITS)) if longest > 1 << bits]
+    sizes = range(BLOCK_BITS + FAN_OUT_BITS, 63, FAN_OUT_BITS)
+    return [bits for bits in reversed(sizes) if longest > 1 << bits]
 
 
-def _occupied_blocks(pieces: DataFrame, messages: DataFrame, bits: int) -> DataFrame:
-    """Cut pieces at multiples of 2 ** bits and keep those whose block holds a message."""
-    occupied = messages.select(*PARTITION, F.shiftright("msg_offset", bits).alias("_block"))
+def _cut(pieces: DataFrame, bits: int) -> DataFrame:
+    """Cut pieces at the multiples of 2 ** bits and give each its `block`."""
     touched = F.sequence(F.shiftright("_first", bits), F.shiftright("_last", bits))
-    block_start = F.shiftleft("_block", bits)
+    block_start = F.shiftleft("block", bits)
+    # Pieces are small until they are expanded, so Spark would give them too few tasks.
     return (
-        pieces.withColumn("_block", F.explode(touched))
-        .join(occupied.distinct(), [*PARTITION, "_block"], "left_semi")
+        pieces.repartition(shuffle_width(pieces.sparkSession), *pieces.columns)
+        .withColumn("block", F.explode(touched))
         .withColumn("_first", F.greatest("_first", block_start))
         .withColumn("_last", F.least("_last", block_start + ((1 << bits) - 1)))
-        .drop("_block")
     )

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from orderweir.functions.json_values import json_integer, json_parts, json_present, json_text
 
-# Each item field that can be asked for: the JSON key it is read from, and how.
+# Each item field that can be asked for: the JSON key it is read from, as what, and how.
 ITEM_FIELDS = {
-    "index_name": ("_index", json_text),
-    "doc_type": ("_type", json_text),
-    "doc_id": ("_id", json_text),
-    "item_status": ("status", lambda status: json_integer(status, "int")),
-    "failed": ("error", json_present),
-    "failure_type": ("error", lambda error: _member_text(error, "type")),
-    "failure_reason": ("error", lambda error: _member_text(error, "reason")),
+    "index_name": ("_index", "binary", json_text),
+    "doc_type": ("_type", "binary", json_text),
+    "doc_id": ("_id", "binary", json_text),
+    "item_status": ("status", "variant", lambda status: json_integer(status, "int")),
+    "failed": ("error", "variant", json_present),
+    "failure_type": ("error", "variant", lambda error: _member_text(error, "type")),
+    "failure_reason": ("error", "variant", lambda error: _member_text(error, "reason")),
 }
 
 
 def _member_text(value: Column, key: str) -> Column:
-    return json_text(F.try_variant_get(value, f"$.{key}", "variant"))
+    return json_text(F.try_variant_get(value, f"$.{key}", "binary"))
 
 
 def with_outcome(bulks: DataFrame, *item_fields: str) -> DataFrame:
@@ -33,14 +33,14 @@ def with_outcome(bulks: DataFrame, *item_fields: str) -> DataFrame:
       flag is not trusted.
     """
     wanted = {name: ITEM_FIELDS[name] for name in (*item_fields, "failed")}
-    keys = ", ".join(dict.fromkeys(f"{key}: variant" for key, _ in wanted.values()))
+    keys = ", ".join(dict.fromkeys(f"{key}: {leaf}" for key, leaf, _ in wanted.values()))
     layout = f"struct<took: variant, items: array<map<string, struct<{keys}>>>>"
 
     def typed(item: Column) -> Column:
         result = F.get(F.map_values(item), 0)
         return F.struct(
             F.get(F.map_keys(item), 0).alias("operation"),
-            *[read(result[key]).alias(name) for name, (key, read) in wanted.items()],
+            *[read(result[key]).alias(name) for name, (key, _, read) in wanted.items()],
         )
 
     cause = (
@@ -65,6 +65,6 @@ def accepted_ids() -> Column:
 
 def item_rows(bulks: DataFrame, *keep: str) -> DataFrame:
     """One row per element of `items`, numbered from 0 as `item_no`."""
-    # A plain explode makes Spark add a filter for empty arrays, which would parse a second time.
+    # A plain explode makes Spark add a filter for empty arrays, which builds `items` again.
     items = bulks.select(*keep, F.posexplode_outer("items").alias("item_no", "item"))
     return items.where(F.col("item_no").isNotNull()).select(*keep, "item_no", "item.*")

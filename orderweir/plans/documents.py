@@ -12,15 +12,8 @@ from orderweir.operators import documents
 from orderweir.operators.orders import order_records
 from orderweir.operators.positions import POSITION
 from orderweir.plans import records
-from orderweir.plans.common import (
-    DOC_TYPE,
-    FEED_VIEWS,
-    FIXED_CLOCK,
-    FIXED_CLOCK_TEXT,
-    INDEX_NAME,
-    json_object_sql,
-    strict_int_sql,
-)
+from orderweir.plans.settings import DOC_TYPE, FIXED_CLOCK, FIXED_CLOCK_TEXT, INDEX_NAME
+from orderweir.plans.sql_views import FEED_VIEWS, json_object_sql, strict_int_sql
 from orderweir.sinks.bulk import dry_run_sink
 from orderweir.sources.catalog import INDEX_DOCUMENTS, MESSAGES, table_path
 from orderweir.storage import new_folder

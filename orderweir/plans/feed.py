@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderweir.analysis import feed, models, sketches
-from orderweir.plans.common import FEED_VIEWS, millis_sql
+from orderweir.plans.sql_views import FEED_VIEWS, millis_sql
 from orderweir.sinks.files import write_table
 from orderweir.sources.catalog import MESSAGES
 from orderweir.storage import new_folder

@@ -7,7 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from orderweir.analysis import index
-from orderweir.plans.common import FEED_VIEWS, LAST_FIRST, json_object_sql, millis_sql, strict_int_sql
+from orderweir.plans.sql_views import (
+    FEED_VIEWS,
+    LAST_FIRST,
+    json_object_sql,
+    millis_sql,
+    strict_int_sql,
+)
 from orderweir.sinks.files import write_table
 from orderweir.sources.catalog import INDEX_DOCUMENTS, MESSAGES
 from orderweir.storage import new_folder

@@ -13,12 +13,10 @@ from orderweir.functions.text import NOT_AN_INTEGER
 from orderweir.jobs.backfill import backfill, load_documents, reingest
 from orderweir.operators.orders import RECORD_COLUMNS, RECORD_NAMES, order_records
 from orderweir.operators.positions import POSITION
-from orderweir.plans.common import (
+from orderweir.plans.settings import FIXED_CLOCK, FIXED_CLOCK_TEXT, INDEX_NAME
+from orderweir.plans.sql_views import (
     CONTENT_SQL,
     FEED_VIEWS,
-    FIXED_CLOCK,
-    FIXED_CLOCK_TEXT,
-    INDEX_NAME,
     LAST_FIRST,
     json_object_sql,
     strict_int_sql,
@@ -120,10 +118,10 @@ def ingest_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         source, name = _archive(data_dir, pattern), f"strict_ingest_{number}"
         query = ingest.start_ingest(source, table, f"{work}/checkpoint", name=name, trigger=DRAIN)
         jobs[pattern] = (query, table)
-    outcomes = [
-        (pattern, True, None) if _stopped_by_bad_id(query) else (pattern, False, table.read().count())
-        for pattern, (query, table) in jobs.items()
-    ]
+    outcomes = []
+    for pattern, (query, table) in jobs.items():
+        failed = _stopped_by_bad_id(query)
+        outcomes.append((pattern, failed, None if failed else table.read().count()))
     fatal = fatal_message_counts(MESSAGES.load(spark, data_dir), STRICT_PATTERNS)
     return (
         spark.createDataFrame(outcomes, "topic_pattern string, failed boolean, documents bigint")

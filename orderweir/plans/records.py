@@ -13,15 +13,9 @@ from orderweir.analysis import feed
 from orderweir.functions.times import GMT_SUFFIX
 from orderweir.operators import fields, keyed, orders, user_code
 from orderweir.operators.orders import PROCESSING_TIME
-from orderweir.operators.positions import POSITION
-from orderweir.plans.common import (
-    CONTENT_SQL,
-    FEED_VIEWS,
-    FIXED_CLOCK,
-    FIXED_CLOCK_TEXT,
-    strict_int_sql,
-    utf8_sql,
-)
+from orderweir.operators.positions import POSITION, distinct_messages
+from orderweir.plans.settings import FIXED_CLOCK, FIXED_CLOCK_TEXT
+from orderweir.plans.sql_views import CONTENT_SQL, FEED_VIEWS, strict_int_sql, utf8_sql
 from orderweir.sinks.files import ParquetFolder
 from orderweir.sinks.order_tables import CONTENT_SCHEMA
 from orderweir.sources import Archive, subscription
@@ -51,7 +45,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = subscription.last_saved_offsets(START_OFFSETS.load(spark, data_dir))
     selected = subscription.from_offsets(MESSAGES.load(spark, data_dir), starts)
     ids = {name: name for name in orders.REQUIRED_FIELDS}
-    return orders.payload_fields(selected, (*POSITION, "start_offset"), ids).distinct()
+    return distinct_messages(orders.payload_fields(selected, (*POSITION, "start_offset"), ids))
 
 
 RESUME_FROM_OFFSETS_SQL = f"""
@@ -163,7 +157,7 @@ FROM texts
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid order once, as a typed record with its position."""
     valid = orders.valid_orders(MESSAGES.load(spark, data_dir))
-    return orders.to_records(valid.distinct(), FIXED_CLOCK)
+    return orders.to_records(distinct_messages(valid), FIXED_CLOCK)
 
 
 ORDER_RECORDS_SQL = f"""

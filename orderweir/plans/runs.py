@@ -8,11 +8,11 @@ from orderweir.analysis import coverage, models, runs
 from orderweir.jobs import repair
 from orderweir.operators.positions import POSITION
 from orderweir.operators.reports import offset_ranges
-from orderweir.plans.common import (
+from orderweir.plans.settings import INDEX_NAME
+from orderweir.plans.sql_views import (
     BULK_VIEWS,
     COVERS_SQL,
     FEED_VIEWS,
-    INDEX_NAME,
     PROGRESS_VIEWS,
     json_integer_sql,
     millis_sql,
@@ -221,7 +221,9 @@ covered AS (
     FROM ranges LEFT JOIN valid ON {COVERS_SQL}
     WHERE start_offset IS NOT NULL AND end_offset IS NOT NULL
 ),
-written AS (SELECT DISTINCT run_id, batch_id, doc_id, true AS is_written FROM items WHERE NOT failed),
+written AS (
+    SELECT DISTINCT run_id, batch_id, doc_id, true AS is_written FROM items WHERE NOT failed
+),
 attempts AS (SELECT run_id, batch_id, max(attempt) AS attempt FROM bulks GROUP BY ALL),
 accepted AS (
     SELECT run_id, batch_id, attempt, count(*) AS number FROM items WHERE NOT failed GROUP BY ALL

@@ -1,15 +1,10 @@
-"""Settings that the ready-made queries share, and the SQL views that their SQL is built on."""
+"""The DuckDB views and expressions that the SQL beside each ready-made query is built on.
 
-from __future__ import annotations
-
-from datetime import datetime, timezone
+They state results in the plainest way, for small tables. Payloads with single quotes or trailing
+text are repaired only in their simple forms.
+"""
 
-INDEX_NAME = "myindexname"
-DOC_TYPE = "esTypeName"
-
-# A clock for the queries whose results must be the same on every run, and its text.
-FIXED_CLOCK = datetime(2021, 6, 25, 16, 16, 1, 123_000, timezone.utc)
-FIXED_CLOCK_TEXT = "2021-06-25T16:16:01.123Z[GMT]"
+from __future__ import annotations
 
 # In hexadecimal: the longest start of a UTF-8 sequence, or else any one byte.
 _TAIL = "[89AB]."
@@ -24,8 +19,8 @@ _UTF8_SEQUENCE = (
 def utf8_sql(data: str) -> str:
     """SQL that reads bytes as UTF-8, with U+FFFD for each invalid sequence."""
     return f"""coalesce(try(decode({data})), array_to_string(
-        [coalesce(try(decode(unhex(part))), chr(65533)) FOR part IN regexp_extract_all(
-            CASE WHEN try(decode({data})) IS NULL THEN hex({data}) END, '{_UTF8_SEQUENCE}')], ''))"""
+        [coalesce(try(decode(unhex(part))), chr(65533))
+         FOR part IN regexp_extract_all(hex({data}), '{_UTF8_SEQUENCE}')], ''))"""
 
 
 def strict_int_sql(text: str) -> str:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderweir.operators.positions import POSITION
-from orderweir.plans.common import BULK_VIEWS, CONTENT_SQL, FEED_VIEWS, LAST_FIRST
+from orderweir.plans.sql_views import BULK_VIEWS, CONTENT_SQL, FEED_VIEWS, LAST_FIRST
 from orderweir.sources import Archive
-from orderweir.sources.archive import batch_limit
 from orderweir.sources.catalog import BULK_RESPONSES, MESSAGES
 from orderweir.storage import new_folder
 from orderweir.streaming import acks, bursts, ingest, metrics
@@ -95,7 +94,7 @@ FROM numbered GROUP BY customer_id, burst
 
 def stream_write_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid order with the first accepted write of its document within a minute, if any."""
-    bulks = BULK_RESPONSES.stream(spark, BULK_RESPONSES.path_in(data_dir), batch_limit(spark))
+    bulks = BULK_RESPONSES.stream(spark, BULK_RESPONSES.path_in(data_dir))
     return _drained(spark, data_dir, acks.ack_table, acks.start_write_acks, bulks=bulks)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderweir.analysis import models, writes
 from orderweir.analysis.index import CONTENT
 from orderweir.jobs import repair
-from orderweir.plans.common import (
+from orderweir.plans.settings import INDEX_NAME
+from orderweir.plans.sql_views import (
     BULK_VIEWS,
     FEED_VIEWS,
-    INDEX_NAME,
     json_integer_sql,
     json_text_sql,
     nearest_rank_sql,

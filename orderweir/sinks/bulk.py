@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -66,13 +67,14 @@ class BulkSink:
         hosts = self.hosts.split(",") if isinstance(self.hosts, str) else self.hosts
         return [host.strip() for host in hosts if host.strip()]
 
-    def write(self, actions: DataFrame, run_id: str, batch_id: int = 0) -> None:
+    def write(self, actions: DataFrame, run_id: str | None = None, batch_id: int = 0) -> None:
         """Send actions, log the results, and raise `BulkWriteError` unless all were accepted.
 
-        Tasks send in no fixed order, so `actions` must hold each document at most once.
+        Tasks send in no fixed order, so `actions` must hold each document at most once. A
+        second call with the same `run_id` and `batch_id` is logged as that batch's next attempt.
         """
         spark = actions.sparkSession
-        batch_folder = f"{self.log_path}/run_id={run_id}/batch_id={batch_id}"
+        batch_folder = f"{self.log_path}/run_id={run_id or uuid.uuid4()}/batch_id={batch_id}"
         folder = f"{batch_folder}/attempt={len(storage.list_names(spark, batch_folder))}"
         bulk_id = F.xxhash64(F.lit(folder), F.monotonically_increasing_id())
         results = with_outcome(self._send(actions).withColumn("bulk_id", bulk_id), *ITEM_FIELDS)

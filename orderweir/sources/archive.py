@@ -22,16 +22,13 @@ from orderweir.tables import BatchTable
 
 _STARTS_SCHEMA = "topic string, partition_id int, start_offset bigint"
 
-# The default size of a micro-batch, which bounds the work that a failure makes a job repeat.
-BATCH_BYTES_PER_CORE = 1 << 30
-
 
 @dataclass(frozen=True)
 class Archive:
     """A Parquet file or folder of messages.
 
     `topics` is a pattern for whole topic names. `start` applies to streams, on their first
-    start. A micro-batch takes `files_per_batch` files, or by default up to a gibibyte per core.
+    start. `files_per_batch` sets the size of a micro-batch.
     """
 
     path: str
@@ -56,8 +53,8 @@ class Archive:
         has_started = starts.exists() or storage.exists(spark, f"{checkpoint}/metadata")
         if self.start != "earliest" and not has_started:
             starts.replace(self._start_offsets(spark))
-        options = batch_limit(spark, self.files_per_batch)
-        messages = match_topics(MESSAGES.stream(spark, self.path, options), self.topics)
+        everything = MESSAGES.stream(spark, self.path, self.files_per_batch)
+        messages = match_topics(everything, self.topics)
         if not starts.exists():
             return messages
         return from_offsets(messages, starts.read()).select(*messages.columns)
@@ -75,10 +72,3 @@ class Archive:
         resolved = F.when(start == LATEST_OFFSET, F.col("end_offset")).otherwise(start)
         starts = spark.createDataFrame(given, _STARTS_SCHEMA)
         return starts.join(ends, list(PARTITION), "left").withColumn("start_offset", resolved)
-
-
-def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, str]:
-    """The file source option that bounds a micro-batch."""
-    if files_per_batch is not None:
-        return {"maxFilesPerTrigger": str(files_per_batch)}
-    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderweir import storage
+from orderweir.operators.positions import BLOCK_BITS
 
 # Spark makes no file split smaller than this by default.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# The default size of a micro-batch, which bounds the work that a failure makes a job repeat.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """A kind of Parquet table: its usual name, its columns, and those that identify a row."""
+    """A kind of Parquet table: its usual name and its columns.
+
+    `spread_by` lists SQL expressions that divide its rows finely and keep copies together.
+    """
 
     name: str
     schema: str
-    identity: tuple[str, ...]
+    spread_by: tuple[str, ...]
 
     def path_in(self, data_dir: str) -> str:
         """Where this table lies in a folder of tables."""
@@ -38,17 +45,26 @@ class InputTable:
         return self._spread(rows, storage.file_size(spark, path))
 
     def stream(
-        self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+        self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Stream a file, or a folder with the files that are added to it later."""
+        """Stream a file, or a folder with the files that are added to it later.
+
+        A micro-batch takes `files_per_batch` files, or by default up to a gibibyte per core.
+        """
         schema = self._checked_schema(spark, path)
         size = storage.file_size(spark, path)
         if size is not None:
             # Spark streams folders and patterns only, so one file is named by a pattern.
             folder, _, name = storage.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
-        rows = spark.readStream.schema(schema).options(**(options or {})).parquet(path)
-        return self._spread(rows.select(*schema.names), size)
+        # By default Spark ignores a new file whose modification time is over a week old.
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        if files_per_batch is None:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        else:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._spread(reader.parquet(path).select(*schema.names), size)
 
     def _checked_schema(self, spark: SparkSession, path: str) -> StructType:
         """Spark would fill a missing column with nulls, which here would look like tombstones."""
@@ -72,7 +88,7 @@ class InputTable:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if file_bytes is None or file_bytes >= cores * SMALLEST_SPLIT_BYTES:
             return rows
-        return rows.repartition(cores, *self.identity)
+        return rows.repartition(cores, *map(F.expr, self.spread_by))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -84,7 +100,7 @@ MESSAGES = InputTable(
     "order_messages",
     "msg_key binary, msg_value binary, topic string, partition_id int, msg_offset bigint, "
     "msg_ts timestamp, ts_type int",
-    ("topic", "partition_id", "msg_offset"),
+    ("topic", "partition_id", f"shiftright(msg_offset, {BLOCK_BITS})"),
 )
 START_OFFSETS = InputTable(
     "start_offsets",

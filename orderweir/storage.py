@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one of that name."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same on every machine."""
     files, location = _locate(spark, path)

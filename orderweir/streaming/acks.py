@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from orderweir.functions.times import micros, slot_of
 from orderweir.operators.joins import salt_of
 from orderweir.operators.orders import valid_orders
 from orderweir.operators.positions import POSITION
-from orderweir.operators.responses import item_rows, with_outcome
+from orderweir.operators.responses import accepted_ids, with_outcome
 from orderweir.sinks.order_tables import POSITION_SCHEMA
 from orderweir.sources import MessageSource
 from orderweir.streaming.runner import start_stream
@@ -40,14 +40,17 @@ def ack_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, f"{POSITION_SCHEMA}, customer_id int, ack_ts timestamp", merge)
 
 
-def ack_event_table(spark: SparkSession, checkpoint: str) -> BatchTable:
+def ack_event_table(
+    spark: SparkSession, checkpoint: str, wait: timedelta = LONGEST_WAIT
+) -> BatchTable:
     """The job's memory of both streams, kept with its checkpoint. Compact it now and then."""
 
     def merge(rows: DataFrame) -> DataFrame:
         # Sorted files let a micro-batch skip the stretches of time that it does not touch.
-        return rows.select(*_CELL, "at", *POSITION).distinct().sortWithinPartitions("slot")
+        return rows.sortWithinPartitions("slot")
 
-    return BatchTable(spark, f"{checkpoint}/events", _EVENT_SCHEMA, merge)
+    rule = f"wait-{wait.total_seconds()}s"
+    return BatchTable(spark, f"{checkpoint}/events", _EVENT_SCHEMA, merge, rule)
 
 
 def start_write_acks(
@@ -63,61 +66,59 @@ def start_write_acks(
     """Keep an `ack_table` from the orders of `source` and `bulks`, a stream of the bulk log.
 
     An accepted write of a customer's document confirms each of that customer's orders from up to
-    `wait` before it. It does not matter which stream runs ahead. `wait` must stay the same for
-    the life of a checkpoint.
+    `wait` before it. It does not matter which stream runs ahead.
     """
     events = _events(source.stream(table.spark, checkpoint), bulks, wait)
-    memory = ack_event_table(table.spark, checkpoint)
+    memory = ack_event_table(table.spark, checkpoint, wait)
     remember, write_acks = memory.batch_writer(), table.batch_writer()
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new = remember(batch, batch_id)
-        nearby = _in_same_cells(memory.stored(), new) if batch_id else new
+        nearby = _in_same_cells(memory.stored(), new) if batch_id else _by_cell(new)
         write_acks(_first_acks(nearby, wait), batch_id)
 
     return start_stream(events, match, checkpoint, name=name, trigger=trigger)
 
 
 def _events(messages: DataFrame, bulks: DataFrame, wait: timedelta) -> DataFrame:
-    """Orders, which have a position, and accepted writes, which have none.
-
-    A write is also listed in the slot before its own, so a slot holds all that its orders need.
-    """
-    slot = slot_of(F.col("at"), wait)
+    """Orders, which have a position, and accepted writes, which have none."""
     orders = valid_orders(messages, "msg_ts").select(
         "customer_id", F.col("msg_ts").alias("at"), *POSITION
     )
     writes = (
-        item_rows(with_outcome(bulks, "doc_id"), "sent_ts")
-        .where(~F.col("failed"))
+        with_outcome(bulks, "doc_id")
+        .select(F.explode(F.array_distinct(accepted_ids())).alias("doc_id"), "sent_ts")
         .select(plain_int(F.col("doc_id")).alias("customer_id"), F.col("sent_ts").alias("at"))
         .where(F.col("customer_id").isNotNull())
     )
-    return orders.withColumn("slot", slot).unionByName(
-        writes.withColumn("slot", F.explode(F.array(slot - 1, slot))), allowMissingColumns=True
-    )
+    events = orders.unionByName(writes, allowMissingColumns=True)
+    return events.withColumn("slot", slot_of(F.col("at"), wait))
+
+
+def _is_order() -> Column:
+    return F.col("msg_offset").isNotNull()
+
+
+def _by_cell(events: DataFrame) -> DataFrame:
+    """List each write in the slot before its own too, so a slot holds all that its orders need."""
+    return events.union(events.where(~_is_order()).withColumn("slot", F.col("slot") - 1))
 
 
 def _in_same_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    first, last = new.agg(F.min("slot"), F.max("slot")).first()
+    first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
     in_range = stored.where(F.col("slot").between(first, last))
-    return in_range.join(new.select(*_CELL), _CELL, "left_semi")
+    return _by_cell(in_range).join(_by_cell(new).select(*_CELL).distinct(), _CELL, "left_semi")
 
 
 def _first_acks(events: DataFrame, wait: timedelta) -> DataFrame:
-    """Find each order's next write. Only distinct instants are sorted, never the orders."""
-    is_order = F.col("msg_offset").isNotNull()
-    salted = events.withColumn("salt", F.when(is_order, salt_of(events, POSITION)))
-    instants = salted.groupBy(*_CELL, "at").agg(
-        F.bool_or(~is_order).alias("written"), F.collect_set("salt").alias("salts")
-    )
+    """Find each order's next write. Only distinct, salted instants are sorted, not the orders."""
+    salted = events.withColumn("salt", F.when(_is_order(), salt_of(events, POSITION)))
     from_now_on = Window.partitionBy(*_CELL).orderBy(F.desc("at"))
-    next_write = F.min(F.when(F.col("written"), F.col("at"))).over(from_now_on)
-    timely = F.unix_micros("next_write") - F.unix_micros("at") <= micros(wait)
-    answers = instants.withColumn("next_write", next_write).select(
-        "customer_id",
-        "at",
-        F.when(timely, F.col("next_write")).alias("ack_ts"),
-        F.explode("salts").alias("salt"),
+    next_write = F.min(F.when(F.col("salt").isNull(), F.col("at"))).over(from_now_on)
+    answers = (
+        salted.select(*_CELL, "at", "salt")
+        .distinct()
+        .select("customer_id", "at", "salt", next_write.alias("ack_ts"))
+        .where(F.unix_micros("ack_ts") - F.unix_micros("at") <= micros(wait))
     )
-    return salted.where(is_order).join(answers, ["customer_id", "at", "salt"])
+    return salted.where(_is_order()).join(answers, ["customer_id", "at", "salt"], "left")

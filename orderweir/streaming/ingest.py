@@ -79,7 +79,7 @@ def start_ingest_with_quarantine(
     """
     rejected = F.col("reason").isNotNull()
     classified = classify_messages(source.stream(table.spark, checkpoint)).withColumns(
-        {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
+        {raw: F.when(rejected, F.col(raw)) for raw in ("msg_key", "msg_value")}
     )
     write_orders, write_rejects = table.batch_writer(), quarantine.batch_writer()
 

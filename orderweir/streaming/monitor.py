@@ -12,12 +12,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from orderweir.operators.reports import with_metrics
 from orderweir.sources.catalog import PROGRESS_REPORTS
-from orderweir.streaming.runner import session_defaults
 from orderweir.tables import BatchTable
 
-# Rows that a Parquet scan skips for a pushed filter would be missing from the reported input.
-_COUNT_EVERY_ROW = {"spark.sql.parquet.filterPushdown": "false"}
-
 
 def progress_log(spark: SparkSession, path: str) -> BatchTable:
     """One row per micro-batch, in the layout that `orderweir.analysis.runs` reads."""
@@ -65,9 +61,7 @@ def run_monitored(
     spark, inbox = log.spark, _Inbox()
     spark.streams.addListener(inbox)
     try:
-        with session_defaults(spark, _COUNT_EVERY_ROW):
-            query = start()
-        stored_until = -1
+        query, stored_until = start(), -1
         try:
             while not query.awaitTermination(flush_seconds):
                 stored_until = _store(inbox.take(), query, stored_until, log)

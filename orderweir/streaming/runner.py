@@ -16,6 +16,7 @@ from orderweir.sinks.rows import RowWriter
 
 EVERY_TWO_SECONDS = "2 seconds"
 DRAIN = "drain"
+LONGEST_PAUSE_SECONDS = 300
 
 Sink = Callable[[DataFrame, int], object] | RowWriter | ParquetFolder
 
@@ -32,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session lacks, for a while. A stream started then keeps them."""
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
@@ -71,23 +72,23 @@ def start_stream(
     else:
         writer = writer.foreachBatch(sink)
 
-    with session_defaults(rows.sparkSession, STATE_DEFAULTS):
+    with _session_defaults(rows.sparkSession, STATE_DEFAULTS):
         return writer.start(checkpointLocation=checkpoint)
 
 
 def run_with_restarts(
-    start: Callable[[], StreamingQuery], runs: int = 2, pause_seconds: float = 5.0
+    run: Callable[[], object], restarts: int = 1, pause_seconds: float = 5.0
 ) -> int:
-    """Run a stream to its end, starting it up to `runs` times, and return how many runs failed.
+    """Call `run`, which starts a stream and awaits it, again if it fails; return the failures.
 
-    The pause doubles after each failure. The error of the last run is raised.
+    The pause doubles each time. The error of the run after the last restart is raised.
     """
-    for failures in range(runs - 1):
+    for failures in range(restarts):
         try:
-            start().awaitTermination()
+            run()
             return failures
         except StreamingQueryException as error:
-            logger.warning("run %d of %d failed: %s", failures + 1, runs, error)
-            time.sleep(pause_seconds * 2**failures)
-    start().awaitTermination()
-    return runs - 1
+            logger.warning("restart %d of %d after: %s", failures + 1, restarts, error)
+            time.sleep(min(pause_seconds * 2**failures, LONGEST_PAUSE_SECONDS))
+    run()
+    return restarts

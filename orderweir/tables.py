@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from orderweir.operators.keyed import latest_per_key
 COMMIT = "_commit"
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
+_RULE_PREFIX = "_rule-"
 _FOLDER_NAME = re.compile(rf"{COMMIT}=(\d+)\.({_BATCH}|{_SNAPSHOT})\.(.+)")
 
 
@@ -46,6 +49,8 @@ class BatchTable:
 
     `merge` reduces the rows of any set of batches to the rows they amount to. It must give the
     same result when parts of its input have been merged before. Without it, batches add up.
+    `rule` names the settings of `merge`. It is kept with the table, which refuses to be opened
+    under another one, since a compaction by the wrong key would lose rows.
     """
 
     def __init__(
@@ -54,12 +59,14 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        rule: str = "",
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
+        self._rule_file = _RULE_PREFIX + quote(rule, safe="+")
         self._partition_by = list(partition_by)
 
     def exists(self) -> bool:
@@ -146,8 +153,12 @@ class BatchTable:
 
     def _commits(self) -> list[Commit]:
         """All commits in order, including those that were never finished."""
-        names = map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
-        return [Commit(int(name[1]), name[2], name[3]) for name in names if name]
+        names = storage.list_names(self.spark, self.path)
+        for name in names:
+            if name.startswith(_RULE_PREFIX) and name != self._rule_file:
+                raise ValueError(f"{self.path} was written under {name}, not {self._rule_file}")
+        folders = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        return [Commit(int(folder[1]), folder[2], folder[3]) for folder in folders]
 
     def _is_complete(self, commit: Commit) -> bool:
         return storage.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
@@ -176,6 +187,8 @@ class BatchTable:
         return self._conformed(self._merge(needed) if self._merge else needed)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
+        if commit.number == 0:
+            storage.touch(self.spark, f"{self.path}/{self._rule_file}")
         writer = self._conformed(rows).write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         )
@@ -194,9 +207,9 @@ class KeyedTable(BatchTable):
         order_by: Sequence[str],
         partition_by: Sequence[str] = (),
     ):
-        super().__init__(
-            spark, path, schema, lambda rows: latest_per_key(rows, keys, order_by), partition_by
-        )
+        merge = partial(latest_per_key, keys=keys, order_by=order_by)
+        rule = f"{'+'.join(keys)}-by-{'+'.join(order_by)}"
+        super().__init__(spark, path, schema, merge, rule, partition_by)
         self.keys = list(keys)
         self.order_by = list(order_by)
 
