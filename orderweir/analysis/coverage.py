@@ -32,7 +32,7 @@ def consumer_lag(messages: DataFrame, reports: DataFrame) -> DataFrame:
     arrivals = messages.groupBy(*PARTITION, F.col("msg_ts").alias("at")).agg(
         F.min("msg_offset").alias("least"), F.max("msg_offset").alias("greatest")
     )
-    finished = offset_ranges(reports).select(
+    finished = offset_ranges(reports, "finish_ts").select(
         *BATCH, *PARTITION, F.col("finish_ts").alias("at"), "end_offset"
     )
     finishes = materialize(finished, "ranges").dropna(subset=["at", "end_offset"])
@@ -61,7 +61,7 @@ def consumer_lag(messages: DataFrame, reports: DataFrame) -> DataFrame:
 
 def order_latency(messages: DataFrame, reports: DataFrame) -> DataFrame:
     """Per topic and UTC day, exact quantiles of the time until a batch first finished an order."""
-    ranges = materialize(offset_ranges(reports).drop(*BATCH), "ranges")
+    ranges = materialize(offset_ranges(reports, "finish_ts").drop(*BATCH), "ranges")
     timed = ranges.where(F.col("finish_ts").isNotNull())
     orders = valid_orders(messages, "msg_ts").select(*POSITION, "msg_ts")
     latencies = join_ranges(orders, timed, messages, "left", finish_ts=(F.min, "finish_ts")).select(
@@ -102,7 +102,7 @@ def reconcile_batch_writes(messages: DataFrame, reports: DataFrame, log: DataFra
 
     `customers_unwritten` above 0 exposes orders that were read but never reached the index.
     """
-    ranges = materialize(offset_ranges(reports).drop("finish_ts"), "ranges")
+    ranges = materialize(offset_ranges(reports), "ranges")
     bounded = ranges.dropna(subset=["start_offset", "end_offset"])
     orders = valid_orders(messages).select(*POSITION, "customer_id")
     read = join_ranges(orders, bounded, messages, "inner", by=BATCH).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderweir.functions.numbers import total
 from orderweir.functions.times import DAY, millis_between, slot_of
+from orderweir.operators.keyed import latest_per_key
 from orderweir.operators.ordered import chunk_of, in_sequence, running
 from orderweir.operators.positions import PARTITION
 from orderweir.operators.reports import BATCH, WHOLE_BATCH_PHASE, batches, offset_ranges
@@ -95,6 +96,21 @@ def run_downtime(reports: DataFrame) -> DataFrame:
     )
 
 
+def last_read_offsets(reports: DataFrame) -> DataFrame:
+    """Where each consumer's latest micro-batch stopped in each partition, and when it began.
+
+    A job that takes over from one without a checkpoint can start there and miss nothing.
+    """
+    ends = offset_ranges(reports, "query_name", "trigger_ts").select(
+        "query_name",
+        *PARTITION,
+        F.col("end_offset").alias("start_offset"),
+        F.col("trigger_ts").alias("saved_ts"),
+    )
+    known = ends.where(F.col("start_offset").isNotNull())
+    return latest_per_key(known, ["query_name", *PARTITION], ["saved_ts", "start_offset"])
+
+
 def replayed_offsets(reports: DataFrame) -> DataFrame:
     """The stretches of each partition that two or more micro-batches read.
 

@@ -13,7 +13,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderweir.operators.joins import shuffle_width
 from orderweir.operators.positions import (
     BLOCK,
     BLOCK_BITS,
@@ -22,6 +21,7 @@ from orderweir.operators.positions import (
     fold_inputs,
     pack_blocks,
 )
+from orderweir.session import shuffle_width
 
 # No row is expanded into much more than 2 ** FAN_OUT_BITS rows at a time.
 FAN_OUT_BITS = 12

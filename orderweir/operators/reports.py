@@ -40,17 +40,18 @@ def with_metrics(reports: DataFrame) -> DataFrame:
 
 
 def batches(reports: DataFrame) -> DataFrame:
-    """One row of metrics per micro-batch, from its latest report.
+    """One row of metrics per micro-batch, from its latest report, and its `finish_ts`.
 
     Polling stores most reports several times, and an idle trigger reports under the id of the
     batch that follows it. Both are gone before any JSON is parsed.
     """
     polled = reports.select(*BATCH, "trigger_ts", "query_name", "report")
-    return with_metrics(latest_per_key(polled, BATCH, ["trigger_ts"]))
+    latest = with_metrics(latest_per_key(polled, BATCH, ["trigger_ts"]))
+    return latest.withColumn("finish_ts", plus_millis(F.col("trigger_ts"), F.col("trigger_ms")))
 
 
-def offset_ranges(reports: DataFrame) -> DataFrame:
-    """The offsets that each batch read from each partition, and the batch's `finish_ts`.
+def offset_ranges(reports: DataFrame, *extra: str) -> DataFrame:
+    """The offsets that each batch read from each partition, with `extra` columns of the batch.
 
     A range runs from `start_offset` up to but excluding `end_offset`. It covers nothing if
     either is null, as the start is in the first batch of a run.
@@ -59,14 +60,11 @@ def offset_ranges(reports: DataFrame) -> DataFrame:
     def bound(name: str) -> Column:
         return F.try_variant_get("source", f"$.{name}", _OFFSETS)
 
-    batch = [*BATCH, "finish_ts"]
+    batch = [*BATCH, *extra]
     sources = batches(reports).select(
-        *BATCH,
-        plus_millis(F.col("trigger_ts"), F.col("trigger_ms")).alias("finish_ts"),
-        "sources",
+        *batch, F.posexplode_outer("sources").alias("source_no", "source")
     )
-    bounds = sources.select(*batch, F.posexplode_outer("sources").alias("source_no", "source"))
-    bounds = bounds.withColumns({"starts": bound("startOffset"), "ends": bound("endOffset")})
+    bounds = sources.withColumns({"starts": bound("startOffset"), "ends": bound("endOffset")})
     topics = bounds.select(
         *batch, "source_no", "starts", F.explode_outer("ends").alias("topic", "ends")
     )

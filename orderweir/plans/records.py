@@ -21,11 +21,23 @@ from orderweir.sinks.order_tables import CONTENT_SCHEMA
 from orderweir.sources import Archive, subscription
 from orderweir.sources.catalog import MESSAGES, START_OFFSETS, table_path
 from orderweir.storage import new_folder
+from orderweir.streaming.archiving import start_archiving
 from orderweir.streaming.runner import DRAIN, start_stream
 
 TOPIC_PATTERNS = ["orders", "orders.*", ".*-orders", "orders|orders-eu"]
 
 
+def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw feed into an archive divided by topic, and return the archive's rows."""
+    work = new_folder(spark, "archive_messages")
+    source, folder = Archive(MESSAGES.path_in(data_dir)), f"{work}/archive"
+    start_archiving(spark, source, folder, f"{work}/checkpoint", trigger=DRAIN).awaitTermination()
+    return Archive(folder).read(spark)
+
+
+ARCHIVE_MESSAGES_SQL = "SELECT * REPLACE (timezone('UTC', msg_ts) AS msg_ts) FROM order_messages"
+
+
 def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions and offsets that each of four subscription patterns would read."""
     return feed.subscription_coverage(MESSAGES.load(spark, data_dir), TOPIC_PATTERNS)

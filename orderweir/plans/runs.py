@@ -62,12 +62,26 @@ FROM phases WHERE ms IS NOT NULL GROUP BY query_name, phase
 
 def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that each micro-batch read from each partition."""
-    return offset_ranges(PROGRESS_REPORTS.load(spark, data_dir)).drop("finish_ts")
+    return offset_ranges(PROGRESS_REPORTS.load(spark, data_dir))
 
 
 BATCH_OFFSET_RANGES_SQL = f"WITH {PROGRESS_VIEWS} SELECT * EXCLUDE (finish_ts) FROM ranges"
 
 
+def last_read_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start position from which a new job would carry on each consumer's work."""
+    return runs.last_read_offsets(PROGRESS_REPORTS.load(spark, data_dir))
+
+
+LAST_READ_OFFSETS_SQL = f"""
+WITH {PROGRESS_VIEWS}
+SELECT query_name, topic, partition_id, end_offset AS start_offset, trigger_ts AS saved_ts
+FROM ranges JOIN batches USING (run_id, batch_id) WHERE end_offset IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY query_name, topic, partition_id ORDER BY trigger_ts DESC, end_offset DESC) = 1
+"""
+
+
 def slow_batch_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a run could not keep up with its two-second trigger."""
     return runs.slow_batch_streaks(PROGRESS_REPORTS.load(spark, data_dir))
@@ -154,15 +168,20 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONSUMER_LAG_SQL = f"""
 WITH {PROGRESS_VIEWS},
-log AS MATERIALIZED (
-    SELECT topic, partition_id, msg_offset, timezone('UTC', msg_ts) AS msg_ts FROM order_messages
+heads AS (
+    SELECT topic, partition_id, timezone('UTC', msg_ts) AS arrival_ts,
+        min(min(msg_offset)) OVER (PARTITION BY topic, partition_id ORDER BY msg_ts DESC) AS head
+    FROM order_messages GROUP BY topic, partition_id, msg_ts
+),
+ends AS (
+    SELECT topic, partition_id, max(msg_offset) + 1 AS log_end FROM order_messages GROUP BY ALL
 ),
 lags AS (
-    SELECT run_id, batch_id, finish_ts, greatest(0, -end_offset
-        + coalesce(min(msg_offset) FILTER (msg_ts > finish_ts), max(msg_offset) + 1)) AS behind
-    FROM ranges JOIN log USING (topic, partition_id)
+    SELECT run_id, batch_id, finish_ts, greatest(0, coalesce(head, log_end) - end_offset) AS behind
+    FROM ranges JOIN ends USING (topic, partition_id)
+    ASOF LEFT JOIN heads ON heads.topic = ranges.topic AND heads.partition_id = ranges.partition_id
+        AND finish_ts < arrival_ts
     WHERE end_offset IS NOT NULL AND finish_ts IS NOT NULL
-    GROUP BY run_id, batch_id, finish_ts, source_no, topic, partition_id, end_offset
 )
 SELECT run_id, batch_id, finish_ts, count(*) AS ranges, sum(behind)::BIGINT AS total_lag,
     max(behind) AS max_lag

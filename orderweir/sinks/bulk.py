@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderweir import storage
 from orderweir.operators.documents import BULK_SIZE, check_bulk_size, request_lines
-from orderweir.operators.responses import ITEM_FIELDS, with_outcome
+from orderweir.operators.responses import ITEM_FIELDS, accepted_ids, with_outcome
+from orderweir.sinks.files import write_table
 from orderweir.sinks.senders import HttpSender, RecordingSender, Send, Sender
 from orderweir.sources.catalog import BULK_RESPONSES
 
@@ -37,6 +38,9 @@ _EXCHANGE = pa.schema(
 )
 _EXCHANGES_PER_BATCH = 256
 
+# No answer, or an HTTP status that speaks of the host rather than of the request.
+_HOST_IS_DOWN = (None, 502, 503, 504)
+
 
 class BulkWriteError(RuntimeError):
     """A bulk or one of its items failed. Items that were accepted are not undone."""
@@ -49,6 +53,9 @@ class BulkSink:
     Every request is logged under `log_path` with its duration and the result of each item.
     `timeout` is in seconds. An action replaces its document, so sending it again after a lost
     executor or a restart does no harm.
+
+    With more than one of `attempts`, what was not accepted is sent again after a pause. A large
+    batch needs that: some of its bulks will fail however often it is repeated as a whole.
     """
 
     hosts: str | Sequence[str]
@@ -56,11 +63,15 @@ class BulkSink:
     bulk_size: int = BULK_SIZE
     timeout: float = 1.0
     sender: Sender = field(default_factory=HttpSender)
+    attempts: int = 1
+    pause_seconds: float = 0.5
 
     def __post_init__(self):
         check_bulk_size(self.bulk_size)
         if not self.host_list():
             raise ValueError("the bulk sink needs at least one host")
+        if self.attempts < 1:
+            raise ValueError("the bulk sink needs at least one attempt")
 
     def host_list(self) -> list[str]:
         """The hosts, one by one."""
@@ -70,16 +81,24 @@ class BulkSink:
     def write(self, actions: DataFrame, run_id: str | None = None, batch_id: int = 0) -> None:
         """Send actions, log the results, and raise `BulkWriteError` unless all were accepted.
 
-        Tasks send in no fixed order, so `actions` must hold each document at most once. A
-        second call with the same `run_id` and `batch_id` is logged as that batch's next attempt.
+        Tasks send in no fixed order, so `actions` must hold each `doc_id` at most once. A second
+        call with the same `run_id` and `batch_id` is logged as that batch's next attempt.
         """
-        spark = actions.sparkSession
-        batch_folder = f"{self.log_path}/run_id={run_id or uuid.uuid4()}/batch_id={batch_id}"
-        folder = f"{batch_folder}/attempt={len(storage.list_names(spark, batch_folder))}"
-        bulk_id = F.xxhash64(F.lit(folder), F.monotonically_increasing_id())
-        results = with_outcome(self._send(actions).withColumn("bulk_id", bulk_id), *ITEM_FIELDS)
-        results.write.parquet(folder)
-        _refuse_failures(spark.read.schema(results.schema).parquet(folder), folder)
+        folder = f"{self.log_path}/run_id={run_id or uuid.uuid4()}/batch_id={batch_id}"
+        pending = actions.persist() if self.attempts > 1 else actions
+        try:
+            for attempt in range(self.attempts):
+                time.sleep(self.pause_seconds * (2**attempt - 1))
+                results = self._attempt(pending, folder)
+                failures, example = _failures(results)
+                if not failures:
+                    return
+                answered = results.where(F.col("bulk_cause").isNull())
+                accepted = answered.select(F.explode(accepted_ids()).alias("doc_id"))
+                pending = pending.join(accepted, "doc_id", "left_anti")
+        finally:
+            actions.unpersist()
+        raise BulkWriteError(f"{failures} bulks failed, for example: {example}; see {folder}")
 
     def log(self, spark: SparkSession) -> DataFrame:
         """One row per request ever sent, in the layout that `orderweir.analysis.writes` reads."""
@@ -89,6 +108,14 @@ class BulkSink:
             return empty
         return spark.read.schema(empty.schema).parquet(self.log_path).select(*empty.columns)
 
+    def _attempt(self, actions: DataFrame, batch_folder: str) -> DataFrame:
+        """Send actions once and return the results as logged."""
+        spark = actions.sparkSession
+        folder = f"{batch_folder}/attempt={len(storage.list_names(spark, batch_folder))}"
+        bulk_id = F.xxhash64(F.lit(folder), F.monotonically_increasing_id())
+        results = with_outcome(self._send(actions).withColumn("bulk_id", bulk_id), *ITEM_FIELDS)
+        return write_table(results, folder)
+
     def _send(self, actions: DataFrame) -> DataFrame:
         sender, hosts, size, timeout = self.sender, self.host_list(), self.bulk_size, self.timeout
 
@@ -125,7 +152,7 @@ def _exchanges(
         request = b"".join(bulk)
         while hosts:
             exchange = _exchange(send, hosts.popleft(), request, timeout)
-            if "io_error" not in exchange:
+            if exchange.get("http_status") not in _HOST_IS_DOWN:
                 hosts.append(exchange["host"])
                 break
         yield {**exchange, "action_count": len(bulk)}
@@ -143,11 +170,10 @@ def _exchange(send: Send, host: str, request: bytes, timeout: float) -> dict[str
     return {**exchange, "elapsed_ms": int((time.monotonic() - started) * 1000)}
 
 
-def _refuse_failures(results: DataFrame, folder: str) -> None:
+def _failures(results: DataFrame) -> tuple[int, str | None]:
+    """How many bulks were not accepted in full, and what went wrong with one of them."""
     unanswered = F.size("items") != F.col("action_count")
-    failures = results.where(F.col("bulk_failed") | unanswered)
+    failed = results.where(F.col("bulk_failed") | unanswered)
     rejected = F.get(F.filter("items", lambda item: item["failed"]), 0)
     example = F.coalesce("io_error", "bulk_cause", F.to_json(rejected), F.lit("items are missing"))
-    count, cause = failures.agg(F.count("*"), F.min(example)).first()
-    if count:
-        raise BulkWriteError(f"{count} bulk requests failed, for example: {cause}; see {folder}")
+    return failed.agg(F.count("*"), F.min(example)).first()

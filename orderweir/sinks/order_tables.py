@@ -48,7 +48,7 @@ def counted_order_table(spark: SparkSession, path: str) -> BatchTable:
         )
         return merged.select("customerId", "last.*", "orders_seen")
 
-    return BatchTable(spark, path, f"{RECORD_SCHEMA}, orders_seen bigint", merge)
+    return BatchTable(spark, path, f"{RECORD_SCHEMA}, orders_seen bigint", merge, "counted-orders")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:

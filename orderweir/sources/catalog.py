@@ -24,11 +24,13 @@ class InputTable:
     """A kind of Parquet table: its usual name and its columns.
 
     `spread_by` lists SQL expressions that divide its rows finely and keep copies together.
+    `folder_columns` may be stored as folder names instead of in the files.
     """
 
     name: str
     schema: str
     spread_by: tuple[str, ...]
+    folder_columns: tuple[str, ...] = ()
 
     def path_in(self, data_dir: str) -> str:
         """Where this table lies in a folder of tables."""
@@ -57,8 +59,11 @@ class InputTable:
             # Spark streams folders and patterns only, so one file is named by a pattern.
             folder, _, name = storage.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
+        # Spark delivers folder columns last, but learns of them only if files exist at the start.
+        in_files = [field for field in schema if field.name not in self.folder_columns]
+        layout = StructType([*in_files, *(schema[name] for name in self.folder_columns)])
         # By default Spark ignores a new file whose modification time is over a week old.
-        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
         if files_per_batch is None:
             cores = spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
@@ -72,7 +77,8 @@ class InputTable:
         try:
             present = spark.read.parquet(path).columns
         except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            # A folder without files yet has nothing to check.
+            if "Unable to infer schema" in str(error):
                 return schema
             raise
         missing = [name for name in schema.names if name not in present]
@@ -100,27 +106,29 @@ MESSAGES = InputTable(
     "order_messages",
     "msg_key binary, msg_value binary, topic string, partition_id int, msg_offset bigint, "
     "msg_ts timestamp, ts_type int",
-    ("topic", "partition_id", f"shiftright(msg_offset, {BLOCK_BITS})"),
+    spread_by=("topic", "partition_id", f"shiftright(msg_offset, {BLOCK_BITS})"),
+    folder_columns=("topic",),
 )
 START_OFFSETS = InputTable(
     "start_offsets",
     "topic string, partition_id int, start_offset bigint, saved_ts timestamp",
-    ("topic", "partition_id", "saved_ts"),
+    spread_by=("topic", "partition_id"),
 )
 INDEX_DOCUMENTS = InputTable(
     "index_documents",
     "doc_id string, routing string, doc_version bigint, doc_body string",
-    ("doc_id",),
+    spread_by=("doc_id",),
 )
 BULK_RESPONSES = InputTable(
     "bulk_responses",
     "bulk_id bigint, run_id string, batch_id bigint, attempt int, host string, "
     "sent_ts timestamp, action_count int, request_bytes bigint, http_status int, "
     "response string, io_error string",
-    ("bulk_id",),
+    spread_by=("bulk_id",),
+    folder_columns=("run_id", "batch_id", "attempt"),
 )
 PROGRESS_REPORTS = InputTable(
     "progress_reports",
     "run_id string, batch_id bigint, trigger_ts timestamp, query_name string, report string",
-    ("run_id", "batch_id"),
+    spread_by=("run_id", "batch_id"),
 )

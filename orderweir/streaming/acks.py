@@ -37,7 +37,8 @@ def ack_table(spark: SparkSession, path: str) -> BatchTable:
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*POSITION, "customer_id").agg(F.min("ack_ts").alias("ack_ts"))
 
-    return BatchTable(spark, path, f"{POSITION_SCHEMA}, customer_id int, ack_ts timestamp", merge)
+    schema = f"{POSITION_SCHEMA}, customer_id int, ack_ts timestamp"
+    return BatchTable(spark, path, schema, merge, "acks")
 
 
 def ack_event_table(
@@ -49,7 +50,7 @@ def ack_event_table(
         # Sorted files let a micro-batch skip the stretches of time that it does not touch.
         return rows.sortWithinPartitions("slot")
 
-    rule = f"wait-{wait.total_seconds()}s"
+    rule = f"ack-events-{wait.total_seconds()}s"
     return BatchTable(spark, f"{checkpoint}/events", _EVENT_SCHEMA, merge, rule)
 
 

@@ -54,7 +54,7 @@ def burst_table(spark: SparkSession, path: str, pause: timedelta = LONGEST_PAUSE
         "customer_id int, first_ts timestamp, last_ts timestamp, order_count bigint, "
         f"order_id string, {POSITION_SCHEMA}"
     )
-    rule = f"pause-{pause.total_seconds()}s"
+    rule = f"bursts-{pause.total_seconds()}s"
     return BatchTable(spark, path, schema, lambda bursts: join_bursts(bursts, pause), rule)
 
 

@@ -135,7 +135,7 @@ def start_order_log(
 
 def distinct_order_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that `start_order_dedup` appends to."""
-    return BatchTable(spark, path, CONTENT_SCHEMA)
+    return BatchTable(spark, path, CONTENT_SCHEMA, rule="distinct-orders")
 
 
 def start_order_dedup(

@@ -25,7 +25,7 @@ def hourly_table(spark: SparkSession, path: str) -> BatchTable:
         )
 
     schema = "hour_start timestamp, client string, order_count bigint, customers bigint"
-    return BatchTable(spark, path, schema, merge)
+    return BatchTable(spark, path, schema, merge, "hourly-counts")
 
 
 def start_hourly_counts(

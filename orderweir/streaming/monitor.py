@@ -21,7 +21,7 @@ def progress_log(spark: SparkSession, path: str) -> BatchTable:
         f"{PROGRESS_REPORTS.schema}, input_rows bigint, input_rate double, processing_rate double, "
         "trigger_ms bigint, phase_ms map<string, bigint>, sources array<string>"
     )
-    return BatchTable(spark, path, schema)
+    return BatchTable(spark, path, schema, rule="progress-log")
 
 
 def progress_summary(reports: DataFrame) -> DataFrame:
@@ -52,11 +52,12 @@ class _Inbox(StreamingQueryListener):
 
 
 def run_monitored(
-    start: Callable[[], StreamingQuery], log: BatchTable, flush_seconds: int = 30
+    start: Callable[[], StreamingQuery], log: BatchTable, flush_seconds: int = 10
 ) -> StreamingQuery:
     """Start a stream and store the report of each of its micro-batches until it stops.
 
-    Reports are written every `flush_seconds` and at the end, also when the stream fails.
+    Reports are written every `flush_seconds` and at the end, also when the stream fails. Only a
+    process that is killed outright loses the reports since the last write.
     """
     spark, inbox = log.spark, _Inbox()
     spark.streams.addListener(inbox)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderweir.session import SHUFFLE_PARTITIONS, shuffle_width
 from orderweir.sinks.files import ParquetFolder
 from orderweir.sinks.rows import RowWriter
 
@@ -72,7 +73,9 @@ def start_stream(
     else:
         writer = writer.foreachBatch(sink)
 
-    with _session_defaults(rows.sparkSession, STATE_DEFAULTS):
+    spark = rows.sparkSession
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    with _session_defaults(spark, defaults):
         return writer.start(checkpointLocation=checkpoint)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,13 +29,21 @@ def drop_repeated_messages(stream: DataFrame) -> DataFrame:
     # pandas would see timestamps as wall times, which repeat when daylight saving ends.
     instants = [name for name, data_type in stream.dtypes if data_type == "timestamp"]
     plain = stream.withColumns({name: F.unix_micros(name) for name in instants})
-    blocks = plain.withColumn("_block", F.shiftright("msg_offset", _BLOCK_BITS))
+    thinned = plain.mapInArrow(_distinct_in_batches, plain.schema)
+    blocks = thinned.withColumn("_block", F.shiftright("msg_offset", _BLOCK_BITS))
     unseen = blocks.groupBy(*PARTITION, "_block").applyInPandasWithState(
         _unseen_in_block, blocks.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
     return unseen.drop("_block").withColumns({name: F.timestamp_micros(name) for name in instants})
 
 
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse copies before the shuffle, so that a flood of one message lands on no one task."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def _unseen_in_block(
     block: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -49,8 +49,8 @@ class BatchTable:
 
     `merge` reduces the rows of any set of batches to the rows they amount to. It must give the
     same result when parts of its input have been merged before. Without it, batches add up.
-    `rule` names the settings of `merge`. It is kept with the table, which refuses to be opened
-    under another one, since a compaction by the wrong key would lose rows.
+    `rule` names the kind of table and how it merges. It is kept with the table, which refuses to
+    be opened under another one, since a compaction by the wrong rule would lose rows.
     """
 
     def __init__(

@@ -70,13 +70,16 @@ def test_the_last_short_bulk_is_sent(spark, tmp_path, size, sizes):
     assert sink.log(spark).where("elapsed_ms IS NULL OR took_ms IS NULL").isEmpty()
 
 
-def test_hosts_take_turns_and_a_dead_one_is_left_out(spark, tmp_path):
+def test_hosts_take_turns_and_dead_ones_are_left_out(spark, tmp_path):
     def send(host, request, timeout):
         if host == "b:9200":
             raise TimeoutError()
+        if host == "d:9200":
+            return 503, "<html>"
         return 200, json.dumps({"took": int(timeout * 1000), "items": [{"index": {}}]})
 
-    sink = BulkSink("a:9200, b:9200,c:9200", str(tmp_path), bulk_size=1, sender=answering(send))
+    hosts = "a:9200, b:9200,c:9200,d:9200"
+    sink = BulkSink(hosts, str(tmp_path), bulk_size=1, sender=answering(send))
     sink.write(actions(spark, 4))
     assert rows(sink.log(spark), "host", "took_ms") == sorted(
         [("a:9200", 1000), ("c:9200", 1000)] * 2
@@ -149,6 +152,22 @@ def test_a_failed_micro_batch_is_sent_again_until_it_passes(spark, tmp_path):
     ]
 
 
+def test_further_attempts_send_only_what_was_not_accepted(spark, tmp_path):
+    class BusyTwice(RecordingSender):
+        def answer(self, target):
+            first_attempts = not any(tmp_path.glob("bulk_log/*/*/attempt=2"))
+            refused = target["_id"] == "8" and first_attempts
+            return {"error": {"type": "queue_full"}} if refused else super().answer(target)
+
+    deliver(tmp_path / "in", [order(n, n, "A") for n in range(20)])
+    sink = dry_run_sink(str(tmp_path))
+    patient = replace(sink, sender=BusyTwice(sink.sender.folder), attempts=4, pause_seconds=0)
+    index(spark, tmp_path, patient)
+    audit = rows(audit_writes(sink.log(spark)), "attempt", "actions", "passed")
+    assert audit == [(0, 20, False), (1, 1, False), (2, 1, True)]
+    assert sink.sender.documents(spark).count() == 20
+
+
 def test_restarts_are_counted_and_the_last_error_is_raised(spark, tmp_path):
     deliver(tmp_path / "in", [order(0, 7, "A")])
     sink = dry_run_sink(str(tmp_path))

@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderweir import cli
-from orderweir.operators.documents import index_actions
 from orderweir.sinks.order_tables import order_table, quarantine_table
 from orderweir.sinks.senders import RecordingSender
+from orderweir.streaming.metrics import hourly_table
 from orderweir.streaming.monitor import progress_log
-from tests.support import deliver, order, rows
+from tests.support import bulk, deliver, order, report, rows
 
 
 @pytest.fixture
@@ -52,10 +52,44 @@ def test_backfill_by_order_id(run, spark, tmp_path):
     assert order_table(spark, f"{tmp_path}/table", "orderId").read().count() == 3
 
 
-def test_send_stored_actions(run, spark, tmp_path):
-    index_actions(spark.range(3), "i", "id").write.parquet(f"{tmp_path}/actions")
+def test_derive_from_an_archive_that_the_archive_command_wrote(run, spark, tmp_path):
+    run("archive @~/stream --folder ~/copy")
+    run("derive hourly-counts @~/stream --archive ~/copy --checkpoint ~/cp2 --table ~/hours")
+    with pytest.raises(ValueError, match="was written under"):
+        run("compact --table ~/hours --kind distinct-orders")
+    run("compact --table ~/hours --kind hourly-counts")
+    assert rows(hourly_table(spark, f"{tmp_path}/hours").read(), "order_count") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "redrive --archive ~/in --bulk-log ~/past",
+        "recover --archive ~/in --reports ~/reports",
+        "reindex --export ~/export",
+    ],
+)
+def test_prepared_actions_can_be_sent(run, spark, tmp_path, command):
+    document = {"doc_id": "01", "doc_version": 1, "doc_body": '{"customerId":1,"orderId":"B"}'}
+    deliver(tmp_path / "export", [document], "index_documents")
+    deliver(tmp_path / "past", [bulk(0, rejected=[1])], "bulk_responses")
+    deliver(tmp_path / "reports", [report(0, 0, 1)], "progress_reports")
+    run(f"{command} --index i --actions ~/actions")
     run("send --actions ~/actions --hosts a --bulk-log ~/log --dry-run ~/sent")
-    assert RecordingSender(f"{tmp_path}/sent").documents(spark).count() == 3
+    [(doc_id, body)] = rows(RecordingSender(f"{tmp_path}/sent").documents(spark), "doc_id", "body")
+    assert doc_id == "1" and '"orderId":"B"' in body
+    run("redrive --archive ~/in --bulk-log ~/log --index i --actions ~/again")
+    assert spark.read.parquet(f"{tmp_path}/again").isEmpty()
+
+
+def test_a_stream_needs_exactly_one_source(run):
+    with pytest.raises(SystemExit):
+        run("console @~/stream --brokers kafka.invalid:9092")
+
+
+def test_queries_are_listed_with_their_purpose(run, capsys):
+    run("queries")
+    assert "offset_gaps: The offsets missing" in capsys.readouterr().out
 
 
 def test_query_writes_its_result(run, spark, tmp_path, awkward_dir):

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from orderweir.cli import ready_made_queries
+from orderweir.plans.listing import ready_made_queries
 from tests.support import assert_matches_sql, rows, run_sql
 
 # Columns that SQL cannot state, because they depend on the clock, the split or the spelling.

@@ -12,6 +12,7 @@ from orderweir.sinks.files import ParquetFolder
 from orderweir.sources import Archive, Broker
 from orderweir.sources.broker import CONNECTOR_COLUMNS
 from orderweir.sources.subscription import match_topics
+from orderweir.streaming.archiving import start_archiving
 from orderweir.streaming.runner import DRAIN, start_stream
 from tests.support import deliver, frame, order, rows
 
@@ -51,6 +52,22 @@ def test_an_archive_may_be_divided_by_topic(spark, tmp_path):
     assert read_so_far(spark, archive, tmp_path) == [(0, 1)]
 
 
+def test_a_stream_can_follow_an_archive_that_is_still_empty(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+    checkpoint, sink = f"{tmp_path}/checkpoint", ParquetFolder(f"{tmp_path}/out")
+    messages = Archive(f"{tmp_path}/archive").stream(spark, checkpoint)
+    follower = start_stream(messages, sink, checkpoint, name="follower", trigger="100 milliseconds")
+    feed = Archive(deliver(tmp_path / "in", positions((3, 4))))
+    try:
+        start_archiving(
+            spark, feed, f"{tmp_path}/archive", f"{tmp_path}/archiving", trigger=DRAIN
+        ).awaitTermination()
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+    assert rows(spark.read.parquet(sink.path)) == rows(feed.read(spark))
+
+
 def test_latest_is_fixed_at_the_first_start(spark, tmp_path):
     archive = Archive(deliver(tmp_path / "in", positions((0, 4), (0, 6))), start="latest")
     assert read_so_far(spark, archive, tmp_path) == []
