@@ -136,7 +136,7 @@ bulks AS (
     FROM answers
 )"""
 
-_START_PATH = """'$.startOffset."' || topics.key || '"."' || parts.key || '"'"""
+_START = "try_cast(source -> '$.startOffset' AS MAP(TEXT, MAP(TEXT, JSON)))[topics.key][parts.key]"
 
 # `batches` has the latest report of each micro-batch, and `ranges` the offsets that it read.
 PROGRESS_VIEWS = f"""
@@ -161,7 +161,7 @@ sources AS (
 ranges AS (
     SELECT run_id, batch_id, finish_ts, source_no, topics.key AS topic,
         try_cast(parts.key AS INT) AS partition_id,
-        {json_integer_sql(f"json_extract(source, {_START_PATH})")} AS start_offset,
+        {json_integer_sql(_START)} AS start_offset,
         {json_integer_sql("parts.value")} AS end_offset
     FROM sources, json_each(source, '$.endOffset') AS topics, json_each(topics.value) AS parts
     WHERE json_type(source, '$.endOffset') = 'OBJECT' AND topics.type = 'OBJECT'

@@ -11,12 +11,13 @@ from orderweir import storage
 from orderweir.operators.positions import PARTITION
 from orderweir.sources.catalog import MESSAGES
 from orderweir.sources.subscription import (
+    EARLIEST_OFFSET,
     LATEST_OFFSET,
     Start,
     check_start,
     end_offsets,
-    from_offsets,
     match_topics,
+    with_start_offsets,
 )
 from orderweir.tables import BatchTable
 
@@ -41,7 +42,7 @@ class Archive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages of the subscribed topics that are there now."""
-        return match_topics(MESSAGES.read(spark, self.path), self.topics)
+        return self._subscribed(MESSAGES.read(spark, self.path))
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream the subscribed topics.
@@ -53,13 +54,18 @@ class Archive:
         has_started = starts.exists() or storage.exists(spark, f"{checkpoint}/metadata")
         if self.start != "earliest" and not has_started:
             starts.replace(self._start_offsets(spark))
-        everything = MESSAGES.stream(spark, self.path, self.files_per_batch)
-        messages = match_topics(everything, self.topics)
+        messages = self._subscribed(MESSAGES.stream(spark, self.path, self.files_per_batch))
         if not starts.exists():
             return messages
-        return from_offsets(messages, starts.read()).select(*messages.columns)
+        is_due = F.col("msg_offset") >= F.coalesce("start_offset", "msg_offset")
+        return with_start_offsets(messages, starts.read()).where(is_due).select(*messages.columns)
+
+    def _subscribed(self, messages: DataFrame) -> DataFrame:
+        # In an archive that is divided by topic, an empty name reads back as null.
+        return match_topics(messages.fillna({"topic": ""}), self.topics)
 
     def _start_offsets(self, spark: SparkSession) -> DataFrame:
+        """The start as real offsets. A partition without one is read from its beginning."""
         ends = end_offsets(self.read(spark))
         if self.start == "latest":
             return ends.withColumnRenamed("end_offset", "start_offset")
@@ -69,6 +75,8 @@ class Archive:
             for partition, offset in offsets.items()
         ]
         start = F.col("start_offset")
-        resolved = F.when(start == LATEST_OFFSET, F.col("end_offset")).otherwise(start)
+        resolved = F.when(start == LATEST_OFFSET, F.col("end_offset")).when(
+            start != EARLIEST_OFFSET, start
+        )
         starts = spark.createDataFrame(given, _STARTS_SCHEMA)
         return starts.join(ends, list(PARTITION), "left").withColumn("start_offset", resolved)

@@ -46,11 +46,16 @@ def last_saved_offsets(saved: DataFrame) -> DataFrame:
     return saved.groupBy(*PARTITION).agg(F.max_by("start_offset", preference).alias("start_offset"))
 
 
+def with_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add the `start_offset` of each message's partition, if `starts` has one for it."""
+    return messages.join(broadcast_if_small(starts), list(PARTITION), "left")
+
+
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep the messages at or after their partition's `start_offset`, which is added to them.
 
-    `starts` has at most one row per partition. A partition without one is read from its
-    beginning. `messages` may be a stream.
+    `starts` has at most one row per partition, and may use the stand-ins for its two ends. A
+    partition without a row is read from its beginning.
     """
     start = F.col("start_offset")
     wanted = (
@@ -58,4 +63,4 @@ def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
         | (start == EARLIEST_OFFSET)
         | ((start != LATEST_OFFSET) & (F.col("msg_offset") >= start))
     )
-    return messages.join(broadcast_if_small(starts), list(PARTITION), "left").where(wanted)
+    return with_start_offsets(messages, starts).where(wanted)

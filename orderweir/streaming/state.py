@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderweir.operators.keyed import latest_per_key
 from orderweir.operators.positions import PARTITION
 
-_BLOCK_BITS = 16
+_BLOCK_BITS = 14
 _BLOCK_SIZE = 1 << _BLOCK_BITS
 
 
