@@ -1 +1,5 @@
-"""Questions about the feed, the index and past runs. Each takes DataFrames and returns one."""
+"""Questions about the feed, the index and past runs. Each takes DataFrames and returns one.
+
+Where a parsed input is needed more than once, calling the function already runs a job that stores
+it under `spark.checkpoint.dir` for the life of the application.
+"""

@@ -7,7 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderweir.analysis.writes import distinct_bulks
 from orderweir.functions.numbers import total
+from orderweir.functions.text import plain_int
 from orderweir.functions.times import millis_between, slot_of, utc_day
 from orderweir.operators.joins import broadcast_if_small
 from orderweir.operators.keyed import latest_per_key
@@ -105,33 +107,31 @@ def reconcile_batch_writes(messages: DataFrame, reports: DataFrame, log: DataFra
     ranges = materialize(offset_ranges(reports), "ranges")
     bounded = ranges.dropna(subset=["start_offset", "end_offset"])
     orders = valid_orders(messages).select(*POSITION, "customer_id")
-    read = join_ranges(orders, bounded, messages, "inner", by=BATCH).select(
-        *BATCH, F.col("customer_id").cast("string").alias("doc_id"), F.lit(True).alias("is_order")
-    )
-
+    read = join_ranges(orders, bounded, messages, "inner", by=BATCH)
     outcomes = with_outcome(log, "doc_id")
-    bulks = outcomes.select("bulk_id", *BATCH, "attempt", accepted_ids().alias("ids")).distinct()
-    written = bulks.select(
-        *BATCH, F.explode_outer("ids").alias("doc_id"), F.lit(False).alias("is_order")
-    )
-    documents = (
-        read.union(written)
-        .groupBy(*BATCH, "doc_id")
+    bulks = distinct_bulks(outcomes, *BATCH, "attempt", accepted_ids().alias("ids"))
+    written = bulks.select(*BATCH, F.explode_outer("ids").alias("doc_id"))
+
+    # Three kinds of facts about a batch are stacked and grouped once, in place of three joins.
+    customers = (
+        read.select(*BATCH, "customer_id", F.lit(True).alias("is_order"))
+        .union(written.select(*BATCH, plain_int(F.col("doc_id")), F.lit(False)))
+        .groupBy(*BATCH, "customer_id")
         .agg(F.count_if("is_order").alias("orders"), F.bool_and("is_order").alias("unwritten"))
     )
-    balances = documents.groupBy(*BATCH).agg(
-        F.sum("orders").alias("orders_read"), F.count_if("unwritten").alias("customers_unwritten")
-    )
     attempts = bulks.groupBy(*BATCH, "attempt").agg(total(F.array_size("ids")).alias("accepted"))
-    last_attempts = attempts.groupBy(*BATCH).agg(
-        F.max("attempt").alias("last_attempt"),
-        F.max_by("accepted", "attempt").alias("items_accepted"),
-    )
+    reported = bounded.select(*BATCH, F.lit(True).alias("reported"))
     return (
-        bounded.select(*BATCH)
-        .distinct()
-        .join(balances, list(BATCH), "left")
-        .join(last_attempts, list(BATCH), "left")
-        .select(*BATCH, "orders_read", "last_attempt", "items_accepted", "customers_unwritten")
-        .fillna(0, ["orders_read", "items_accepted", "customers_unwritten"])
+        customers.unionByName(attempts, allowMissingColumns=True)
+        .unionByName(reported, allowMissingColumns=True)
+        .groupBy(*BATCH)
+        .agg(
+            total("orders").alias("orders_read"),
+            F.max("attempt").alias("last_attempt"),
+            F.zeroifnull(F.max_by("accepted", "attempt")).alias("items_accepted"),
+            F.count_if("unwritten").alias("customers_unwritten"),
+            F.bool_or("reported").alias("reported"),
+        )
+        .where("reported")
+        .drop("reported")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from statistics import NormalDist
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -31,8 +32,9 @@ SMALLEST_RISK = 1e-6
 STRAY_DAY_SHARE = 0.05
 # A topic that is silent for longer than this is out of service rather than quiet.
 LONGEST_SILENCE_HOURS = 7 * 24
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-MAD_TO_SIGMA = 1.4826
+# The spread is read off this quantile of the deviations. Everyday bursts widen it; outages, which
+# lie on the other side, cannot.
+SPREAD_QUANTILE = 0.95
 
 
 def batch_duration_model(reports: DataFrame, trigger_ms: int = TRIGGER_MS) -> DataFrame:
@@ -156,16 +158,17 @@ def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
     time_of_day = Window.partitionBy("topic", F.pmod(hour, F.lit(24)))
     weekday = Window.partitionBy("topic", F.pmod(floor_div(hour, 24), F.lit(7)))
 
-    def learned(value: Column, weight: Column | int = 1) -> Column:
-        return F.percentile(F.when(F.col("teaches"), value), 0.5, weight)
+    def learned(value: Column, weight: Column | int = 1, quantile: float = 0.5) -> Column:
+        return F.percentile(F.when(F.col("teaches"), value), quantile, weight)
 
     def stabilized(count: Column) -> Column:
         return 2 * F.sqrt(count + 0.375)
 
     usual, deviation, score = F.col("usual"), F.col("deviation"), F.col("score")
     day_factor = learned(F.try_divide(orders, usual), F.ceil(usual)).over(weekday)
+    high = learned(deviation, quantile=SPREAD_QUANTILE).over(topic)
     # On this scale even perfectly random arrivals spread by 1.
-    spread = F.greatest(MAD_TO_SIGMA * learned(F.abs(deviation)).over(topic), F.lit(1.0))
+    spread = F.greatest(high / NormalDist().inv_cdf(SPREAD_QUANTILE), F.lit(1.0))
     verdict = (
         F.when(F.col("teaches").isNull(), "stray")
         .when(score > threshold, "busy")

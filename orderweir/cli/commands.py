@@ -138,6 +138,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Compact a table and print the folders that it no longer needs."""
     table = OTHER_TABLES[args.kind](spark, args.table) if args.kind else table_of(spark, args)
+    if not table.exists():
+        raise SystemExit(f"there is no table at {args.table}")
     table.compact()
     for folder in table.superseded_folders():
         print(folder)

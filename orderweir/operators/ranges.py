@@ -68,7 +68,9 @@ def join_ranges(
         *[F.col(name) == F.col(f"_{name}") for name in BLOCK],
         F.col("msg_offset").between(F.col("_first"), F.col("_last")),
     ]
-    joined = distinct.join(pieces.withColumnsRenamed({n: f"_{n}" for n in BLOCK}), matches, how)
+    # Spark sizes the pieces by the ranges that they were cut from, and might broadcast billions.
+    renamed = pieces.withColumnsRenamed({name: f"_{name}" for name in BLOCK})
+    joined = distinct.join(renamed.hint("merge"), matches, how)
     return (joined if how == "left_anti" else combined(joined, *distinct.columns)).drop("block")
 
 

@@ -52,7 +52,7 @@ class _Inbox(StreamingQueryListener):
 
 
 def run_monitored(
-    start: Callable[[], StreamingQuery], log: BatchTable, flush_seconds: int = 10
+    start: Callable[[], StreamingQuery], log: BatchTable, flush_seconds: int = 1
 ) -> StreamingQuery:
     """Start a stream and store the report of each of its micro-batches until it stops.
 

@@ -38,7 +38,7 @@ def drop_repeated_messages(stream: DataFrame) -> DataFrame:
 
 
 def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse copies before the shuffle, so that a flood of one message lands on no one task."""
+    """Collapse copies before the shuffle, so that a flood of them cannot swamp one task."""
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([]).to_batches()

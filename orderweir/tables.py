@@ -214,7 +214,10 @@ class KeyedTable(BatchTable):
         self.order_by = list(order_by)
 
     def with_columns(self, columns: str) -> KeyedTable:
-        """The same table with further columns, which are null in rows written without them."""
+        """The same table with further columns, which are null in rows written without them.
+
+        A compaction keeps only the columns of the table object that runs it.
+        """
         schema = StructType([*self.schema, *StructType.fromDDL(columns)])
         return KeyedTable(
             self.spark, self.path, schema, self.keys, self.order_by, self._partition_by

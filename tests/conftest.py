@@ -10,14 +10,14 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone has daylight saving, so that any reliance on UTC shows."""
+    """A session that retries tasks, in a zone with daylight saving so reliance on UTC shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("orderweir-tests", "local[*]", settings)
+    session = build_session("orderweir-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

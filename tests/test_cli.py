@@ -36,6 +36,11 @@ def test_ingest_with_quarantine_and_progress_then_compact(run, spark, tmp_path,
     assert rows(progress_log(spark, f"{tmp_path}/p").read(), "input_rows") == [(2,), (2,)]
 
 
+def test_compacting_a_mistyped_path_is_an_error(run):
+    with pytest.raises(SystemExit, match="no table"):
+        run("compact --table ~/tabel")
+
+
 def test_index_as_a_dry_run(run, spark, tmp_path):
     run("index @~/stream --on-bad-id drop --index i --hosts a,b --bulk-log ~/log --dry-run ~/sent")
     documents = RecordingSender(f"{tmp_path}/sent").documents(spark)

@@ -49,6 +49,12 @@ def test_reports_on_offsets_read_no_payload(spark, awkward_dir, analysis):
     assert plan.count("FileScan") == 1 and "msg_value" not in plan
 
 
+def test_cut_ranges_are_not_broadcast_however_small_their_table(spark, awkward_dir):
+    inputs = [table.load(spark, awkward_dir) for table in (MESSAGES, PROGRESS_REPORTS)]
+    plan = executed_plan(coverage.order_latency(*inputs))
+    assert re.search(r"SortMergeJoin .*LeftOuter, .*_first", plan)
+
+
 def order_bulks(messages):
     return bulk_batches(order_records(messages, on_bad_id="drop"), "index")
 

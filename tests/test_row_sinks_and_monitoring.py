@@ -103,7 +103,6 @@ def monitored(spark, tmp_path, trigger=DRAIN, **options):
     monitor.run_monitored(
         lambda: start_ingest(source, table, f"{tmp_path}/checkpoint", trigger=trigger, **options),
         monitor.progress_log(spark, f"{tmp_path}/progress"),
-        flush_seconds=1,
     )
 
 
