@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweir.functions.json_values import json_value_types
@@ -13,7 +13,7 @@ from orderweir.functions.text import strict_int
 from orderweir.functions.times import millis_between, utc_day
 from orderweir.operators.fields import decode_envelope, drop_null_payloads, require_fields
 from orderweir.operators.ordered import CHUNK_BITS, chunk_of, running
-from orderweir.operators.orders import ORDER_FIELDS, REQUIRED_FIELDS, payload_fields
+from orderweir.operators.orders import ORDER_FIELDS, REQUIRED_FIELDS, payload_fields, valid_customer
 from orderweir.operators.positions import (
     PARTITION,
     POSITION,
@@ -33,11 +33,6 @@ LATENESS_BANDS = {
 }
 
 
-def _valid_customer() -> Column:
-    """Over payload fields: the customer of a valid order, and null for any other message."""
-    return F.when(F.col("order_id").isNotNull(), strict_int(F.col("customer_id"), "null"))
-
-
 def _per_pattern(rows: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Repeat each row under every `topic_pattern` that selects its topic."""
     matching = F.array(*[F.when(topic_matches(p), p) for p in dict.fromkeys(patterns)])
@@ -59,7 +54,7 @@ def subscription_coverage(messages: DataFrame, patterns: Sequence[str]) -> DataF
 def fatal_message_counts(messages: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """How many messages would stop a strict job, for each pattern that has any."""
     complete = require_fields(payload_fields(drop_null_payloads(messages)), REQUIRED_FIELDS)
-    fatal = complete.where(_valid_customer().isNull())
+    fatal = complete.where(valid_customer().isNull())
     topics = count_messages(fatal, ["topic"], {"fatal_messages": None})
     by_pattern = _per_pattern(topics, patterns).groupBy("topic_pattern")
     return by_pattern.agg(F.sum("fatal_messages").alias("fatal_messages"))
@@ -85,7 +80,7 @@ def customer_id_spellings(messages: DataFrame) -> DataFrame:
 def stage_funnel(messages: DataFrame) -> DataFrame:
     """Per topic and UTC day, how many messages are left after each stage of the ingest job."""
     rows = payload_fields(messages, (*POSITION, "msg_ts", "msg_value")).withColumns(
-        {"msg_day": utc_day(F.col("msg_ts")), "customer": _valid_customer()}
+        {"msg_day": utc_day(F.col("msg_ts")), "customer": valid_customer()}
     )
     stages = {
         "messages": None,
@@ -114,18 +109,27 @@ def stage_funnel(messages: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
-    """Per topic, the top-level keys and JSON types that producers send, and since when.
+    """Per topic, the top-level keys and JSON types that producers send, and since when."""
+    return count_messages(
+        _payload_members(messages, (*POSITION, "msg_ts")),
+        ["topic", "field_name", "json_type"],
+        {"messages": None},
+        first_ts=(F.min, "msg_ts"),
+        last_ts=(F.max, "msg_ts"),
+    ).withColumn("is_read", F.col("field_name").isin(*ORDER_FIELDS))
 
-    A key that is repeated in one payload counts once, by its last non-null value.
-    """
-    kept = (*POSITION, "msg_ts")
+
+def _payload_members(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per payload and key. A repeated key has the type of its last non-null value."""
     text = F.col("value_text")
-    objects = decode_envelope(drop_null_payloads(messages), kept).select(
-        *kept,
+    objects = decode_envelope(drop_null_payloads(messages), keep).select(
+        *keep,
         F.json_object_keys(text).alias("field_name"),
         json_value_types(text).alias("json_type"),
     )
     members = F.arrays_zip("field_name", "json_type")
+
+    # Only the rare payload with a repeated key is sorted; each key's winner then comes last.
     has_repeats = F.size(F.array_distinct("field_name")) < F.size("field_name")
     ranked = F.transform(
         members,
@@ -140,16 +144,9 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
         "ranked",
         lambda one, at: ~one["field_name"].eqNullSafe(F.get("ranked", at + 1)["field_name"]),
     )
-    fields = objects.withColumn("ranked", F.when(has_repeats, F.sort_array(ranked))).select(
-        *kept, F.inline(F.coalesce(winners["member"], members))
+    return objects.withColumn("ranked", F.when(has_repeats, F.sort_array(ranked))).select(
+        *keep, F.inline(F.coalesce(winners["member"], members))
     )
-    return count_messages(
-        fields,
-        ["topic", "field_name", "json_type"],
-        {"messages": None},
-        first_ts=(F.min, "msg_ts"),
-        last_ts=(F.max, "msg_ts"),
-    ).withColumn("is_read", F.col("field_name").isin(*ORDER_FIELDS))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -182,7 +179,7 @@ def partition_skew(messages: DataFrame) -> DataFrame:
     """Each partition's load against its topic's mean, and the customer that weighs most on it."""
     fields = payload_fields(messages, (*POSITION, "msg_value"))
     sized = fields.select(
-        *POSITION, F.length("msg_value").alias("bytes"), _valid_customer().alias("customer")
+        *POSITION, F.length("msg_value").alias("bytes"), valid_customer().alias("customer")
     )
     by_customer = distinct_messages(sized).groupBy(*PARTITION, "customer")
     shares = by_customer.agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))

@@ -1,23 +1,20 @@
-"""Small models for tuning and watching the job: batch cost, bulk risk and unusual traffic."""
+"""Small models for tuning the job: what a batch costs, and which bulks are likely to fail."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from statistics import NormalDist
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderweir.analysis.runs import TRIGGER_MS
 from orderweir.analysis.writes import distinct_bulks
-from orderweir.functions.numbers import floor_div, total
-from orderweir.functions.times import HOUR, instant, slot_of, slot_start
+from orderweir.functions.numbers import total
+from orderweir.functions.times import instant
 from orderweir.operators.joins import broadcast_if_small
-from orderweir.operators.orders import valid_orders
-from orderweir.operators.positions import count_messages
 from orderweir.operators.reports import batches
 from orderweir.operators.responses import with_outcome
 from orderweir.storage import materialize
@@ -28,14 +25,6 @@ BULK_INPUTS = ("host", "attempt", "action_count", "request_bytes")
 HOST_PRIOR_BULKS = 10
 SMALLEST_RISK = 1e-6
 
-# A day with less than this share of a typical day's orders holds only stray timestamps.
-STRAY_DAY_SHARE = 0.05
-# A topic that is silent for longer than this is out of service rather than quiet.
-LONGEST_SILENCE_HOURS = 7 * 24
-# The spread is read off this quantile of the deviations. Everyday bursts widen it; outages, which
-# lie on the other side, cannot.
-SPREAD_QUANTILE = 0.95
-
 
 def batch_duration_model(reports: DataFrame, trigger_ms: int = TRIGGER_MS) -> DataFrame:
     """Per consumer, the least-squares line of batch time on rows, and the rows that fit a trigger.
@@ -141,85 +130,3 @@ def bulk_failure_risks(log: DataFrame, train_before: datetime) -> DataFrame:
     is_past = F.col("sent_ts") < instant(train_before)
     model = BulkRiskModel.fit(outcomes(log.where(is_past)))
     return model.predict(outcomes(log.where(~is_past))).select("bulk_id", "failed", "risk")
-
-
-def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Per topic and UTC hour, the valid orders against those that its weekly rhythm predicts.
-
-    `expected_orders` is the topic's median for that hour of the day, times a factor for the day
-    of the week. `score` is the deviation in robust standard deviations, on a square-root scale
-    that makes quiet and busy hours comparable. Beyond `threshold`, the `verdict` is quiet or busy;
-    it is stray for an hour in which the topic was not in service. Medians keep the anomalies
-    themselves out of the rhythm. The windows see one row per hour.
-    """
-    hours = _hourly_orders(messages)
-    orders, hour = F.col("order_count"), F.col("hour")
-    topic = Window.partitionBy("topic")
-    time_of_day = Window.partitionBy("topic", F.pmod(hour, F.lit(24)))
-    weekday = Window.partitionBy("topic", F.pmod(floor_div(hour, 24), F.lit(7)))
-
-    def learned(value: Column, weight: Column | int = 1, quantile: float = 0.5) -> Column:
-        return F.percentile(F.when(F.col("teaches"), value), quantile, weight)
-
-    def stabilized(count: Column) -> Column:
-        return 2 * F.sqrt(count + 0.375)
-
-    usual, deviation, score = F.col("usual"), F.col("deviation"), F.col("score")
-    day_factor = learned(F.try_divide(orders, usual), F.ceil(usual)).over(weekday)
-    high = learned(deviation, quantile=SPREAD_QUANTILE).over(topic)
-    # On this scale even perfectly random arrivals spread by 1.
-    spread = F.greatest(high / NormalDist().inv_cdf(SPREAD_QUANTILE), F.lit(1.0))
-    verdict = (
-        F.when(F.col("teaches").isNull(), "stray")
-        .when(score > threshold, "busy")
-        .when(score < -threshold, "quiet")
-        .otherwise("normal")
-    )
-    return (
-        hours.withColumn("usual", F.coalesce(learned(orders).over(time_of_day), F.lit(0.0)))
-        .withColumn("expected_orders", usual * F.coalesce(day_factor, F.lit(1.0)))
-        .withColumn("deviation", stabilized(orders) - stabilized(F.col("expected_orders")))
-        .withColumn("score", deviation / spread)
-        .select(
-            "topic",
-            slot_start(hour, HOUR).alias("hour_start"),
-            "order_count",
-            "expected_orders",
-            "score",
-            verdict.alias("verdict"),
-        )
-    )
-
-
-def _hourly_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders per topic and hour, with a zero for each silent hour in service.
-
-    `teaches` is true for hours amid real traffic and null for those out of service. It is false
-    for the silence of a topic that stopped before the others, which is judged but not learned.
-    """
-    orders = valid_orders(messages, "msg_ts").withColumn("hour", slot_of(F.col("msg_ts"), HOUR))
-    hours = materialize(count_messages(orders, ["topic", "hour"], {"order_count": None}), "hours")
-    days = hours.groupBy("topic", floor_div(F.col("hour"), 24)).agg(
-        F.sum("order_count").alias("orders"),
-        F.min("hour").alias("first"),
-        F.max("hour").alias("last"),
-    )
-    typical = F.percentile("orders", 0.5, F.col("orders")).over(Window.partitionBy("topic"))
-    real_days = days.withColumn("typical", typical).where(
-        F.col("orders") >= F.col("typical") * STRAY_DAY_SHARE
-    )
-    first, last = F.col("first"), F.col("last")
-    resumes = F.lead(first).over(Window.partitionBy("topic").orderBy(first))
-    taught_until = F.when(resumes - last <= LONGEST_SILENCE_HOURS, resumes - 1).otherwise(last)
-    feed_end = F.least(real_days.select(F.max(last)).scalar(), last + LONGEST_SILENCE_HOURS)
-    service = (
-        real_days.withColumns({"taught_until": taught_until, "is_final": resumes.isNull()})
-        .withColumn("until", F.when(F.col("is_final"), feed_end).otherwise(F.col("taught_until")))
-        .withColumn("hour", F.explode(F.sequence(first, "until")))
-        .select("topic", "hour", (F.col("hour") <= F.col("taught_until")).alias("teaches"))
-    )
-    return (
-        hours.unionByName(service, allowMissingColumns=True)
-        .groupBy("topic", "hour")
-        .agg(total("order_count").alias("order_count"), F.max("teaches").alias("teaches"))
-    )

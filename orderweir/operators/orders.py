@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderweir.functions.json_values import is_json_object
@@ -45,6 +45,11 @@ def payload_fields(
     return extract_json_fields(decode_envelope(messages, keep), "value_text", fields, keep)
 
 
+def valid_customer() -> Column:
+    """Over `payload_fields`: the customer of a valid order, and null for any other message."""
+    return F.when(F.col("order_id").isNotNull(), strict_int(F.col("customer_id"), "null"))
+
+
 def validate(fields: DataFrame, on_bad_id: OnBadId) -> DataFrame:
     """Keep the rows that have both ids, and make `customer_id` an integer.
 

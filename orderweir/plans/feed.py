@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderweir.analysis import feed, models, sketches
+from orderweir.analysis import feed, sketches, traffic
 from orderweir.plans.sql_views import FEED_VIEWS, millis_sql
 from orderweir.sinks.files import write_table
 from orderweir.sources.catalog import MESSAGES
@@ -125,4 +125,4 @@ def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every topic, judged as normal, quiet or busy against its weekly rhythm."""
-    return models.traffic_anomalies(MESSAGES.load(spark, data_dir))
+    return traffic.traffic_anomalies(MESSAGES.load(spark, data_dir))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderweir.functions.text import strict_int
-from orderweir.operators.orders import payload_fields, valid_orders
+from orderweir.operators.orders import payload_fields, valid_customer, valid_orders
 from orderweir.operators.positions import POSITION
 from orderweir.sources import MessageSource
 from orderweir.streaming.runner import EVERY_TWO_SECONDS, start_stream
@@ -90,9 +89,9 @@ def start_reject_rates(
         source.stream(table.spark, checkpoint), (*POSITION, "msg_ts", "msg_value")
     )
     tombstone = F.col("msg_value").isNull()
-    invalid = F.col("order_id").isNull() | strict_int(F.col("customer_id"), "null").isNull()
+    reject = valid_customer().isNull() & ~tombstone
     verdicts = fields.select(
-        *POSITION, "msg_ts", tombstone.alias("tombstone"), (invalid & ~tombstone).alias("reject")
+        *POSITION, "msg_ts", tombstone.alias("tombstone"), reject.alias("reject")
     )
     counts = (
         drop_repeated_messages(verdicts)

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from orderweir.analysis import models
+from orderweir.analysis import models, traffic
 from orderweir.plans import feed, writes
 from orderweir.plans.sql_views import BULK_VIEWS, FEED_VIEWS
 from tests.support import at, bulk, frame, order, records, rows, run_sql
@@ -109,7 +109,7 @@ def test_planted_traffic_anomalies_are_flagged_and_the_rhythm_is_not(spark):
             ]
 
     verdicts = defaultdict(set)
-    for row in records(models.traffic_anomalies(frame(spark, messages))):
+    for row in records(traffic.traffic_anomalies(frame(spark, messages))):
         hour = (row["hour_start"] - at(0)).total_seconds() // 3600
         verdicts[row["topic"], row["verdict"]].add(hour)
     assert verdicts["orders", "quiet"] == outage and verdicts["orders", "busy"] == flood
@@ -120,7 +120,7 @@ def test_planted_traffic_anomalies_are_flagged_and_the_rhythm_is_not(spark):
 def test_a_batch_of_ancient_timestamps_adds_no_years_of_silence(spark):
     ancient = [order(n, 1, "A", seconds=-(10**9)) for n in range(24)]
     recent = [order(100 + hour, 1, "A", seconds=3600 * hour) for hour in range(48)]
-    assert models.traffic_anomalies(frame(spark, ancient + recent)).count() == 1 + 48
+    assert traffic.traffic_anomalies(frame(spark, ancient + recent)).count() == 1 + 48
 
 
 def test_traffic_report_accounts_for_every_valid_order(spark, tables):

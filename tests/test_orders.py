@@ -104,6 +104,7 @@ def test_every_message_is_valid_or_has_a_reason(spark):
         None: "null_payload",
         "": "malformed",
         "[1]": "malformed",
+        '{"a":' + "[" * 100_000: "malformed",
         '{"customer_id":1,': "malformed",
         "{}": "missing_customer_id",
         "{'client':'x'} ok": "missing_customer_id",

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from orderweir.analysis import coverage, feed, index, models, runs, sketches, writes
+from orderweir.analysis import coverage, feed, index, models, runs, sketches, traffic, writes
 from orderweir.operators.documents import bulk_batches
 from orderweir.operators.orders import current_orders, order_records
 from orderweir.operators.reports import offset_ranges
@@ -71,7 +71,7 @@ ANALYSES = {
         index.tombstoned_documents,
         index.split_customers,
         index.linked_customers,
-        models.traffic_anomalies,
+        traffic.traffic_anomalies,
         sketches.customer_sketches,
         sketches.hot_customers,
         order_bulks,
