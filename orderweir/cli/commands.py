@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from orderweir.cli.options import (
     BAD_IDS,
     BULK,
+    PAIRS,
     STREAM,
     TABLE,
     bulk_sink_of,
@@ -21,15 +22,15 @@ from orderweir.cli.options import (
     table_of,
 )
 from orderweir.jobs import repair
-from orderweir.jobs.backfill import backfill
+from orderweir.jobs.backfill import backfill, reingest
 from orderweir.jobs.indexing import reindex
-from orderweir.operators.orders import RECORD_COLUMNS, order_records
+from orderweir.operators.orders import ORDER_FIELDS, RECORD_COLUMNS, order_records
 from orderweir.plans.listing import ready_made_queries
 from orderweir.sinks.console import ConsoleSink
 from orderweir.sinks.order_tables import ORDER_BY, quarantine_table
 from orderweir.sources import Archive
 from orderweir.sources.catalog import BULK_RESPONSES, INDEX_DOCUMENTS, MESSAGES, PROGRESS_REPORTS
-from orderweir.streaming import bursts, ingest, metrics
+from orderweir.streaming import acks, bursts, ingest, metrics
 from orderweir.streaming.archiving import start_archiving
 from orderweir.streaming.indexing import start_indexing
 from orderweir.streaming.monitor import progress_log
@@ -46,11 +47,14 @@ DERIVED = {
 }
 OTHER_TABLES = {
     **{kind: open_table for kind, (open_table, _) in DERIVED.items()},
+    "acks": acks.ack_table,
+    "ack-checkpoint": acks.ack_event_table,
     "quarantine": quarantine_table,
     "progress-log": progress_log,
 }
 
 _ARCHIVE = {"--archive": required("Parquet file or folder of messages")}
+_PAST_BULKS = {"--bulk-log": required("log of past requests")}
 _INDEX = {"--index": required("name of the search index")}
 _NEW_ACTIONS = _INDEX | {"--actions": required("new folder for the index actions")}
 
@@ -69,7 +73,7 @@ def _command(name: str, options: dict) -> Callable:
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream orders into a keyed table."""
-    source, table = source_of(args), table_of(spark, args)
+    source, table = source_of(spark, args), table_of(spark, args)
     if args.quarantine:
         quarantine = quarantine_table(spark, args.quarantine)
         job = partial(ingest.start_ingest_with_quarantine, source, table, quarantine)
@@ -97,7 +101,7 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     job = partial(
         start_indexing,
         spark,
-        source_of(args),
+        source_of(spark, args),
         bulk_sink_of(spark, args),
         args.index,
         precedence=args.precedence or ("arrival" if args.brokers else "position"),
@@ -110,22 +114,38 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 @_command("console", STREAM | BAD_IDS | {"--rows": {"type": int, "default": ConsoleSink.rows}})
 def _console(spark: SparkSession, args: Namespace) -> None:
     """Stream orders to the console."""
-    orders = order_records(source_of(args).stream(spark, args.checkpoint), on_bad_id=args.on_bad_id)
-    shown = orders.select(*RECORD_COLUMNS)
+    messages = source_of(spark, args).stream(spark, args.checkpoint)
+    shown = order_records(messages, on_bad_id=args.on_bad_id).select(*RECORD_COLUMNS)
     run_stream(spark, args, partial(start_stream, shown, ConsoleSink(args.rows), name="console"))
 
 
 @_command("archive", STREAM | {"--folder": required("folder of the archive to append to")})
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Stream raw messages into a Parquet archive."""
-    run_stream(spark, args, partial(start_archiving, spark, source_of(args), args.folder))
+    run_stream(spark, args, partial(start_archiving, spark, source_of(spark, args), args.folder))
+
+
+@_command("log", STREAM | BAD_IDS | {"--folder": required("folder of orders to append to")})
+def _log(spark: SparkSession, args: Namespace) -> None:
+    """Stream every order into a folder divided by day."""
+    source = source_of(spark, args)
+    job = partial(ingest.start_order_log, spark, source, args.folder, on_bad_id=args.on_bad_id)
+    run_stream(spark, args, job)
+
+
+@_command("acks", STREAM | _PAST_BULKS | {"--table": TABLE["--table"]})
+def _acks(spark: SparkSession, args: Namespace) -> None:
+    """Stream orders and the bulk log into a table of when each order was written."""
+    table, bulks = acks.ack_table(spark, args.table), BULK_RESPONSES.stream(spark, args.bulk_log)
+    job = partial(acks.start_write_acks, source_of(spark, args), table, bulks=bulks)
+    run_stream(spark, args, job)
 
 
 @_command("derive", {"kind": {"choices": list(DERIVED)}, "--table": TABLE["--table"]} | STREAM)
 def _derive(spark: SparkSession, args: Namespace) -> None:
     """Stream orders into a table of distinct orders, counts, reject rates or bursts."""
     open_table, start = DERIVED[args.kind]
-    run_stream(spark, args, partial(start, source_of(args), open_table(spark, args.table)))
+    run_stream(spark, args, partial(start, source_of(spark, args), open_table(spark, args.table)))
 
 
 @_command("backfill", _ARCHIVE | {"--topics": {"help": "default: all"}} | TABLE | BAD_IDS)
@@ -134,6 +154,24 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(Archive(args.archive, args.topics), table_of(spark, args), on_bad_id=args.on_bad_id)
 
 
+@_command(
+    "reingest",
+    {
+        "--quarantine": required("table of rejected messages"),
+        "--stand-in": {**PAIRS, "help": "a field, and a JSON key to read it from where it is null"},
+        **TABLE,
+    },
+)
+def _reingest(spark: SparkSession, args: Namespace) -> None:
+    """Merge quarantined messages into a keyed table, reading renamed fields."""
+    mapping = {name: [name] for name in ORDER_FIELDS}
+    for name, key in args.stand_in:
+        if name not in mapping:
+            raise SystemExit(f"{name} is not one of the fields {', '.join(mapping)}")
+        mapping[name].append(key)
+    reingest(quarantine_table(spark, args.quarantine).read(), table_of(spark, args), mapping)
+
+
 @_command("compact", TABLE | {"--kind": {"choices": list(OTHER_TABLES), "help": "default: orders"}})
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Compact a table and print the folders that it no longer needs."""
@@ -152,7 +190,7 @@ def _reindex(spark: SparkSession, args: Namespace) -> None:
     reindex(documents, args.index, args.actions, f"{args.actions.rstrip('/')}-set-aside")
 
 
-@_command("redrive", _ARCHIVE | {"--bulk-log": required("log of past requests")} | _NEW_ACTIONS)
+@_command("redrive", _ARCHIVE | _PAST_BULKS | _NEW_ACTIONS)
 def _redrive(spark: SparkSession, args: Namespace) -> None:
     """Prepare actions for the documents whose last write was rejected."""
     log, messages = BULK_RESPONSES.read(spark, args.bulk_log), MESSAGES.read(spark, args.archive)

@@ -15,7 +15,8 @@ from orderweir.sinks.bulk import BulkSink
 from orderweir.sinks.order_tables import ORDER_BY, order_table
 from orderweir.sinks.senders import HttpSender, RecordingSender
 from orderweir.sources import Archive, Broker, MessageSource
-from orderweir.sources.subscription import Start
+from orderweir.sources.catalog import START_OFFSETS
+from orderweir.sources.subscription import Start, match_topics, saved_start
 from orderweir.storage import qualified
 from orderweir.streaming.monitor import progress_log, run_monitored
 from orderweir.streaming.runner import DRAIN, run_with_restarts
@@ -36,7 +37,7 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
-_PAIRS = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
+PAIRS = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
 
 STREAM = {
     "--brokers": {"help": "comma-separated Kafka servers to read from"},
@@ -47,11 +48,12 @@ STREAM = {
         "help": 'earliest, latest or {"topic": {"partition": offset}}, for the first start '
         "(default: latest on a broker, earliest on an archive)",
     },
+    "--start-table": {"help": "Parquet table of saved offsets to use in place of --start"},
     "--checkpoint": required("shared folder that the stream resumes from"),
     "--name": {"help": "name of the stream"},
     "--trigger": {"help": f"an interval such as '2 seconds', or {DRAIN} to stop when caught up"},
     "--batch-limit": {"type": int, "help": "offsets (broker) or files (archive) per micro-batch"},
-    "--broker-option": {**_PAIRS, "help": "a further option of the Kafka connector"},
+    "--broker-option": {**PAIRS, "help": "a further option of the Kafka connector"},
     "--progress-log": {"help": "table for the report of each micro-batch"},
     "--restarts": {"type": int, "default": 1, "help": "how often to start again after a failure"},
 }
@@ -76,19 +78,22 @@ BULK = {
     "--bulk-size": {"type": int, "default": BULK_SIZE, "help": "actions per request"},
     "--timeout": {"type": float, "default": 1.0, "help": "seconds the cluster waits for a shard"},
     "--attempts": {"type": int, "default": 4, "help": "how often to try an action in one batch"},
-    "--header": {**_PAIRS, "help": "a further HTTP header"},
+    "--header": {**PAIRS, "help": "a further HTTP header"},
     "--dry-run": {"metavar": "FOLDER", "help": "keep the requests here instead of sending them"},
 }
 
 
-def source_of(args: Namespace) -> MessageSource:
+def source_of(spark: SparkSession, args: Namespace) -> MessageSource:
     """The source that the `STREAM` options name."""
+    start = args.start
+    if args.start_table:
+        start = saved_start(match_topics(START_OFFSETS.read(spark, args.start_table), args.topics))
     if args.archive:
-        return Archive(args.archive, args.topics, args.start or "earliest", args.batch_limit)
+        return Archive(args.archive, args.topics, start or "earliest", args.batch_limit)
     return Broker(
         args.brokers,
         args.topics,
-        args.start or "latest",
+        start or "latest",
         offsets_per_batch=args.batch_limit,
         options=dict(args.broker_option),
     )

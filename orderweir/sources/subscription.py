@@ -46,6 +46,14 @@ def last_saved_offsets(saved: DataFrame) -> DataFrame:
     return saved.groupBy(*PARTITION).agg(F.max_by("start_offset", preference).alias("start_offset"))
 
 
+def saved_start(saved: DataFrame) -> Start:
+    """The most recently saved offsets as the `start` of a source: one number per partition."""
+    start: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in last_saved_offsets(saved).collect():
+        start.setdefault(topic, {})[partition] = offset
+    return start
+
+
 def with_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Add the `start_offset` of each message's partition, if `starts` has one for it."""
     return messages.join(broadcast_if_small(starts), list(PARTITION), "left")

@@ -1,14 +1,17 @@
 """The command line, end to end on small archives."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderweir import cli
 from orderweir.sinks.order_tables import order_table, quarantine_table
 from orderweir.sinks.senders import RecordingSender
+from orderweir.streaming.acks import ack_table
 from orderweir.streaming.metrics import hourly_table
 from orderweir.streaming.monitor import progress_log
-from tests.support import bulk, deliver, order, report, rows
+from tests.support import at, bulk, deliver, message, order, report, rows
 
 
 @pytest.fixture
@@ -52,6 +55,32 @@ def test_console_from_given_offsets(run, capsys):
     assert "Batch 0: 1 rows" in capsys.readouterr().out
 
 
+def test_log_from_a_table_of_saved_offsets(run, spark, tmp_path):
+    saved = [
+        {"topic": "orders", "partition_id": 0, "start_offset": offset, "saved_ts": at(offset)}
+        for offset in (0, 1)
+    ]
+    deliver(tmp_path / "saved", saved, "start_offsets")
+    run("log @~/stream --on-bad-id drop --start-table ~/saved --folder ~/log")
+    assert rows(spark.read.parquet(f"{tmp_path}/log"), "orderId") == [("B",)]
+
+
+def test_quarantined_messages_can_be_reingested(run, spark, tmp_path):
+    deliver(tmp_path / "in", [message(3, {"buyer": 1, "order_id": "renamed"})])
+    run("ingest @~/stream --table ~/table --quarantine ~/q")
+    run("reingest --quarantine ~/q --table ~/table --stand-in customer_id=buyer")
+    assert rows(order_table(spark, f"{tmp_path}/table").read(), "orderId") == [("renamed",)]
+
+
+def test_acks_read_the_log_that_indexing_writes(run, spark, tmp_path):
+    just_now = (datetime.now(timezone.utc) - at(0)).total_seconds()
+    deliver(tmp_path / "in", [order(3, 5, "fresh", seconds=just_now)])
+    run("index @~/stream --on-bad-id drop --index i --hosts a --bulk-log ~/log --dry-run ~/sent")
+    run("acks @~/stream --checkpoint ~/cp2 --bulk-log ~/log --table ~/acks")
+    confirmed = ack_table(spark, f"{tmp_path}/acks").read().where("ack_ts IS NOT NULL")
+    assert rows(confirmed, "customer_id") == [(5,)]
+
+
 def test_backfill_by_order_id(run, spark, tmp_path):
     run("backfill --archive ~/in --table ~/table --key orderId --on-bad-id drop")
     assert order_table(spark, f"{tmp_path}/table", "orderId").read().count() == 3
