@@ -176,6 +176,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark, chance, edges_i
     chain = chance.sample(range(-60, 60), 120)
     links = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(450, 550)], (999, 999)]
     links += [(chance.randrange(100, 200), chance.randrange(100, 200)) for _ in range(45)]
+    links = [(one * 700, other * 700) for one, other in links]
     groups = defaultdict(set)
     for one, other in links:
         joined = groups[one] | groups[other] | {one, other}
