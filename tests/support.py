@@ -196,7 +196,7 @@ def assert_matches_sql(result, data_dir, sql, open_columns=()):
     assert actual.column_names == expected.column_names
     found, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
     surplus, missing = list(found - wanted)[:3], list(wanted - found)[:3]
-    assert not surplus and not missing, f"surplus rows: {surplus}\nmissing rows: {missing}"
+    assert not surplus and not missing, f"{data_dir}\nsurplus: {surplus}\nmissing: {missing}"
 
 
 def forget_last_commit(checkpoint):

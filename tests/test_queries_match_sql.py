@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -25,10 +26,23 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_all_tables(spark, sample_dir, awkward_dir, empty_dir):
+    """Runs a check on the three folders side by side, each in a session of its own."""
+    folders = [sample_dir, awkward_dir, empty_dir]
+    sessions = [spark.newSession() for _ in folders]
+    with ThreadPoolExecutor(len(folders)) as threads:
+        yield lambda check: list(threads.map(check, sessions, folders))
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, SQL[name], OPEN_COLUMNS.get(name, ()))
+def test_query_matches_its_sql(on_all_tables, name):
+    def check(session, data_dir):
+        assert session.conf.get("spark.sql.session.timeZone") != "UTC"
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, data_dir, SQL[name], OPEN_COLUMNS.get(name, ()))
+
+    on_all_tables(check)
 
 
 @pytest.mark.parametrize("name", SQL)
