@@ -85,7 +85,8 @@ class BulkSink:
         call with the same `run_id` and `batch_id` is logged as that batch's next attempt.
         """
         folder = f"{self.log_path}/run_id={run_id or uuid.uuid4()}/batch_id={batch_id}"
-        pending = actions.persist() if self.attempts > 1 else actions
+        caches = self.attempts > 1 and not actions.is_cached
+        pending = actions.persist() if caches else actions
         try:
             for attempt in range(self.attempts):
                 time.sleep(self.pause_seconds * (2**attempt - 1))
@@ -97,7 +98,8 @@ class BulkSink:
                 accepted = answered.select(F.explode(accepted_ids()).alias("doc_id"))
                 pending = pending.join(accepted, "doc_id", "left_anti")
         finally:
-            actions.unpersist()
+            if caches:
+                actions.unpersist()
         raise BulkWriteError(f"{failures} bulks failed, for example: {example}; see {folder}")
 
     def log(self, spark: SparkSession) -> DataFrame:
