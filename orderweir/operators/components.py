@@ -97,11 +97,16 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     """Replace some edges by links from each of their nodes to the least one it reaches."""
     ends = np.concatenate([column.to_numpy() for column in edges.columns])
     nodes, numbered = np.unique(ends, return_inverse=True)
-    one, other = np.split(numbered, 2)
-    root = np.arange(len(nodes))
+    root = least_reachable(*np.split(numbered, 2), len(nodes))
+    linked = nodes != nodes[root]
+    return pa.record_batch([nodes[linked], nodes[root][linked]], schema=edges.schema)
+
+
+def least_reachable(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """For edges in memory between the nodes below `count`, the least node that each one reaches."""
+    root = np.arange(count)
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root[root] != root).any():
             root = root[root]
-    linked = nodes != nodes[root]
-    return pa.record_batch([nodes[linked], nodes[root][linked]], schema=edges.schema)
+    return root
