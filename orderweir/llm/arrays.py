@@ -17,13 +17,11 @@ SLICE_BYTES = 4 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def in_slices(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about `slice_bytes` in their `text` column."""
+def in_slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `SLICE_BYTES` in the column `by`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        for start, end in runs_of(offsets_of(sizes)[:-1] // slice_bytes):
+        sizes = pc.binary_length(batch[by]).to_numpy()
+        for start, end in runs_of(offsets_of(sizes)[:-1] // SLICE_BYTES):
             yield batch.slice(start, end - start)
 
 
@@ -128,3 +126,21 @@ def _in_word(data: np.ndarray) -> np.ndarray:
     leads = np.flatnonzero((data | 1) == 0xE3)
     inside[leads[data[leads + 1] == 0x80][:, None] + np.arange(3)] = False
     return inside
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of each lower-cased word between white space, with offsets per text."""
+    words = split_words(texts, keep_punctuation=True)
+    data, offsets = bytes_of(words.distinct)
+    hashes = RangeHasher(data)(offsets[:-1], offsets[1:]).astype(np.uint32)
+    return hashes[words.codes], words.offsets
+
+
+def shingles_of(
+    words: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every `width` words in a row. A shorter text, even empty, is one shingle."""
+    counts = np.maximum(np.diff(offsets) - width + 1, 1)
+    starts = ranges(offsets[:-1], counts)
+    ends = np.minimum(starts + width, np.repeat(offsets[1:], counts))
+    return RangeHasher(words)(starts, ends), offsets_of(counts)

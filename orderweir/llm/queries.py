@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderweir.llm.credentials import DETECTORS, find_secrets
+from orderweir.llm.main_text import extract_main_text
 from orderweir.llm.mixing import Mix, mix_counts
+from orderweir.llm.near_duplicates import near_duplicate_classes
+from orderweir.llm.neighbours import nearest_neighbours
 from orderweir.llm.pieces import encode_documents
 from orderweir.llm.sharding import assign_shards, text_size
+from orderweir.llm.toxicity import THRESHOLD, ToxicityModel, toxicity_score, train_toxicity
+from orderweir.llm.vector_duplicates import vector_duplicate_classes
 from orderweir.sources.catalog import table_path
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), max_repeats=2)
 TRAINING_BUDGET = 1.5
 SHARDS = 16
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,6 +83,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest embeddings by inner product, among all, of those whose id is a multiple of 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(queries, embeddings, NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its component, and whether to keep it."""
+    return vector_duplicate_classes(read_table(spark, data_dir, "embeddings"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, and digests of its ids and of the text they decode to."""
     return encode_documents(read_table(spark, data_dir, "documents"), with_decoded=True).select(
@@ -84,3 +114,23 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The network trained on the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    score = toxicity_score(toxicity_model(spark, data_dir))
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
