@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderweir.llm import arrays
-from orderweir.llm.decision_tree import Tree, grow_tree, tree_sql
+from orderweir.llm.decision_tree import Split, Tree, grow_tree, tree_sql
 from orderweir.llm.frames import text_or_empty
 from orderweir.llm.html_blocks import BLOCK_TYPE, UNMARKED, text_blocks
 from orderweir.llm.page_examples import example_pages
@@ -42,7 +42,9 @@ def train_block_tree(
 ) -> Tree:
     """Learn from pages with `html` and `main_text` which blocks are part of the main text.
 
-    The driver sees the features of at most `max_blocks` blocks, chosen by a hash.
+    The driver sees the features of at most `max_blocks` blocks, chosen by a hash. The first split
+    is always whether markup calls a block content, so that guesses which suit bare pages cannot
+    cost an article its short paragraphs.
     """
     features = f"cast(array({', '.join(FEATURES.values())}) AS array<double>) AS features"
     label = "coalesce(contains(page.main_text, block.text), false) AS is_main"
@@ -55,7 +57,12 @@ def train_block_tree(
         .toArrow()
     )
     values = np.array(sample["features"].to_pylist()).reshape(-1, len(FEATURES))
-    return grow_tree(values, np.array(sample["is_main"].to_pylist(), bool), depth, leaf_rows)
+    labels, zone = np.array(sample["is_main"].to_pylist(), bool), list(FEATURES).index("zone")
+    is_bare = values[:, zone] <= UNMARKED
+    if is_bare.all() or not is_bare.any():
+        return grow_tree(values, labels, depth, leaf_rows)
+    sides = (grow_tree(values[own], labels[own], depth, leaf_rows) for own in (is_bare, ~is_bare))
+    return Split(zone, UNMARKED, *sides)
 
 
 def extract_main_text(
