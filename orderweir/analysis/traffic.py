@@ -4,102 +4,114 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderweir.functions.numbers import floor_div, total
+from orderweir.functions.numbers import floor_div
 from orderweir.functions.times import HOUR, slot_of, slot_start
 from orderweir.operators.orders import valid_orders
 from orderweir.operators.positions import count_messages
 from orderweir.storage import materialize
 
-# A day with less than this share of a typical day's orders holds only stray timestamps.
-STRAY_DAY_SHARE = 0.05
-# A topic that is silent for longer than this is out of service rather than quiet.
-LONGEST_SILENCE_HOURS = 7 * 24
-# The spread is read off this quantile of the deviations. Everyday bursts widen it; outages, which
-# lie on the other side, cannot.
-SPREAD_QUANTILE = 0.95
+WEEK_HOURS = 7 * 24
+# A day's spread is read off this quantile of its deviations, on each side.
+SPREAD_QUANTILE = 0.9
 
 
 def traffic_anomalies(messages: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per topic and UTC hour, the valid orders against those that its weekly rhythm predicts.
 
+    The rows cover all time from a topic's first order to the feed's last. Each spans one hour,
+    except that a silence of over a week is one row from `hour_start` up to `hour_end`.
+
     `expected_orders` is the topic's median for that hour of the day, times a factor for the day
     of the week. `score` is the deviation in robust standard deviations, on a square-root scale
-    that makes quiet and busy hours comparable. Beyond `threshold`, the `verdict` is quiet or busy;
-    it is stray for an hour in which the topic was not in service. Medians keep the anomalies
-    themselves out of the rhythm. The windows see one row per hour.
+    that makes quiet and busy hours comparable. Beyond `threshold`, the `verdict` is quiet or busy.
+    All that is learned is a median over days, so no one day's volume can move it. The windows see
+    one row per hour.
     """
-    hours = _hourly_orders(messages)
-    orders, hour = F.col("order_count"), F.col("hour")
-    topic = Window.partitionBy("topic")
-    time_of_day = Window.partitionBy("topic", F.pmod(hour, F.lit(24)))
-    weekday = Window.partitionBy("topic", F.pmod(floor_div(hour, 24), F.lit(7)))
-
-    def learned(value: Column, weight: Column | int = 1, quantile: float = 0.5) -> Column:
-        return F.percentile(F.when(F.col("teaches"), value), quantile, weight)
-
-    usual, deviation, score = F.col("usual"), F.col("deviation"), F.col("score")
-    day_factor = learned(F.try_divide(orders, usual), F.ceil(usual)).over(weekday)
-    high = learned(deviation, quantile=SPREAD_QUANTILE).over(topic)
-    spread = F.greatest(high / NormalDist().inv_cdf(SPREAD_QUANTILE), F.lit(1.0))
-    verdict = (
-        F.when(F.col("teaches").isNull(), "stray")
-        .when(score > threshold, "busy")
-        .when(score < -threshold, "quiet")
-        .otherwise("normal")
-    )
+    orders, usual, deviation = F.col("order_count"), F.col("usual"), F.col("deviation")
+    day_level = F.percentile(_taught(F.try_divide(orders, usual)), 0.5, F.ceil(usual))
+    hourly = F.col("hourly")
+    over_weeks = F.col("hours") * F.avg(_taught(hourly)).over(_same())
+    upper, lower = (_spread(name) for name in ("day_high", "day_low"))
+    score = F.col("score")
+    verdict = F.when(score > threshold, "busy").when(score < -threshold, "quiet")
     return (
-        hours.withColumn("usual", F.coalesce(learned(orders).over(time_of_day), F.lit(0.0)))
-        .withColumn("expected_orders", usual * F.coalesce(day_factor, F.lit(1.0)))
+        _stretches(messages)
+        .withColumn("usual", F.zeroifnull(F.median(_taught(orders)).over(_same("time_of_day"))))
+        .withColumn("day_level", _once_a_day(day_level))
+        .withColumn("levels", F.array_sort(F.collect_list("day_level").over(_same("weekday"))))
+        .withColumn("hourly", usual * _weekday_factor(F.col("levels")))
+        .withColumn("expected_orders", F.when(F.col("hours") == 1, hourly).otherwise(over_weeks))
         .withColumn("deviation", _stabilized(orders) - _stabilized(F.col("expected_orders")))
-        .withColumn("score", deviation / spread)
+        .withColumn("day_high", _once_a_day(F.percentile(_taught(deviation), SPREAD_QUANTILE)))
+        .withColumn("day_low", _once_a_day(F.percentile(_taught(-deviation), SPREAD_QUANTILE)))
+        .withColumn("score", deviation / F.when(deviation > 0, upper).otherwise(lower))
         .select(
             "topic",
-            slot_start(hour, HOUR).alias("hour_start"),
+            slot_start(F.col("hour"), HOUR).alias("hour_start"),
+            slot_start(F.col("hour") + F.col("hours"), HOUR).alias("hour_end"),
             "order_count",
             "expected_orders",
             "score",
-            verdict.alias("verdict"),
+            verdict.otherwise("normal").alias("verdict"),
         )
     )
 
 
+def _same(*columns: str) -> WindowSpec:
+    return Window.partitionBy("topic", *columns)
+
+
+def _taught(value: Column) -> Column:
+    return F.when(F.col("teaches"), value)
+
+
+def _once_a_day(aggregate: Column) -> Column:
+    """An aggregate of each day, on the day's first row only, so that every day counts equally."""
+    return F.when(F.col("hour") == F.min("hour").over(_same("day")), aggregate.over(_same("day")))
+
+
+def _weekday_factor(levels: Column) -> Column:
+    """The median of sorted levels; between two middle ones, the nearest to 1. One is no rhythm."""
+    count = F.size(levels)
+    low, high = F.get(levels, F.shiftright(count - 1, 1)), F.get(levels, F.shiftright(count, 1))
+    return F.when(count > 1, F.greatest(low, F.least(high, F.lit(1.0)))).otherwise(1.0)
+
+
+def _spread(daily_reach: str) -> Column:
+    reach = F.median(daily_reach).over(_same())
+    return F.greatest(reach / NormalDist().inv_cdf(SPREAD_QUANTILE), F.lit(1.0))
+
+
 def _stabilized(count: Column) -> Column:
     """The Anscombe transform, under which random arrivals spread by 1 whatever their rate."""
     return 2 * F.sqrt(count + 3 / 8)
 
 
-def _hourly_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders per topic and hour, with a zero for each silent hour in service.
+def _stretches(messages: DataFrame) -> DataFrame:
+    """Each topic's hours with valid orders, and the silences after them.
 
-    `teaches` is true for hours amid real traffic and null for those out of service. It is false
-    for the silence of a topic that stopped before the others, which is judged but not learned.
+    Silent nights and weekends are part of the rhythm, so they are among what `teaches` it. A
+    silence that outlasts the week cannot be, nor can one that has not ended.
     """
     orders = valid_orders(messages, "msg_ts").withColumn("hour", slot_of(F.col("msg_ts"), HOUR))
-    hours = materialize(count_messages(orders, ["topic", "hour"], {"order_count": None}), "hours")
-    days = hours.groupBy("topic", floor_div(F.col("hour"), 24)).agg(
-        F.sum("order_count").alias("orders"),
-        F.min("hour").alias("first"),
-        F.max("hour").alias("last"),
-    )
-    typical = F.percentile("orders", 0.5, F.col("orders")).over(Window.partitionBy("topic"))
-    real_days = days.withColumn("typical", typical).where(
-        F.col("orders") >= F.col("typical") * STRAY_DAY_SHARE
-    )
-    first, last = F.col("first"), F.col("last")
-    resumes = F.lead(first).over(Window.partitionBy("topic").orderBy(first))
-    taught_until = F.when(resumes - last <= LONGEST_SILENCE_HOURS, resumes - 1).otherwise(last)
-    feed_end = F.least(real_days.select(F.max(last)).scalar(), last + LONGEST_SILENCE_HOURS)
-    service = (
-        real_days.withColumns({"taught_until": taught_until, "is_final": resumes.isNull()})
-        .withColumn("until", F.when(F.col("is_final"), feed_end).otherwise(F.col("taught_until")))
-        .withColumn("hour", F.explode(F.sequence(first, "until")))
-        .select("topic", "hour", (F.col("hour") <= F.col("taught_until")).alias("teaches"))
-    )
+    active = materialize(count_messages(orders, ["topic", "hour"], {"order_count": None}), "hours")
+    hour, step, silence = F.col("hour"), F.col("step"), F.col("silence")
+    feed_end = active.select(F.max(hour) + 1).scalar()
+    is_long = silence > WEEK_HOURS
     return (
-        hours.unionByName(service, allowMissingColumns=True)
-        .groupBy("topic", "hour")
-        .agg(total("order_count").alias("order_count"), F.max("teaches").alias("teaches"))
+        active.withColumn("resumes", F.lead(hour).over(_same().orderBy(hour)))
+        .withColumn("silence", F.coalesce("resumes", feed_end) - hour - 1)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(is_long, 1).otherwise(silence))))
+        .select(
+            "topic",
+            (hour + step).alias("hour"),
+            F.when((step > 0) & is_long, silence).otherwise(1).alias("hours"),
+            F.when(step == 0, F.col("order_count")).otherwise(0).alias("order_count"),
+            ((step == 0) | (~is_long & F.col("resumes").isNotNull())).alias("teaches"),
+        )
+        .withColumns({"day": floor_div(hour, 24), "time_of_day": F.pmod(hour, F.lit(24))})
+        .withColumn("weekday", F.pmod("day", F.lit(7)))
     )

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from orderweir.analysis import models, traffic
+from orderweir.functions.times import HOUR
 from orderweir.plans import feed, writes
 from orderweir.plans.sql_views import BULK_VIEWS, FEED_VIEWS
 from tests.support import at, bulk, frame, order, records, rows, run_sql
@@ -112,15 +113,43 @@ def test_planted_traffic_anomalies_are_flagged_and_the_rhythm_is_not(spark):
     for row in records(traffic.traffic_anomalies(frame(spark, messages))):
         hour = (row["hour_start"] - at(0)).total_seconds() // 3600
         verdicts[row["topic"], row["verdict"]].add(hour)
-    assert verdicts["orders", "quiet"] == outage and verdicts["orders", "busy"] == flood
+    stray = -(10**9) // 3600
+    assert verdicts["orders", "quiet"] - {stray} == outage | {stray + 1}
+    assert verdicts["orders", "busy"] == flood
     assert verdicts["dying", "quiet"] == silent_end and not verdicts["dying", "busy"]
-    assert len(verdicts["orders", "stray"]) == 1
 
 
-def test_a_batch_of_ancient_timestamps_adds_no_years_of_silence(spark):
+def unusual_hours(spark, counts):
+    """The first hour, length and verdict of each row that is not normal, for orders per hour."""
+    seconds = [3600 * hour for hour, count in enumerate(counts) for _ in range(count)]
+    messages = frame(spark, [order(n, 1, "A", seconds=time) for n, time in enumerate(seconds)])
+    found = rows(traffic.traffic_anomalies(messages), "hour_start", "hour_end", "verdict")
+    assert [end for _, end, _ in found[:-1]] == [start for start, _, _ in found[1:]]
+    return [
+        ((start - at(0)) // HOUR, (end - start) // HOUR, verdict)
+        for start, end, verdict in found
+        if verdict != "normal"
+    ]
+
+
+def test_outages_of_any_length_are_quiet(spark):
+    steady = [40] * 24 * 14
+    counts = steady + [0] * 24 * 6 + steady + [0] * 24 * 8 + steady + [0] * 24 * 30 + steady
+    six_days = [(hour, 1, "quiet") for hour in range(24 * 14, 24 * 20)]
+    longer = [(24 * 34, 24 * 8, "quiet"), (24 * 56, 24 * 30, "quiet")]
+    assert unusual_hours(spark, counts) == six_days + longer
+
+
+@pytest.mark.parametrize("flood", [[20_000], [2000] * 24], ids=["an hour", "a day"])
+def test_a_flood_is_busy_and_leaves_the_other_hours_normal(spark, flood):
+    counts = [40] * 138 + flood + [40] * (24 * 14 - 138 - len(flood))
+    assert unusual_hours(spark, counts) == [(138 + n, 1, "busy") for n in range(len(flood))]
+
+
+def test_a_batch_of_ancient_timestamps_adds_one_row_for_its_years_of_silence(spark):
     ancient = [order(n, 1, "A", seconds=-(10**9)) for n in range(24)]
     recent = [order(100 + hour, 1, "A", seconds=3600 * hour) for hour in range(48)]
-    assert traffic.traffic_anomalies(frame(spark, ancient + recent)).count() == 1 + 48
+    assert traffic.traffic_anomalies(frame(spark, ancient + recent)).count() == 1 + 1 + 48
 
 
 def test_traffic_report_accounts_for_every_valid_order(spark, tables):
