@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderweir import storage
-from orderweir.operators.positions import BLOCK_BITS
-
-# Spark makes no file split smaller than this by default.
-SMALLEST_SPLIT_BYTES = 4 << 20
 
 # The default size of a micro-batch, which bounds the work that a failure makes a job repeat.
 BATCH_BYTES_PER_CORE = 1 << 30
@@ -23,13 +18,11 @@ BATCH_BYTES_PER_CORE = 1 << 30
 class InputTable:
     """A kind of Parquet table: its usual name and its columns.
 
-    `spread_by` lists SQL expressions that divide its rows finely and keep copies together.
     `folder_columns` may be stored as folder names instead of in the files.
     """
 
     name: str
     schema: str
-    spread_by: tuple[str, ...]
     folder_columns: tuple[str, ...] = ()
 
     def path_in(self, data_dir: str) -> str:
@@ -43,8 +36,7 @@ class InputTable:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or folder with the declared schema, refusing one that lacks a column."""
         schema = self._checked_schema(spark, path)
-        rows = spark.read.schema(schema).parquet(path).select(*schema.names)
-        return self._spread(rows, storage.file_size(spark, path))
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
@@ -54,8 +46,7 @@ class InputTable:
         A micro-batch takes `files_per_batch` files, or by default up to a gibibyte per core.
         """
         schema = self._checked_schema(spark, path)
-        size = storage.file_size(spark, path)
-        if size is not None:
+        if storage.is_file(spark, path):
             # Spark streams folders and patterns only, so one file is named by a pattern.
             folder, _, name = storage.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
@@ -69,7 +60,7 @@ class InputTable:
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._spread(reader.parquet(path).select(*schema.names), size)
+        return reader.parquet(path).select(*schema.names)
 
     def _checked_schema(self, spark: SparkSession, path: str) -> StructType:
         """Spark would fill a missing column with nulls, which here would look like tombstones."""
@@ -86,16 +77,6 @@ class InputTable:
             raise ValueError(f"{path} lacks columns of {self.name}: {', '.join(missing)}")
         return schema
 
-    def _spread(self, rows: DataFrame, file_bytes: int | None) -> DataFrame:
-        """Share out a single file that is too small for Spark to split among the cores.
-
-        Parsing its JSON costs far more than moving it. Anything larger is parsed where it is read.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if file_bytes is None or file_bytes >= cores * SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(cores, *map(F.expr, self.spread_by))
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a folder of tables."""
@@ -106,29 +87,25 @@ MESSAGES = InputTable(
     "order_messages",
     "msg_key binary, msg_value binary, topic string, partition_id int, msg_offset bigint, "
     "msg_ts timestamp, ts_type int",
-    spread_by=("topic", "partition_id", f"shiftright(msg_offset, {BLOCK_BITS})"),
     folder_columns=("topic",),
 )
+OUTLET_MESSAGES = replace(MESSAGES, name="outlet_messages")
 START_OFFSETS = InputTable(
     "start_offsets",
     "topic string, partition_id int, start_offset bigint, saved_ts timestamp",
-    spread_by=("topic", "partition_id"),
 )
 INDEX_DOCUMENTS = InputTable(
     "index_documents",
     "doc_id string, routing string, doc_version bigint, doc_body string",
-    spread_by=("doc_id",),
 )
 BULK_RESPONSES = InputTable(
     "bulk_responses",
     "bulk_id bigint, run_id string, batch_id bigint, attempt int, host string, "
     "sent_ts timestamp, action_count int, request_bytes bigint, http_status int, "
     "response string, io_error string",
-    spread_by=("bulk_id",),
     folder_columns=("run_id", "batch_id", "attempt"),
 )
 PROGRESS_REPORTS = InputTable(
     "progress_reports",
     "run_id string, batch_id bigint, trigger_ts timestamp, query_name string, report string",
-    spread_by=("run_id", "batch_id"),
 )

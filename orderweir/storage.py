@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderweir.session import is_local
 
@@ -21,10 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length in bytes if `path` names one file; None for a folder or a pattern."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names one file, and not a folder or a pattern."""
     files, location = _locate(spark, path)
-    return files.getFileStatus(location).getLen() if files.isFile(location) else None
+    return files.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -35,6 +38,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def columns_in_files(spark: SparkSession, folders: Sequence[str]) -> StructType:
+    """Every column that any Parquet file under these folders has; none if there is no file."""
+    try:
+        return spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if "Unable to infer schema" in str(error):
+            return StructType()
+        raise
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, unless there is one of that name."""
     files, location = _locate(spark, path)

@@ -1,20 +1,20 @@
 """Tables on plain Parquet that a stream can keep up to date, exactly once.
 
-Every write goes to a new numbered folder, a commit, which counts as soon as Spark has marked it
-with `_SUCCESS`. A snapshot stands for all commits up to its number. Readers take the newest
-snapshot and the batches after it. Nothing is overwritten, renamed or deleted, so a job can die
-at any point, on any file system, without harming the table or a reader in mid-scan.
+Every write goes to a new folder, a commit. Nothing is overwritten, renamed or deleted, so a job
+can die at any point, on any file system, without harming the table or a reader in mid-scan. The
+writer merges its batches in tiers as they pile up, so a read opens a few dozen folders at most for
+a day of two-second batches.
 
 A table takes one writer at a time. Compaction may run beside that writer.
 """
 
 from __future__ import annotations
 
-import re
+import copy
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,26 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderweir import storage
+from orderweir.commits import BATCH, COMMIT, MERGE, SNAPSHOT, Commit, History, leave_marker
 from orderweir.functions.text import named
 from orderweir.operators.keyed import latest_per_key
 
-# A text column that grows with every commit. Order by it first to let later writes win.
-COMMIT = "_commit"
-
-_BATCH, _SNAPSHOT = "batch", "snapshot"
-_RULE_PREFIX = "_rule-"
-_FOLDER_NAME = re.compile(rf"{COMMIT}=(\d+)\.({_BATCH}|{_SNAPSHOT})\.(.+)")
-
-
-class Commit(NamedTuple):
-    """One write: its place in the table's history, its kind, and what identifies its writer."""
-
-    number: int
-    kind: str
-    label: str
-
-    def __str__(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.label}"
+# Every so many batches are merged into one commit. The largest bounds how long a writer pauses.
+MERGE_TIERS = (8, 64, 512, 4096)
 
 
 class BatchTable:
@@ -51,6 +37,7 @@ class BatchTable:
     same result when parts of its input have been merged before. Without it, batches add up.
     `rule` names the kind of table and how it merges. It is kept with the table, which refuses to
     be opened under another one, since a compaction by the wrong rule would lose rows.
+    Without `tiers`, batches stay apart until the table is compacted.
     """
 
     def __init__(
@@ -61,32 +48,41 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         rule: str = "",
         partition_by: Sequence[str] = (),
+        tiers: Sequence[int] = MERGE_TIERS,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
-        self._rule_file = _RULE_PREFIX + quote(rule, safe="+")
+        self._rule = quote(rule, safe="+")
         self._partition_by = list(partition_by)
+        self._tiers = tiers
+
+    def with_columns(self, columns: StructType | str) -> Self:
+        """The same table with further columns, which are null in rows written without them."""
+        columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        wider, known = copy.copy(self), self.schema.names
+        wider.schema = StructType([*self.schema, *(c for c in columns if c.name not in known)])
+        return wider
 
     def exists(self) -> bool:
         """Whether anything has been committed, if only an empty batch."""
-        return bool(self._live_commits())
+        return bool(self._history().live())
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change the returned DataFrame."""
-        commits = self._live_commits()
+        commits = self._history().live()
         rows = self._scan(commits)
-        is_compact = all(commit.kind == _SNAPSHOT for commit in commits)
+        is_compact = all(commit.kind == SNAPSHOT for commit in commits)
         return self._conformed(rows) if is_compact else self._merged(rows)
 
     def stored(self) -> DataFrame:
         """The rows that a read has to go through, unmerged, with their `COMMIT` column."""
-        return self._scan(self._live_commits())
+        return self._scan(self._history().live())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are; they are merged with the others when the table is read."""
-        self._write(rows, Commit(_next_number(self._commits()), _BATCH, uuid.uuid4().hex))
+        self._add(rows, Commit(self._history().next_number(), BATCH, uuid.uuid4().hex))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, reducing them among themselves first."""
@@ -94,29 +90,25 @@ class BatchTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, merged, the whole content of the table."""
-        commit = Commit(_next_number(self._commits()), _SNAPSHOT, uuid.uuid4().hex)
+        commit = Commit(self._history().next_number(), SNAPSHOT, uuid.uuid4().hex)
         self._write(self._merged(rows), commit)
 
     def compact(self) -> None:
         """Store the current rows as one snapshot, so that reads need not merge."""
-        commits = self._live_commits()
-        if commits and commits[-1].kind == _BATCH:
-            snapshot = Commit(commits[-1].number, _SNAPSHOT, uuid.uuid4().hex)
-            self._write(self._merged(self._scan(commits)), snapshot)
+        commits = self._history().live()
+        if commits and commits[-1].kind != SNAPSHOT:
+            self._rewrite(commits, Commit(commits[-1].number, SNAPSHOT, uuid.uuid4().hex))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no new read needs, for a retention job to remove.
+        """The folders before the newest snapshot, for a retention job to remove.
 
         A stream's latest batch is never listed, since it tells a restart what is written already.
         """
-        live = self._live_commits()
-        commits = self._commits()
-        latest = {c.label.partition("_")[0]: c.label for c in commits if "_" in c.label}
-        return [
-            self._folder(commit)
-            for commit in commits
-            if live and commit < live[0] and commit.label not in latest.values()
-        ]
+        history = self._history()
+        snapshot = history.snapshot()
+        latest = {_latest_of(history, stream) for stream in history.marked("stream")}
+        older = (commit for commit in history.newest_first() if snapshot and commit < snapshot)
+        return [commit.folder_in(self.path) for commit in sorted(set(older) - latest)]
 
     def batch_writer(self) -> Callable[[DataFrame, int], DataFrame]:
         """A `foreachBatch` function that upserts each micro-batch once and returns it as stored.
@@ -133,50 +125,51 @@ class BatchTable:
             if expected and expected[0] == label:
                 number = expected[1]
             else:
-                commits = self._commits()
-                done = [c for c in commits if c.label == label and self._is_complete(c)]
-                if done:
+                history = self._history()
+                latest = _latest_of(history, stream)
+                if latest and latest.label == label:
                     # Stateful operators upstream save their state only if the batch is consumed.
                     rows.write.format("noop").mode("append").save()
-                    return self._scan(done)
-                number = _next_number(commits)
+                    return self._scan([latest])
+                number = history.next_number()
+                leave_marker(self.spark, self.path, "stream", stream)
             expected = None
-            commit = Commit(number, _BATCH if number else _SNAPSHOT, label)
-            self._write(self._merged(rows), commit)
+            commit = Commit(number, BATCH if number else SNAPSHOT, label)
+            self._add(self._merged(rows), commit)
             expected = (f"{stream}_{batch_id + 1}", number + 1)
             return self._scan([commit])
 
         return write
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{COMMIT}={commit}"
-
-    def _commits(self) -> list[Commit]:
-        """All commits in order, including those that were never finished."""
-        names = storage.list_names(self.spark, self.path)
-        for name in names:
-            if name.startswith(_RULE_PREFIX) and name != self._rule_file:
-                raise ValueError(f"{self.path} was written under {name}, not {self._rule_file}")
-        folders = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [Commit(int(folder[1]), folder[2], folder[3]) for folder in folders]
-
-    def _is_complete(self, commit: Commit) -> bool:
-        return storage.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
-
-    def _live_commits(self) -> list[Commit]:
-        live = []
-        for commit in filter(self._is_complete, reversed(self._commits())):
-            live.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
-        return live[::-1]
+    def _history(self) -> History:
+        history = History(self.spark, self.path)
+        for rule in history.marked("rule"):
+            if rule != self._rule:
+                raise ValueError(f"{self.path} was written under {rule!r}, not {self._rule!r}")
+        return history
+
+    def _add(self, rows: DataFrame, commit: Commit) -> None:
+        """Write a batch, and merge the tier that it fills. A missed merge only leaves more files."""
+        self._write(rows, commit)
+        if filled := [tier for tier in self._tiers if (commit.number + 1) % tier == 0]:
+            start = commit.number + 1 - max(filled)
+            run = [c for c in self._history().live() if c.kind != SNAPSHOT and c.number >= start]
+            if len(run) > 1:
+                self._rewrite(run, Commit(commit.number, MERGE, f"{run[0].first}.{uuid.uuid4().hex}"))
+
+    def _rewrite(self, commits: Sequence[Commit], merged: Commit) -> None:
+        """Merge commits into one, with every column they hold, also those not asked for here."""
+        folders = [commit.folder_in(self.path) for commit in commits]
+        whole = self.with_columns(storage.columns_in_files(self.spark, folders))
+        whole._write(whole._merged(whole._scan(commits)), merged)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField(COMMIT, StringType())])
         if not commits:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
+        rows = reader.parquet(*[commit.folder_in(self.path) for commit in commits])
+        return rows.drop(*set(rows.columns) - set(schema.names))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[named(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
@@ -188,11 +181,13 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         if commit.number == 0:
-            storage.touch(self.spark, f"{self.path}/{self._rule_file}")
+            leave_marker(self.spark, self.path, "rule", self._rule)
+        if commit.kind == SNAPSHOT:
+            leave_marker(self.spark, self.path, SNAPSHOT, str(commit))
         writer = self._conformed(rows).write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         )
-        writer.parquet(self._folder(commit), partitionBy=self._partition_by or None)
+        writer.parquet(commit.folder_in(self.path), partitionBy=self._partition_by or None)
 
 
 class KeyedTable(BatchTable):
@@ -206,23 +201,14 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         order_by: Sequence[str],
         partition_by: Sequence[str] = (),
+        tiers: Sequence[int] = MERGE_TIERS,
     ):
         merge = partial(latest_per_key, keys=keys, order_by=order_by)
         rule = f"{'+'.join(keys)}-by-{'+'.join(order_by)}"
-        super().__init__(spark, path, schema, merge, rule, partition_by)
+        super().__init__(spark, path, schema, merge, rule, partition_by, tiers)
         self.keys = list(keys)
         self.order_by = list(order_by)
 
-    def with_columns(self, columns: str) -> KeyedTable:
-        """The same table with further columns, which are null in rows written without them.
-
-        A compaction keeps only the columns of the table object that runs it.
-        """
-        schema = StructType([*self.schema, *StructType.fromDDL(columns)])
-        return KeyedTable(
-            self.spark, self.path, schema, self.keys, self.order_by, self._partition_by
-        )
-
 
 def current_stream_id(spark: SparkSession) -> str:
     """Inside `foreachBatch`, the id that Spark keeps in the running stream's checkpoint."""
@@ -232,5 +218,9 @@ def current_stream_id(spark: SparkSession) -> str:
     return stream
 
 
-def _next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 0
+def _latest_of(history: History, stream: str) -> Commit | None:
+    """The last micro-batch that a stream finished writing."""
+    if stream not in history.marked("stream"):
+        return None
+    own = (commit for commit in history.newest_first() if commit.label.startswith(f"{stream}_"))
+    return next(filter(history.is_complete, own), None)

@@ -1,15 +1,18 @@
 """Keyed tables under upserts, rebuilds, compaction and failures, and the shared folder."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderweir import storage
+from orderweir.commits import BATCH, MERGE, Commit, History
 from orderweir.jobs.compaction import compact_and_report
-from orderweir.tables import COMMIT, BatchTable, KeyedTable
+from orderweir.tables import COMMIT, MERGE_TIERS, BatchTable, KeyedTable
 from tests.support import rows
 
 SCHEMA = "key string, version int, value string"
@@ -64,7 +67,7 @@ def test_compaction_keeps_only_current_rows_and_takes_later_batches(table):
 
 def test_an_unfinished_compaction_is_ignored_and_can_be_repeated(table):
     table.compact()
-    [snapshot] = Path(table.path).glob("*.snapshot.*")
+    [snapshot] = Path(table.path).rglob(f"{COMMIT}=*.snapshot.*")
     for unwritten in [snapshot / "_SUCCESS", *snapshot.glob("*.parquet")]:
         unwritten.unlink()
     assert rows(table.read()) == CURRENT
@@ -105,6 +108,65 @@ def test_superseded_folders_can_be_removed(table):
     assert rows(table.read()) == [*CURRENT, ("c", 1, "later")]
 
 
+def live(table):
+    return [(commit.number, commit.kind) for commit in History(table.spark, table.path).live()]
+
+
+def test_the_writer_merges_its_batches_in_tiers(spark, tmp_path):
+    table = keyed(spark, tmp_path, tiers=(2, 4))
+    for number in range(7):
+        upsert(table, ("a", -number, f"batch {number}"), (f"own {number}", 0, None))
+    assert live(table) == [(3, MERGE), (5, MERGE), (6, BATCH)]
+    assert rows(table.read()) == [("a", -6, "batch 6"), *((f"own {n}", 0, None) for n in range(7))]
+
+
+def test_a_merge_that_overlaps_a_compaction_counts_nothing_twice(spark, tmp_path):
+    def unchanged_while_batches_arrive(batches):
+        for number in (2, 3):
+            writer.append(spark.range(number, number + 1))
+        return batches
+
+    writer = BatchTable(spark, str(tmp_path), "id long", tiers=(4,))
+    for number in (0, 1):
+        writer.append(spark.range(number, number + 1))
+    BatchTable(spark, writer.path, writer.schema, unchanged_while_batches_arrive).compact()
+    for folder in writer.superseded_folders():
+        shutil.rmtree(folder)
+    assert rows(writer.read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_long_history_is_opened_in_few_file_system_calls(spark, tmp_path, monkeypatch):
+    def with_history(count):
+        """The folders that a writer leaves after so many empty batches."""
+        table = BatchTable(spark, f"{tmp_path}/{count}", "id long")
+        for n in range(count):
+            filled = [tier for tier in MERGE_TIERS if (n + 1) % tier == 0][-1:]
+            merges = [Commit(n, MERGE, f"{n + 1 - tier}.made-up") for tier in filled]
+            for commit in [Commit(n, BATCH, "made-up"), *merges]:
+                Path(commit.folder_in(table.path)).mkdir(parents=True)
+                Path(commit.folder_in(table.path), "_SUCCESS").touch()
+        return table
+
+    def calls_of(action):
+        locate = Mock(wraps=storage._locate)
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "_locate", locate)
+            action()
+        return locate.call_count
+
+    short, long = with_history(20), with_history(2000)
+    assert calls_of(long.read) <= 3 * calls_of(short.read) <= 30
+    appends = [calls_of(partial(table.append, spark.range(1))) for table in (short, long)]
+    assert appends == [4, 4] and rows(long.read()) == [(0,)]
+
+
+def test_compaction_keeps_columns_that_it_was_not_told_of(spark, table):
+    flagged = table.with_columns("flag boolean")
+    flagged.upsert(spark.createDataFrame([("c", 1, "new", True)], flagged.schema))
+    table.compact()
+    assert rows(flagged.stored().where("flag"), "key") == [("c",)]
+
+
 def test_a_table_refuses_to_be_merged_by_another_rule(spark, table):
     with pytest.raises(ValueError, match="was written under"):
         keyed(spark, table.path, ["version"]).compact()
