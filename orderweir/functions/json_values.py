@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Makes `from_json` accept the same texts as `json_tuple`, which reads the order payloads.
@@ -13,14 +13,33 @@ PAYLOAD_SYNTAX = {
 }
 
 
+def with_json_parts(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
+    """Add `json_parts` as a column. Of a key that an object repeats, the last value counts.
+
+    Spark has only a session setting for that, and reads it again whenever it plans the query, so
+    it is left on. Its one other effect is that `parse_json` accepts repeated keys too.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, json_parts(text, layout))
+
+
 def json_parts(text: Column, layout: str) -> Column:
-    """Parse JSON into the type `layout`. A part that does not fit is null, and only that part.
+    """Parse one JSON value into the type `layout`. Only a part that does not fit is null.
 
-    Declare a leaf as binary for `json_text`, and as variant for the other readers. The result is
-    a one-row generator and needs a column of its own. That keeps Spark from copying the parse
-    into every later filter on it.
+    Text that is cut short or goes on after the value is null as a whole. Declare a leaf as binary
+    for `json_text`, and as variant for the other readers. The result is a one-row generator and
+    needs a column of its own. That keeps Spark from copying the parse into every later filter.
     """
-    return F.explode(F.array(F.try_variant_get(F.try_parse_json(text), "$", layout)))
+    # Spark stops reading after the first value. Put in an array before its own hash, the text is
+    # one whole value only if that hash comes out as the second element.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def opened(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", layout))
+
+    return F.explode(F.transform(F.array(sealed), opened))
 
 
 def json_text(value: Column) -> Column:

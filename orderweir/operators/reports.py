@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderweir.functions.json_values import json_integer, json_number, json_parts
+from orderweir.functions.json_values import json_integer, json_number, with_json_parts
 from orderweir.functions.text import plain_int
 from orderweir.functions.times import plus_millis
 from orderweir.operators.keyed import latest_per_key
@@ -35,8 +35,8 @@ def with_metrics(reports: DataFrame) -> DataFrame:
         "phase_ms": F.transform_values(durations, lambda _, value: json_integer(value)),
         "sources": parsed["sources"],
     }
-    report = json_parts(F.col("report"), _LAYOUT)
-    return reports.withColumn("_report", report).withColumns(metrics).drop("_report")
+    read = with_json_parts(reports, "_report", F.col("report"), _LAYOUT)
+    return read.withColumns(metrics).drop("_report")
 
 
 def batches(reports: DataFrame) -> DataFrame:

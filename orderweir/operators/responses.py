@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderweir.functions.json_values import json_integer, json_parts, json_present, json_text
+from orderweir.functions.json_values import json_integer, json_present, json_text, with_json_parts
 
 # Each item field that can be asked for: the JSON key it is read from, as what, and how.
 ITEM_FIELDS = {
@@ -49,7 +49,7 @@ def with_outcome(bulks: DataFrame, *item_fields: str) -> DataFrame:
         .when(F.col("items").isNull(), "unreadable")
     )
     return (
-        bulks.withColumn("_answer", json_parts(F.col("response"), layout))
+        with_json_parts(bulks, "_answer", F.col("response"), layout)
         .withColumn("took_ms", json_integer(F.col("_answer.took")))
         .withColumn("items", F.transform("_answer.items", typed))
         .withColumn("bulk_cause", cause)
