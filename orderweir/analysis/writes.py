@@ -31,7 +31,12 @@ def item_results(log: DataFrame) -> DataFrame:
 
 
 def audit_writes(log: DataFrame) -> DataFrame:
-    """Sum up each attempt at a micro-batch. It `passed`, and may commit, if no bulk failed."""
+    """Sum up each attempt at a micro-batch. It `passed`, and may commit, if no bulk failed.
+
+    In a log that tells a bulk's tries apart, as that of `BulkSink` does, only the last counts.
+    """
+    if "is_last_try" in log.columns:
+        log = log.where("is_last_try IS NOT FALSE")
     attempt = [*BATCH, "attempt"]
     facts = [*attempt, "action_count", "took_ms", "bulk_failed"]
     rows = distinct_bulks(with_outcome(log, "doc_id"), *facts, "items").select(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -34,6 +33,7 @@ _EXCHANGE = pa.schema(
         "response": pa.string(),
         "io_error": pa.string(),
         "elapsed_ms": pa.int64(),
+        "is_last_try": pa.bool_(),
     }
 )
 _EXCHANGES_PER_BATCH = 256
@@ -54,6 +54,9 @@ class BulkSink:
     `timeout` is in seconds. An action replaces its document, so sending it again after a lost
     executor or a restart does no harm.
 
+    A bulk whose host is down goes to the next one, and is judged by its last try. That host then
+    rests for `host_rest_seconds`, unless no other answers.
+
     With more than one of `attempts`, what was not accepted is sent again after a pause. A large
     batch needs that: some of its bulks will fail however often it is repeated as a whole.
     """
@@ -65,6 +68,7 @@ class BulkSink:
     sender: Sender = field(default_factory=HttpSender)
     attempts: int = 1
     pause_seconds: float = 0.5
+    host_rest_seconds: float = 60.0
 
     def __post_init__(self):
         check_bulk_size(self.bulk_size)
@@ -104,7 +108,8 @@ class BulkSink:
 
     def log(self, spark: SparkSession) -> DataFrame:
         """One row per request ever sent, in the layout that `orderweir.analysis.writes` reads."""
-        sent = spark.createDataFrame([], f"{BULK_RESPONSES.schema}, elapsed_ms bigint")
+        schema = f"{BULK_RESPONSES.schema}, elapsed_ms bigint, is_last_try boolean"
+        sent = spark.createDataFrame([], schema)
         empty = with_outcome(sent, *ITEM_FIELDS)
         if not storage.exists(spark, self.log_path):
             return empty
@@ -120,11 +125,12 @@ class BulkSink:
 
     def _send(self, actions: DataFrame) -> DataFrame:
         sender, hosts, size, timeout = self.sender, self.host_list(), self.bulk_size, self.timeout
+        rest_seconds = self.host_rest_seconds
 
         def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = (action for batch in batches for action in batch.column(0).to_pylist())
-            rotation = deque(hosts)
-            rotation.rotate(-TaskContext.get().partitionId())
+            first = TaskContext.get().partitionId() % len(hosts)
+            rotation = _Rotation(hosts[first:] + hosts[:first], rest_seconds)
             with sender.connect() as send:
                 exchanges = _exchanges(_chunks(lines, size), send, rotation, timeout)
                 for some in _chunks(exchanges, _EXCHANGES_PER_BATCH):
@@ -146,19 +152,34 @@ def _chunks(values: Iterable, size: int) -> Iterator[list]:
         yield chunk
 
 
+class _Rotation:
+    """A task's hosts, by the time from which each is next due."""
+
+    def __init__(self, hosts: Sequence[str], rest_seconds: float):
+        self._due, self._rest_seconds = dict.fromkeys(hosts, time.monotonic()), rest_seconds
+
+    def in_turn(self) -> list[str]:
+        return sorted(self._due, key=self._due.get)
+
+    def report(self, host: str, is_down: bool) -> None:
+        self._due[host] = time.monotonic() + self._rest_seconds * is_down
+
+
 def _exchanges(
-    bulks: Iterable[list[bytes]], send: Send, hosts: deque[str], timeout: float
+    bulks: Iterable[list[bytes]], send: Send, rotation: _Rotation, timeout: float
 ) -> Iterator[dict[str, Any]]:
-    """Send bulks to the hosts in turn, leaving out hosts that fail, until none is left."""
+    """Yield every try at every bulk, and stop after a bulk that no host took."""
     for bulk in bulks:
-        request = b"".join(bulk)
-        while hosts:
-            exchange = _exchange(send, hosts.popleft(), request, timeout)
-            if exchange.get("http_status") not in _HOST_IS_DOWN:
-                hosts.append(exchange["host"])
+        request, hosts = b"".join(bulk), rotation.in_turn()
+        for host in hosts:
+            exchange = _exchange(send, host, request, timeout)
+            is_down = exchange.get("http_status") in _HOST_IS_DOWN
+            rotation.report(host, is_down)
+            is_last_try = not is_down or host == hosts[-1]
+            yield {**exchange, "action_count": len(bulk), "is_last_try": is_last_try}
+            if not is_down:
                 break
-        yield {**exchange, "action_count": len(bulk)}
-        if not hosts:
+        else:
             return
 
 
@@ -175,7 +196,7 @@ def _exchange(send: Send, host: str, request: bytes, timeout: float) -> dict[str
 def _failures(results: DataFrame) -> tuple[int, str | None]:
     """How many bulks were not accepted in full, and what went wrong with one of them."""
     unanswered = F.size("items") != F.col("action_count")
-    failed = results.where(F.col("bulk_failed") | unanswered)
+    failed = results.where(F.col("is_last_try") & (F.col("bulk_failed") | unanswered))
     rejected = F.get(F.filter("items", lambda item: item["failed"]), 0)
     example = F.coalesce("io_error", "bulk_cause", F.to_json(rejected), F.lit("items are missing"))
     return failed.agg(F.count("*"), F.min(example)).first()

@@ -3,6 +3,7 @@
 import http.client
 import io
 import json
+import time
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from orderweir.analysis.writes import audit_writes, item_results
+from orderweir.analysis.writes import audit_writes, item_results, latency_by_host
 from orderweir.operators.documents import index_actions
 from orderweir.sinks.bulk import BulkSink, BulkWriteError, dry_run_sink
 from orderweir.sinks.senders import HttpSender, RecordingSender
@@ -81,16 +82,37 @@ def test_hosts_take_turns_and_dead_ones_are_left_out(spark, tmp_path):
     hosts = "a:9200, b:9200,c:9200,d:9200"
     sink = BulkSink(hosts, str(tmp_path), bulk_size=1, sender=answering(send))
     sink.write(actions(spark, 4))
-    assert rows(sink.log(spark), "host", "took_ms") == sorted(
-        [("a:9200", 1000), ("c:9200", 1000)] * 2
-    )
+    log = sink.log(spark)
+    answered = [("a:9200", 1000, True), ("c:9200", 1000, True)] * 2
+    dead = [("b:9200", None, False), ("d:9200", None, False)]
+    assert rows(log, "host", "took_ms", "is_last_try") == sorted(answered + dead)
+    assert rows(audit_writes(log), "bulks", "passed") == [(4, True)]
+    assert rows(latency_by_host(log).where("failure_rate = 1"), "host") == [("b:9200",), ("d:9200",)]
+
+
+def test_a_failed_host_rests_and_is_then_used_again(spark, tmp_path):
+    called = []
+
+    def send(host, request, timeout):
+        called.append(host)
+        if len(called) == 1:
+            raise TimeoutError()
+        time.sleep(2 * (len(called) == 4))
+        return 200, json.dumps({"took": len(called), "items": [{"index": {}}]})
+
+    sink = BulkSink("a,b", str(tmp_path), 1, sender=answering(send), host_rest_seconds=2)
+    sink.write(actions(spark, 6))
+    assert "".join(host for _, host in rows(sink.log(spark), "took_ms", "host")) == "abbbaba"
 
 
 def test_a_task_gives_up_when_no_host_answers(spark, tmp_path):
     sink = BulkSink(["a", "b"], str(tmp_path), bulk_size=1, sender=unreachable())
     with pytest.raises(BulkWriteError, match="refused"):
         sink.write(actions(spark, 4))
-    assert rows(sink.log(spark), "io_error", "http_status") == [("refused", None)]
+    assert rows(sink.log(spark), "host", "io_error", "is_last_try") == [
+        ("a", "refused", False),
+        ("b", "refused", True),
+    ]
 
 
 @pytest.mark.parametrize(
