@@ -2,26 +2,50 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderweir.functions.numbers import total
+from orderweir.operators.documents import document_of
+
+# Spark passes a Python worker's error output on to its executor's.
+_WORKER_CONSOLE = 2
+
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the size of each micro-batch and its first `rows` rows, with no value cut short.
+    """Prints every row of a micro-batch as a line of JSON, with no value cut short, then its size.
 
-    Spark's own console format gathers the whole batch in one process before it shows a few rows.
-    This sink reads the batch on the executors and gathers only the rows that it prints.
+    Spark's own console format gathers the whole batch in one process. Here each task prints its
+    own rows, which on a cluster puts them in the executors' logs. Given a number of `rows`, only
+    so many of each batch are printed, by the driver. Either way the batch is read once.
     """
 
-    rows: int = 20
+    rows: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> int:
         """Print one micro-batch and return how many rows it has."""
-        size = Observation()
-        batch.observe(size, F.count("*").alias("rows")).write.format("noop").mode("append").save()
-        print(f"Batch {batch_id}: {size.get['rows']} rows")
-        batch.show(self.rows, truncate=False)
-        return size.get["rows"]
+        tasks = batch.select(document_of(batch).alias("line")).mapInArrow(
+            self._print_or_keep, "size bigint, kept array<string>"
+        )
+        first_lines = F.slice(F.flatten(F.collect_list("kept")), 1, self.rows or 0)
+        size, lines = tasks.agg(total("size"), first_lines).first()
+        print(f"Batch {batch_id}: {size} rows", *lines, sep="\n")
+        return size
+
+    def _print_or_keep(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, kept = 0, []
+        for batch in batches:
+            size += batch.num_rows
+            if self.rows is None:
+                # One write per line keeps the lines of different tasks apart.
+                for line in batch["line"].to_pylist():
+                    os.write(_WORKER_CONSOLE, f"{line}\n".encode())
+            else:
+                kept += batch["line"][: self.rows - len(kept)].to_pylist()
+        yield pa.record_batch({"size": [size], "kept": pa.array([kept], pa.list_(pa.string()))})

@@ -4,6 +4,7 @@ import threading
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -84,6 +85,22 @@ def test_the_console_counts_all_rows_and_cuts_no_value(spark, capsys):
     assert printed.count("x" * 300) == 2
 
 
+def test_the_console_prints_every_row_unless_given_a_limit(capfd):
+    lines = [f"row {number}" for number in range(50)]
+    [summary] = ConsoleSink()._print_or_keep(iter([pa.record_batch({"line": lines})]))
+    assert capfd.readouterr().err.splitlines() == lines
+    assert summary.to_pylist() == [{"size": 50, "kept": []}]
+
+
+@pytest.mark.parametrize("limit", [None, 2])
+def test_the_console_reads_its_batch_once(spark, tmp_path, limit):
+    source = Archive(deliver(tmp_path / "in", [order(n, 1, "A") for n in range(5)]))
+    messages, sink = source.stream(spark, f"{tmp_path}/cp"), ConsoleSink(limit)
+    query = start_stream(messages, sink, f"{tmp_path}/cp", name="shown", trigger=DRAIN)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 5
+
+
 def test_the_console_query_streams_every_order(spark, awkward_dir, capsys):
     result = ingestion.console_sink(spark, awkward_dir)
     sql = f"SELECT customerId, orderId, createdAt, client FROM ({ingestion.ROW_SINK_SQL})"
