@@ -11,11 +11,10 @@ from orderweir.analysis.writes import distinct_bulks
 from orderweir.functions.numbers import total
 from orderweir.functions.text import plain_int
 from orderweir.functions.times import millis_between, slot_of, utc_day
-from orderweir.operators.joins import broadcast_if_small
-from orderweir.operators.keyed import latest_per_key
+from orderweir.operators.joins import broadcast_if_small, with_group_totals
 from orderweir.operators.ordered import running
 from orderweir.operators.orders import valid_orders
-from orderweir.operators.positions import PARTITION, POSITION
+from orderweir.operators.positions import BLOCK, BLOCK_BITS, PARTITION, POSITION, offset_bit
 from orderweir.operators.quantiles import nearest_rank, ranked_histogram
 from orderweir.operators.ranges import join_ranges
 from orderweir.operators.reports import BATCH, offset_ranges
@@ -23,6 +22,7 @@ from orderweir.operators.responses import accepted_ids, with_outcome
 from orderweir.storage import materialize
 
 TIME_CHUNK = timedelta(minutes=10)
+BROADCAST_MASKS = 1_000_000
 
 
 def consumer_lag(messages: DataFrame, reports: DataFrame) -> DataFrame:
@@ -85,18 +85,42 @@ def skipped_orders(messages: DataFrame, reports: DataFrame) -> DataFrame:
     """The valid orders in subscribed partitions that no reported micro-batch read.
 
     `is_current` marks a customer's last order, which can be written without undoing a later one.
+
+    The unread positions are found from offsets alone and sent to the scan as bit masks. An order
+    that was read loses its text there, and adds only to its customer's greatest position. Only
+    with more than `BROADCAST_MASKS` blocks of unread offsets are the orders shuffled to the masks.
     """
+    masks = broadcast_if_small(_unread_masks(messages, reports), BROADCAST_MASKS)
+    is_unread = F.col("unread").bitwiseAND(offset_bit()) != 0
+    position, texts = F.struct(*POSITION), F.struct("order_id", "created_at", "client")
+    whole = F.struct(position.alias("position"), texts.alias("texts"))
+    reduced = (
+        valid_orders(messages)
+        .withColumn("block", F.shiftright("msg_offset", BLOCK_BITS))
+        .join(masks, list(BLOCK), "left")
+        .groupBy("customer_id", F.when(is_unread, whole).alias("skipped"))
+        .agg(F.max(position).alias("position"))
+    )
+    judged = with_group_totals(
+        materialize(reduced, "unread-orders"), ["customer_id"], ["position"], last=F.max("position")
+    )
+    is_current = F.col("position") == F.col("last")
+    return judged.where(F.col("skipped").isNotNull()).select(
+        "position.*", "customer_id", "skipped.texts.*", is_current.alias("is_current")
+    )
+
+
+def _unread_masks(messages: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each block of a subscribed partition that has any, its offsets that no range covers."""
     ranges = materialize(
         offset_ranges(reports).select(*PARTITION, "start_offset", "end_offset"), "ranges"
     )
     subscribed = broadcast_if_small(ranges.select(*PARTITION).distinct())
-    orders = materialize(valid_orders(messages), "orders")
-    last = latest_per_key(orders.select("customer_id", *POSITION), ["customer_id"], POSITION)
-    return (
-        join_ranges(orders.join(subscribed, list(PARTITION)), ranges, orders, "left_anti")
-        .join(last.select(*POSITION, F.lit(True).alias("is_current")), list(POSITION), "left")
-        .fillna({"is_current": False})
+    positions = messages.select(*POSITION).join(subscribed, list(PARTITION))
+    blocks = join_ranges(positions, ranges, messages, "left_anti").groupBy(
+        *PARTITION, F.shiftright("msg_offset", BLOCK_BITS).alias("block")
     )
+    return materialize(blocks.agg(F.bit_or(offset_bit()).alias("unread")), "unread-offsets")
 
 
 def reconcile_batch_writes(messages: DataFrame, reports: DataFrame, log: DataFrame) -> DataFrame:

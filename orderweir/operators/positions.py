@@ -48,19 +48,24 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return pack_blocks(rows).select(*PARTITION, F.inline("members")).select(*rows.columns)
 
 
+def offset_bit() -> Column:
+    """A message's bit in a mask of the offsets of its block."""
+    place = F.pmod("msg_offset", F.lit(1 << BLOCK_BITS)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def count_messages(
     rows: DataFrame, by: Sequence[str], counts: Mapping[str, Column | None], **folds: Fold
 ) -> DataFrame:
-    """Count distinct positions per group, exactly, without shuffling a row per message.
+    """Count distinct positions per group, exactly, shuffling one row per group and block.
 
     `counts` maps each result column to the condition a message must meet, or None for all.
     The offsets of a block share one bit mask. Copies set the same bit, and the masks are
-    combined before the shuffle, which also spreads a busy group over the whole cluster.
+    combined before the shuffle, which also spreads a busy group over the whole cluster. Groups
+    with few messages in a block, such as most customers, save little by it.
     `folds` are further aggregates; they see every stored row, copies included.
     """
-    offset = F.col("msg_offset")
-    place = F.pmod(offset, F.lit(1 << BLOCK_BITS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    offset, bit = F.col("msg_offset"), offset_bit()
     masks = rows.groupBy(*dict.fromkeys([*by, *PARTITION]), F.shiftright(offset, BLOCK_BITS)).agg(
         *[
             F.bit_or(bit if condition is None else F.when(condition, bit)).alias(name)

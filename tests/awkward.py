@@ -59,6 +59,7 @@ def tables(seed):
         "progress_reports": _with_copies(chance, _reports(chance, messages)),
         "typed_orders": _typed_orders(chance),
         "events": _with_copies(chance, _events(chance)),
+        "outlet_messages": _with_copies(chance, _messages(chance)),
     }
 
 

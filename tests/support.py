@@ -80,6 +80,7 @@ COLUMNS = {
         "props": TEXT,
     },
 }
+COLUMNS["outlet_messages"] = COLUMNS["order_messages"]
 
 START = datetime(2024, 3, 10, 6, tzinfo=timezone.utc)
 
@@ -126,14 +127,14 @@ def bulk(bulk_id, accepted=(), rejected=(), *, seconds=0, **columns):
     }
 
 
-def report(batch_id, start, end, *, run_id="run", seconds=0, trigger_ms=100):
+def report(batch_id, start, end, *, run_id="run", seconds=0, trigger_ms=100, consumer="consumer"):
     """The progress report of a batch that read one range of partition 0 of the topic orders."""
     source = {"startOffset": {"orders": {"0": start}}, "endOffset": {"orders": {"0": end}}}
     return {
         "run_id": run_id,
         "batch_id": batch_id,
         "trigger_ts": at(seconds),
-        "query_name": "consumer",
+        "query_name": consumer,
         "report": json.dumps({"durationMs": {"triggerExecution": trigger_ms}, "sources": [source]}),
     }
 

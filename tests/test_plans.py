@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from orderweir.operators.orders import current_orders, order_records
 from orderweir.operators.reports import offset_ranges
 from orderweir.plans.index import RESTORE_POINTS
 from orderweir.sources.catalog import BULK_RESPONSES, INDEX_DOCUMENTS, MESSAGES, PROGRESS_REPORTS
+from tests.support import frame, order, report, rows
 
 
 def executed_plan(result):
@@ -38,6 +40,10 @@ def test_records_need_no_shuffle_and_the_keyed_table_one(spark, awkward_dir):
     assert "PushedFilters: [IsNotNull(msg_value)]" in plan and "msg_key" not in plan
 
 
+def test_a_single_small_file_is_read_like_any_other(spark, sample_dir):
+    assert shuffles(executed_plan(MESSAGES.load(spark, sample_dir))) == 0
+
+
 def test_time_limits_reach_the_scan(spark, awkward_dir):
     plan = executed_plan(index.index_as_of(MESSAGES.load(spark, awkward_dir), RESTORE_POINTS))
     assert "LessThan(msg_ts" in plan
@@ -121,3 +127,15 @@ def test_json_is_scanned_and_parsed_once(spark, awkward_dir, written_plans, tabl
     assert len(json_scans) == len(tables)
     assert len(re.findall(r"json_tuple\(|from_json\(|parseJson\(", plan)) == len(tables)
     assert not re.search("EvalPython|Cartesian|NestedLoop", plan)
+
+
+def test_the_text_of_orders_that_were_read_is_neither_written_nor_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "materialize", Mock(wraps=coverage.materialize))
+    messages = frame(spark, [order(n, n % 2, "covered" if n < 5 else "lost") for n in range(6)])
+    found = coverage.skipped_orders(messages, frame(spark, [report(0, 0, 5)], "progress_reports"))
+    assert rows(found, "order_id", "is_current") == [("lost", True)]
+
+    written = [call.args[0] for call in coverage.materialize.call_args_list]
+    assert "covered" not in str([table.collect() for table in written])
+    [parsing] = [plan for plan in map(executed_plan, written) if "json_tuple" in plan]
+    assert shuffles(parsing) == 1 and re.search(r"Exchange .*\n.*partial_max", parsing)
