@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -12,19 +13,23 @@ from pyspark.sql import SparkSession
 from orderweir.cli.options import (
     BAD_IDS,
     BULK,
-    PAIRS,
+    STAND_INS,
+    STEPS,
     STREAM,
     TABLE,
     bulk_sink_of,
+    fields_of,
     required,
     run_stream,
     source_of,
+    steps_of,
     table_of,
 )
 from orderweir.jobs import repair
 from orderweir.jobs.backfill import backfill, reingest
 from orderweir.jobs.indexing import reindex
-from orderweir.operators.orders import ORDER_FIELDS, RECORD_COLUMNS, order_records
+from orderweir.jobs.retention import RETENTION, expire_messages
+from orderweir.operators.orders import RECORD_COLUMNS, order_records
 from orderweir.plans.listing import ready_made_queries
 from orderweir.sinks.console import ConsoleSink
 from orderweir.sinks.order_tables import ORDER_BY, quarantine_table
@@ -48,7 +53,6 @@ DERIVED = {
 OTHER_TABLES = {
     **{kind: open_table for kind, (open_table, _) in DERIVED.items()},
     "acks": acks.ack_table,
-    "ack-checkpoint": acks.ack_event_table,
     "quarantine": quarantine_table,
     "progress-log": progress_log,
 }
@@ -69,16 +73,18 @@ def _command(name: str, options: dict) -> Callable:
 
 @_command(
     "ingest",
-    STREAM | TABLE | BAD_IDS | {"--quarantine": {"help": "table for all rejected messages"}},
+    STREAM | TABLE | STEPS | BAD_IDS | {"--quarantine": {"help": "table for all rejected messages"}},
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream orders into a keyed table."""
-    source, table = source_of(spark, args), table_of(spark, args)
+    source, table, steps = source_of(spark, args), table_of(spark, args), steps_of(args)
+    if args.quarantine and steps.sql:
+        raise SystemExit("a quarantine cannot hold what a --stage drops; give only one of them")
     if args.quarantine:
-        quarantine = quarantine_table(spark, args.quarantine)
-        job = partial(ingest.start_ingest_with_quarantine, source, table, quarantine)
+        tables = table, quarantine_table(spark, args.quarantine)
+        job = partial(ingest.start_ingest_with_quarantine, source, *tables, fields=steps.fields)
     else:
-        job = partial(ingest.start_ingest, source, table, on_bad_id=args.on_bad_id)
+        job = partial(ingest.start_ingest, source, table, steps=steps, on_bad_id=args.on_bad_id)
     run_stream(spark, args, job)
 
 
@@ -87,6 +93,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     {
         **STREAM,
         **BULK,
+        **STEPS,
         **BAD_IDS,
         **_INDEX,
         "--doc-type": {"help": "mapping type, for clusters that still have them"},
@@ -104,6 +111,7 @@ def _index(spark: SparkSession, args: Namespace) -> None:
         source_of(spark, args),
         bulk_sink_of(spark, args),
         args.index,
+        steps=steps_of(args),
         precedence=args.precedence or ("arrival" if args.brokers else "position"),
         doc_type=args.doc_type,
         on_bad_id=args.on_bad_id,
@@ -111,7 +119,7 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     run_stream(spark, args, job)
 
 
-@_command("console", STREAM | BAD_IDS | {"--rows": {"type": int, "default": ConsoleSink.rows}})
+@_command("console", STREAM | BAD_IDS | {"--rows": {"type": int, "help": "default: all rows"}})
 def _console(spark: SparkSession, args: Namespace) -> None:
     """Stream orders to the console."""
     messages = source_of(spark, args).stream(spark, args.checkpoint)
@@ -154,22 +162,26 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(Archive(args.archive, args.topics), table_of(spark, args), on_bad_id=args.on_bad_id)
 
 
+@_command("reingest", {"--quarantine": required("table of rejected messages")} | STAND_INS | TABLE)
+def _reingest(spark: SparkSession, args: Namespace) -> None:
+    """Merge quarantined messages into a keyed table, reading renamed fields."""
+    rejects = quarantine_table(spark, args.quarantine).read()
+    reingest(rejects, table_of(spark, args), fields_of(args))
+
+
 @_command(
-    "reingest",
+    "expire",
     {
-        "--quarantine": required("table of rejected messages"),
-        "--stand-in": {**PAIRS, "help": "a field, and a JSON key to read it from where it is null"},
-        **TABLE,
+        **_ARCHIVE,
+        "--target": required("new folder for the smaller archive"),
+        "--retention-days": {"type": float, "default": RETENTION.days},
+        "--clock": {"type": datetime.fromisoformat, "help": "ISO time with a zone (default: now)"},
     },
 )
-def _reingest(spark: SparkSession, args: Namespace) -> None:
-    """Merge quarantined messages into a keyed table, reading renamed fields."""
-    mapping = {name: [name] for name in ORDER_FIELDS}
-    for name, key in args.stand_in:
-        if name not in mapping:
-            raise SystemExit(f"{name} is not one of the fields {', '.join(mapping)}")
-        mapping[name].append(key)
-    reingest(quarantine_table(spark, args.quarantine).read(), table_of(spark, args), mapping)
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Copy an archive's recent messages, and the older ones that a backfill needs."""
+    retention = timedelta(days=args.retention_days)
+    expire_messages(spark, Archive(args.archive), args.target, retention, args.clock)
 
 
 @_command("compact", TABLE | {"--kind": {"choices": list(OTHER_TABLES), "help": "default: orders"}})

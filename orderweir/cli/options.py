@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderweir.operators.documents import BULK_SIZE
+from orderweir.operators.fields import FieldMapping
+from orderweir.operators.orders import ORDER_FIELDS
+from orderweir.operators.steps import UserSteps
 from orderweir.sinks.bulk import BulkSink
 from orderweir.sinks.order_tables import ORDER_BY, order_table
 from orderweir.sinks.senders import HttpSender, RecordingSender
 from orderweir.sources import Archive, Broker, MessageSource
-from orderweir.sources.catalog import START_OFFSETS
 from orderweir.sources.subscription import Start, match_topics, saved_start
 from orderweir.storage import qualified
 from orderweir.streaming.monitor import progress_log, run_monitored
@@ -49,6 +51,7 @@ STREAM = {
         "(default: latest on a broker, earliest on an archive)",
     },
     "--start-table": {"help": "Parquet table of saved offsets to use in place of --start"},
+    "--consumer": {"help": "whose offsets to take, if --start-table holds those of several"},
     "--checkpoint": required("shared folder that the stream resumes from"),
     "--name": {"help": "name of the stream"},
     "--trigger": {"help": f"an interval such as '2 seconds', or {DRAIN} to stop when caught up"},
@@ -66,6 +69,15 @@ BAD_IDS = {
     }
 }
 
+STAND_INS = {
+    "--stand-in": {**PAIRS, "help": "a field, and a JSON key to read it from where it is null"}
+}
+
+STEPS = {
+    **STAND_INS,
+    "--stage": {**PAIRS, "help": "a name and its SQL, which reads `fields` or an earlier stage"},
+}
+
 TABLE = {
     "--table": required("folder of the table"),
     "--key": {"choices": ["customerId", "orderId"], "default": "customerId"},
@@ -78,6 +90,11 @@ BULK = {
     "--bulk-size": {"type": int, "default": BULK_SIZE, "help": "actions per request"},
     "--timeout": {"type": float, "default": 1.0, "help": "seconds the cluster waits for a shard"},
     "--attempts": {"type": int, "default": 4, "help": "how often to try an action in one batch"},
+    "--host-rest": {
+        "type": float,
+        "default": BulkSink.host_rest_seconds,
+        "help": "seconds before a host that was down is tried again",
+    },
     "--header": {**PAIRS, "help": "a further HTTP header"},
     "--dry-run": {"metavar": "FOLDER", "help": "keep the requests here instead of sending them"},
 }
@@ -87,7 +104,8 @@ def source_of(spark: SparkSession, args: Namespace) -> MessageSource:
     """The source that the `STREAM` options name."""
     start = args.start
     if args.start_table:
-        start = saved_start(match_topics(START_OFFSETS.read(spark, args.start_table), args.topics))
+        saved = match_topics(spark.read.parquet(args.start_table), args.topics)
+        start = saved_start(saved, args.consumer) or "earliest"
     if args.archive:
         return Archive(args.archive, args.topics, start or "earliest", args.batch_limit)
     return Broker(
@@ -99,6 +117,21 @@ def source_of(spark: SparkSession, args: Namespace) -> MessageSource:
     )
 
 
+def fields_of(args: Namespace) -> FieldMapping:
+    """The field mapping that the `STAND_INS` options give."""
+    mapping = {name: [name] for name in ORDER_FIELDS}
+    for name, key in args.stand_in:
+        if name not in mapping:
+            raise SystemExit(f"{name} is not one of the fields {', '.join(mapping)}")
+        mapping[name].append(key)
+    return mapping
+
+
+def steps_of(args: Namespace) -> UserSteps:
+    """The user steps that the `STEPS` options give."""
+    return UserSteps(fields_of(args), args.stage)
+
+
 def table_of(spark: SparkSession, args: Namespace) -> KeyedTable:
     """The table of orders that the `TABLE` options name."""
     return order_table(spark, args.table, args.key, args.precedence)
@@ -110,7 +143,8 @@ def bulk_sink_of(spark: SparkSession, args: Namespace) -> BulkSink:
         sender = RecordingSender(qualified(spark, args.dry_run))
     else:
         sender = HttpSender(dict(args.header))
-    return BulkSink(args.hosts, args.bulk_log, args.bulk_size, args.timeout, sender, args.attempts)
+    settings = {"attempts": args.attempts, "host_rest_seconds": args.host_rest}
+    return BulkSink(args.hosts, args.bulk_log, args.bulk_size, args.timeout, sender, **settings)
 
 
 def run_stream(spark: SparkSession, args: Namespace, job: Callable[..., StreamingQuery]) -> None:

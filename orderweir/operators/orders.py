@@ -95,7 +95,7 @@ def order_records(
     return to_records(validate(fields, on_bad_id), clock)
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, fields: FieldMapping = ORDER_FIELDS) -> DataFrame:
     """Add the order fields as text, and the `reason` why a row is no valid order, if any."""
     customer, order = F.col("customer_id"), F.col("order_id")
     # Only a payload that gave neither id is parsed a second time.
@@ -107,4 +107,4 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(order.isNull(), "missing_order_id")
         .when(strict_int(customer, "null").isNull(), "bad_customer_id")
     )
-    return payload_fields(messages, messages.columns).withColumn("reason", reason)
+    return payload_fields(messages, messages.columns, fields).withColumn("reason", reason)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderweir.analysis import feed, sketches, traffic
 from orderweir.plans.sql_views import FEED_VIEWS, millis_sql
 from orderweir.sinks.files import write_table
-from orderweir.sources.catalog import MESSAGES
+from orderweir.sources.catalog import MESSAGES, OUTLET_MESSAGES
 from orderweir.storage import new_folder
 
 
@@ -126,3 +126,8 @@ def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every topic, judged as normal, quiet or busy against its weekly rhythm."""
     return traffic.traffic_anomalies(MESSAGES.load(spark, data_dir))
+
+
+def outlet_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the outlet feed, whose archive is long enough to show its weekly rhythm."""
+    return traffic.traffic_anomalies(OUTLET_MESSAGES.load(spark, data_dir))

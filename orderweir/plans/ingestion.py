@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from orderweir.analysis.feed import fatal_message_counts
 from orderweir.analysis.index import DOCUMENT_CONTENT, document_fields
 from orderweir.functions.text import NOT_AN_INTEGER
 from orderweir.jobs.backfill import backfill, load_documents, reingest
+from orderweir.jobs.retention import RETENTION, expire_messages
 from orderweir.operators.orders import RECORD_COLUMNS, RECORD_NAMES, order_records
 from orderweir.operators.positions import POSITION
+from orderweir.operators.steps import UserSteps
+from orderweir.plans.records import type_orders
 from orderweir.plans.settings import FIXED_CLOCK, FIXED_CLOCK_TEXT, INDEX_NAME
 from orderweir.plans.sql_views import (
     CONTENT_SQL,
@@ -23,11 +28,18 @@ from orderweir.plans.sql_views import (
 )
 from orderweir.sinks.bulk import dry_run_sink
 from orderweir.sinks.console import ConsoleSink
-from orderweir.sinks.order_tables import Precedence, document_table, order_table, quarantine_table
+from orderweir.sinks.order_tables import (
+    CONTENT_SCHEMA,
+    POSITION_SCHEMA,
+    Precedence,
+    document_table,
+    order_table,
+    quarantine_table,
+)
 from orderweir.sinks.rows import JsonLinesWriter
 from orderweir.sinks.senders import RecordingSender
 from orderweir.sources import Archive
-from orderweir.sources.catalog import INDEX_DOCUMENTS, MESSAGES
+from orderweir.sources.catalog import INDEX_DOCUMENTS, MESSAGES, OUTLET_MESSAGES
 from orderweir.storage import new_folder
 from orderweir.streaming import ingest
 from orderweir.streaming.indexing import start_indexing
@@ -36,6 +48,24 @@ from orderweir.tables import BatchTable, KeyedTable
 
 ORDER_TOPICS = "orders.*"
 STRICT_PATTERNS = [ORDER_TOPICS, "orders_b2b"]
+EXPIRY_CLOCK = datetime(2024, 3, 18, tzinfo=timezone.utc)
+
+# An example of user steps: a producer writes `customerId`, and its orders are marked as recovered.
+RECOVERING_STEPS = UserSteps(
+    fields={"stand_in": "customerId"},
+    sql=[
+        (
+            "mapped",
+            """SELECT topic, partition_id, msg_offset, msg_ts,
+                coalesce(customer_id, stand_in) AS customerId, order_id AS orderId,
+                created_at AS createdAt, client, customer_id IS NULL AS recovered
+            FROM fields""",
+        ),
+        ("complete", "SELECT * FROM mapped WHERE customerId IS NOT NULL AND orderId IS NOT NULL"),
+    ],
+    code=type_orders,
+    schema=f"{POSITION_SCHEMA}, msg_ts timestamp, {CONTENT_SCHEMA}, recovered boolean",
+)
 
 
 def _archive(data_dir: str, topics: str | None = None) -> Archive:
@@ -241,9 +271,23 @@ QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY {LAST_FIRST}) = 1
 """
 
 
-def recorded_orders(spark: SparkSession, sender: RecordingSender) -> DataFrame:
+def expire_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the outlet feed's last 30 days and older current orders, and return the new archive."""
+    source, target = Archive(OUTLET_MESSAGES.path_in(data_dir)), new_folder(spark, "expired")
+    return expire_messages(spark, source, target, RETENTION, EXPIRY_CLOCK).read(spark)
+
+
+EXPIRE_ARCHIVE_SQL = f"""
+WITH {FEED_VIEWS.replace(MESSAGES.name, OUTLET_MESSAGES.name)}
+SELECT msg_key, msg_value, topic, partition_id, msg_offset, msg_ts, ts_type FROM messages
+WHERE msg_ts >= TIMESTAMP '{(EXPIRY_CLOCK - RETENTION).date()}'
+    OR (topic, partition_id, msg_offset) IN (SELECT (topic, partition_id, msg_offset) FROM held)
+"""
+
+
+def recorded_orders(spark: SparkSession, sender: RecordingSender, *added: str) -> DataFrame:
     """The order documents that a dry run of the indexing job has left, field by field."""
-    layout = "customerId bigint, orderId string, createdAt string, client string"
+    layout = ", ".join(["customerId bigint, orderId string, createdAt string, client string", *added])
     index = sender.documents(spark).withColumn("fields", F.from_json("body", layout))
     return index.select("doc_id", "routing", "fields.*")
 
@@ -266,6 +310,30 @@ FROM held
 """
 
 
+def ingest_with_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through user steps into a keyed table and an index; return the index."""
+    work = new_folder(spark, "ingest_with_user_stages")
+    sink = dry_run_sink(work)
+    start_indexing(
+        spark,
+        _archive(data_dir),
+        sink,
+        INDEX_NAME,
+        f"{work}/checkpoint",
+        steps=RECOVERING_STEPS,
+        table=order_table(spark, f"{work}/orders"),
+        name="user_stages",
+        trigger=DRAIN,
+    ).awaitTermination()
+    return recorded_orders(spark, sink.sender, "recovered boolean").drop("routing")
+
+
+INGEST_WITH_USER_STAGES_SQL = f"""
+SELECT customerId::VARCHAR AS doc_id, * REPLACE (customerId::BIGINT AS customerId)
+FROM ({REINGEST_RENAMED_FIELDS_SQL})
+"""
+
+
 def live_broker_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the deployed job without a network, and return the index that it leaves.
 

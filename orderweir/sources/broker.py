@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderweir.operators.fields import map_columns
-from orderweir.sources.subscription import Start, check_start
+from orderweir.sources.subscription import EARLIEST_OFFSET, Start, check_start
 
 # Each message column with its name in the connector's records.
 CONNECTOR_COLUMNS = {
@@ -59,6 +60,36 @@ class Broker:
         return {name: str(value) for name, value in settings.items() if value is not None}
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Stream the subscribed topics. The connector itself keeps its start in `checkpoint`."""
-        records = spark.readStream.format("kafka").options(**self.connector_options()).load()
+        """Stream the subscribed topics. The connector itself keeps its start in `checkpoint`.
+
+        Offsets must cover exactly the subscribed partitions, so any that `start` leaves out is
+        read from its beginning, as in an archive.
+        """
+        source = self
+        if isinstance(self.start, Mapping):
+            source = replace(self, start=_completed(self.start, self.partitions(spark)))
+        records = spark.readStream.format("kafka").options(**source.connector_options()).load()
         return map_columns(records, CONNECTOR_COLUMNS)
+
+    def partitions(self, spark: SparkSession) -> dict[str, list[int]]:
+        """Ask the brokers for the subscribed topics' partitions, through the connector's client."""
+        java, kafka = spark._jvm.java, spark._jvm.org.apache.kafka
+        settings = java.util.Properties()
+        for name, value in self.connector_options().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            return {
+                topic: [each.partition() for each in partitions]
+                for topic, partitions in client.listTopics().items()
+                if java.util.regex.Pattern.matches(self.topics, topic)
+            }
+
+
+def _completed(start: Mapping[str, Mapping[int, int]], partitions: dict[str, list[int]]) -> Start:
+    given = {(topic, int(n)): offset for topic in start for n, offset in start[topic].items()}
+    return {
+        topic: {number: given.get((topic, number), EARLIEST_OFFSET) for number in numbers}
+        for topic, numbers in partitions.items()
+    }

@@ -46,8 +46,19 @@ def last_saved_offsets(saved: DataFrame) -> DataFrame:
     return saved.groupBy(*PARTITION).agg(F.max_by("start_offset", preference).alias("start_offset"))
 
 
-def saved_start(saved: DataFrame) -> Start:
-    """The most recently saved offsets as the `start` of a source: one number per partition."""
+def saved_start(saved: DataFrame, consumer: str | None = None) -> Start:
+    """The most recently saved offsets as the `start` of a source: one number per partition.
+
+    A table with `query_name` may hold the offsets of several consumers. Another one's would skip
+    messages, so `consumer` must then say whose to take; the empty text stands for unnamed runs.
+    """
+    name = F.coalesce("query_name", F.lit("")) if "query_name" in saved.columns else F.lit("")
+    if consumer is not None:
+        saved = saved.where(name == consumer)
+        if saved.isEmpty():
+            raise ValueError(f"no offsets are saved for the consumer {consumer!r}")
+    elif saved.select(name).distinct().count() > 1:
+        raise ValueError("offsets are saved for several consumers; name the one to take over from")
     start: dict[str, dict[int, int]] = {}
     for topic, partition, offset in last_saved_offsets(saved).collect():
         start.setdefault(topic, {})[partition] = offset

@@ -1,9 +1,13 @@
 """Matching the stream of orders with the stream of write results.
 
 A stream-to-stream outer join needs a watermark, which drops late rows, and it would pair every
-order of a busy customer with every write nearby. Here time is cut into slots as long as the
-wait, and both streams are kept in one table of events. Each micro-batch looks again only at the
-customer slots that it touches, and finds the next write after an order by sorting.
+order of a busy customer with every write nearby. Here time is cut into slots as long as the wait,
+and keyed state holds the distinct instants of each customer's orders and writes in each slot. A
+micro-batch loads only the cells that it touches, however late its rows are, and finds the next
+write after each instant by sorting.
+
+Orders are not kept in the cells, so a cell is bounded by the ticks of the clock however busy its
+customer is. They meet the answer for their instant in a salted join when the table is read.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderweir.functions.text import plain_int
 from orderweir.functions.times import micros, slot_of
-from orderweir.operators.joins import salt_of
+from orderweir.operators.joins import with_group_totals
 from orderweir.operators.orders import valid_orders
 from orderweir.operators.positions import POSITION
 from orderweir.operators.responses import accepted_ids, with_outcome
@@ -27,99 +31,92 @@ from orderweir.tables import BatchTable
 
 LONGEST_WAIT = timedelta(seconds=60)
 
-_CELL = ["customer_id", "slot"]
-_EVENT_SCHEMA = f"customer_id int, slot bigint, at timestamp, {POSITION_SCHEMA}"
-
+# A cell has a slot and no position. An order passes by in a group of its own, with no slot.
+_GROUP = ["customer_id", "slot", *POSITION]
 
-def ack_table(spark: SparkSession, path: str) -> BatchTable:
-    """One row per valid order with `ack_ts`, its first timely write; null while there is none."""
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*POSITION, "customer_id").agg(F.min("ack_ts").alias("ack_ts"))
+class AckTable(BatchTable):
+    """One row per valid order with `ack_ts`, its first write within `wait`; null until then.
 
-    schema = f"{POSITION_SCHEMA}, customer_id int, ack_ts timestamp"
-    return BatchTable(spark, path, schema, merge, "acks")
+    It stores the orders, and rows without a position that answer for a customer's instant.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, wait: timedelta):
+        schema = f"{POSITION_SCHEMA}, customer_id int, at timestamp, ack_ts timestamp"
+        super().__init__(spark, path, schema, _earliest_answers, f"acks-{wait.total_seconds()}s")
+        self.wait = wait
 
-def ack_event_table(
-    spark: SparkSession, checkpoint: str, wait: timedelta = LONGEST_WAIT
-) -> BatchTable:
-    """The job's memory of both streams, kept with its checkpoint. Compact it now and then."""
+    def read(self) -> DataFrame:
+        """The orders with their answers."""
+        rows = super().read().withColumnRenamed("ack_ts", "answer")
+        answered = with_group_totals(rows, ["customer_id", "at"], POSITION, ack_ts=F.min("answer"))
+        return answered.where(_is_order()).select(*POSITION, "customer_id", "ack_ts")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        # Sorted files let a micro-batch skip the stretches of time that it does not touch.
-        return rows.sortWithinPartitions("slot")
 
-    rule = f"ack-events-{wait.total_seconds()}s"
-    return BatchTable(spark, f"{checkpoint}/events", _EVENT_SCHEMA, merge, rule)
+def ack_table(spark: SparkSession, path: str, wait: timedelta = LONGEST_WAIT) -> AckTable:
+    """The table that `start_write_acks` keeps."""
+    return AckTable(spark, path, wait)
 
 
 def start_write_acks(
     source: MessageSource,
-    table: BatchTable,
+    table: AckTable,
     checkpoint: str,
     *,
     bulks: DataFrame,
-    wait: timedelta = LONGEST_WAIT,
     name: str = "write_acks",
     trigger: str = "1 minute",
 ) -> StreamingQuery:
     """Keep an `ack_table` from the orders of `source` and `bulks`, a stream of the bulk log.
 
     An accepted write of a customer's document confirms each of that customer's orders from up to
-    `wait` before it. It does not matter which stream runs ahead.
+    the table's `wait` before it. It does not matter which stream runs ahead.
     """
-    events = _events(source.stream(table.spark, checkpoint), bulks, wait)
-    memory = ack_event_table(table.spark, checkpoint, wait)
-    remember, write_acks = memory.batch_writer(), table.batch_writer()
+    events = _events(source.stream(table.spark, checkpoint), bulks, table.wait)
+    touched = events.groupBy(*_GROUP).agg(F.collect_set(F.struct("at", "is_write")).alias("events"))
+    write = table.batch_writer()
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new = remember(batch, batch_id)
-        nearby = _in_same_cells(memory.stored(), new) if batch_id else _by_cell(new)
-        write_acks(_first_acks(nearby, wait), batch_id)
+        write(_orders_and_answers(batch, table.wait), batch_id)
 
-    return start_stream(events, match, checkpoint, name=name, trigger=trigger)
+    return start_stream(touched, match, checkpoint, name=name, trigger=trigger, output_mode="update")
 
 
 def _events(messages: DataFrame, bulks: DataFrame, wait: timedelta) -> DataFrame:
-    """Orders, which have a position, and accepted writes, which have none."""
-    orders = valid_orders(messages, "msg_ts").select(
-        "customer_id", F.col("msg_ts").alias("at"), *POSITION
+    """Each order by itself and in its cell; each accepted write in its cell and the one before."""
+    slot = slot_of(F.col("at"), wait)
+    orders = (
+        valid_orders(messages, "msg_ts")
+        .select("customer_id", F.col("msg_ts").alias("at"), *POSITION)
+        .withColumns({"is_write": F.lit(False), "slot": F.explode(F.array(slot, F.lit(None)))})
+        .withColumns({name: F.when(F.col("slot").isNull(), F.col(name)) for name in POSITION})
     )
     writes = (
         with_outcome(bulks, "doc_id")
         .select(F.explode(F.array_distinct(accepted_ids())).alias("doc_id"), "sent_ts")
         .select(plain_int(F.col("doc_id")).alias("customer_id"), F.col("sent_ts").alias("at"))
         .where(F.col("customer_id").isNotNull())
+        .withColumns({"is_write": F.lit(True), "slot": F.explode(F.array(slot, slot - 1))})
     )
-    events = orders.unionByName(writes, allowMissingColumns=True)
-    return events.withColumn("slot", slot_of(F.col("at"), wait))
+    return orders.unionByName(writes, allowMissingColumns=True)
 
 
 def _is_order() -> Column:
     return F.col("msg_offset").isNotNull()
 
 
-def _by_cell(events: DataFrame) -> DataFrame:
-    """List each write in the slot before its own too, so a slot holds all that its orders need."""
-    return events.union(events.where(~_is_order()).withColumn("slot", F.col("slot") - 1))
-
-
-def _in_same_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-    in_range = stored.where(F.col("slot").between(first, last))
-    return _by_cell(in_range).join(_by_cell(new).select(*_CELL).distinct(), _CELL, "left_semi")
+def _orders_and_answers(groups: DataFrame, wait: timedelta) -> DataFrame:
+    """The orders as they are, and the next write for each instant of an order that has one."""
+    from_now_on = Window.partitionBy(*_GROUP).orderBy(F.desc("at"))
+    next_write = F.min(F.when(F.col("is_write"), F.col("at"))).over(from_now_on)
+    is_timely = F.unix_micros("ack_ts") - F.unix_micros("at") <= micros(wait)
+    return (
+        groups.where(_is_order() | (F.size(F.array_distinct("events.is_write")) == 2))
+        .select(*_GROUP, F.inline("events"))
+        .withColumn("ack_ts", next_write)
+        .where(_is_order() | (~F.col("is_write") & is_timely))
+    )
 
 
-def _first_acks(events: DataFrame, wait: timedelta) -> DataFrame:
-    """Find each order's next write. Only distinct, salted instants are sorted, not the orders."""
-    salted = events.withColumn("salt", F.when(_is_order(), salt_of(events, POSITION)))
-    from_now_on = Window.partitionBy(*_CELL).orderBy(F.desc("at"))
-    next_write = F.min(F.when(F.col("salt").isNull(), F.col("at"))).over(from_now_on)
-    answers = (
-        salted.select(*_CELL, "at", "salt")
-        .distinct()
-        .select("customer_id", "at", "salt", next_write.alias("ack_ts"))
-        .where(F.unix_micros("ack_ts") - F.unix_micros("at") <= micros(wait))
-    )
-    return salted.where(_is_order()).join(answers, ["customer_id", "at", "salt"], "left")
+def _earliest_answers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*POSITION, "customer_id", "at").agg(F.min("ack_ts").alias("ack_ts"))

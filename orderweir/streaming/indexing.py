@@ -7,16 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderweir.operators.documents import order_actions
+from orderweir.operators.documents import index_actions
 from orderweir.operators.keyed import latest_per_key
-from orderweir.operators.orders import OnBadId, order_records
+from orderweir.operators.orders import RECORD_COLUMNS, OnBadId
 from orderweir.operators.positions import POSITION
+from orderweir.operators.steps import UserSteps, added_columns
 from orderweir.sinks.bulk import BulkSink
 from orderweir.sinks.order_tables import ORDER_BY, Precedence
 from orderweir.sources import MessageSource
 from orderweir.streaming.runner import EVERY_TWO_SECONDS, start_stream
 from orderweir.streaming.state import new_winners
-from orderweir.tables import current_stream_id
+from orderweir.tables import KeyedTable, current_stream_id
 
 
 def start_indexing(
@@ -26,6 +27,8 @@ def start_indexing(
     index: str,
     checkpoint: str,
     *,
+    steps: UserSteps = UserSteps(),
+    table: KeyedTable | None = None,
     precedence: Precedence = "position",
     doc_type: str | None = None,
     on_bad_id: OnBadId = "fail",
@@ -40,16 +43,26 @@ def start_indexing(
     customer's last order and never sends an older one, in whatever order the input is read. By
     "arrival" it keeps no state, and a later micro-batch always wins.
 
-    A failed item or request fails the micro-batch, and the next start sends it again.
+    Given an `order_table` by customer, each batch is stored there first and sent as stored, so
+    both hold the same orders. Columns that `steps` add reach both.
+
+    A failed step, item or request fails the micro-batch, and the next start sends it again.
     """
-    records = order_records(source.stream(spark, checkpoint), on_bad_id=on_bad_id, clock=clock)
+    if table and (table.keys, table.order_by) != (["customerId"], list(ORDER_BY[precedence])):
+        raise ValueError("the table must be keyed by customer, with the precedence of the index")
+    records = steps.records(source.stream(spark, checkpoint), on_bad_id, clock)
+    added = added_columns(records)
+    fields = [*RECORD_COLUMNS, *added.names]
+    store = table.with_columns(added).batch_writer() if table else None
     remembers = precedence != "arrival"
     if remembers:
         records = new_winners(records, ["customerId"], ORDER_BY[precedence])
 
     def send(batch: DataFrame, batch_id: int) -> None:
         winners = batch if remembers else latest_per_key(batch, ["customerId"], POSITION)
-        sink.write(order_actions(winners, index, doc_type), current_stream_id(spark), batch_id)
+        winners = store(winners, batch_id) if store else winners
+        actions = index_actions(winners, index, "customerId", fields=fields, doc_type=doc_type)
+        sink.write(actions, current_stream_id(spark), batch_id)
 
     mode = "update" if remembers else "append"
     return start_stream(records, send, checkpoint, name=name, trigger=trigger, output_mode=mode)

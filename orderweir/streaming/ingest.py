@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderweir.functions.times import utc_day
 from orderweir.operators.documents import document_of
+from orderweir.operators.fields import FieldMapping
 from orderweir.operators.orders import (
+    ORDER_FIELDS,
     RECORD_COLUMNS,
     RECORD_NAMES,
     OnBadId,
@@ -21,6 +23,7 @@ from orderweir.operators.orders import (
     validate,
 )
 from orderweir.operators.positions import POSITION
+from orderweir.operators.steps import UserSteps, added_columns
 from orderweir.sinks.files import ParquetFolder
 from orderweir.sinks.order_tables import CONTENT_SCHEMA
 from orderweir.sources import MessageSource
@@ -34,6 +37,7 @@ def start_ingest(
     table: BatchTable,
     checkpoint: str,
     *,
+    steps: UserSteps = UserSteps(),
     on_bad_id: OnBadId = "fail",
     clock: datetime | None = None,
     name: str = "order_ingest",
@@ -42,11 +46,12 @@ def start_ingest(
     """Keep an `order_table` up to date with the source's topics, from its start position on.
 
     Tombstones and malformed or incomplete messages are dropped. A customer id that is no
-    integer stops the job unless `on_bad_id` is "drop".
+    integer stops the job unless `on_bad_id` is "drop". Columns that `steps` add are stored too;
+    read them through the table's `with_columns`.
     """
-    messages = source.stream(table.spark, checkpoint)
-    records = order_records(messages, on_bad_id=on_bad_id, clock=clock)
-    return start_stream(records, table.batch_writer(), checkpoint, name=name, trigger=trigger)
+    records = steps.records(source.stream(table.spark, checkpoint), on_bad_id, clock)
+    write = table.with_columns(added_columns(records)).batch_writer()
+    return start_stream(records, write, checkpoint, name=name, trigger=trigger)
 
 
 def start_counted_ingest(
@@ -69,6 +74,7 @@ def start_ingest_with_quarantine(
     quarantine: BatchTable,
     checkpoint: str,
     *,
+    fields: FieldMapping = ORDER_FIELDS,
     clock: datetime | None = None,
     name: str = "quarantined_order_ingest",
     trigger: str = EVERY_TWO_SECONDS,
@@ -78,7 +84,7 @@ def start_ingest_with_quarantine(
     No message stops the job, and each is read and parsed only once.
     """
     rejected = F.col("reason").isNotNull()
-    classified = classify_messages(source.stream(table.spark, checkpoint)).withColumns(
+    classified = classify_messages(source.stream(table.spark, checkpoint), fields).withColumns(
         {raw: F.when(rejected, F.col(raw)) for raw in ("msg_key", "msg_value")}
     )
     write_orders, write_rejects = table.batch_writer(), quarantine.batch_writer()

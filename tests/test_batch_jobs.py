@@ -1,12 +1,15 @@
 """Backfills, re-ingestion and repairs: what they write, and that they can be run again."""
 
 import json
+from datetime import timedelta
 
 from orderweir.jobs import repair
 from orderweir.jobs.backfill import backfill, reingest
+from orderweir.jobs.retention import expire_messages
+from orderweir.operators.orders import current_orders
 from orderweir.sinks.order_tables import order_table
 from orderweir.sources import Archive
-from tests.support import bulk, deliver, frame, message, order, report, rows
+from tests.support import at, bulk, deliver, frame, message, order, report, rows
 
 
 def written_orders(spark, path):
@@ -74,3 +77,12 @@ def test_recovery_writes_only_skipped_orders_that_are_still_current(spark, tmp_p
         ("overtaken elsewhere", False),
     ]
     assert written_orders(spark, tmp_path / "out") == [("2", "2", "current")]
+
+
+def test_an_expired_archive_backfills_alike_and_expires_no_further(spark, tmp_path, awkward_dir):
+    source = Archive(f"{awkward_dir}/order_messages.parquet")
+    once = expire_messages(spark, source, f"{tmp_path}/once", timedelta(days=1), at(0))
+    twice = expire_messages(spark, once, f"{tmp_path}/twice", timedelta(days=1), at(0))
+    assert once.read(spark).count() < source.read(spark).distinct().count()
+    assert rows(current_orders(once.read(spark))) == rows(current_orders(source.read(spark)))
+    assert rows(twice.read(spark)) == rows(once.read(spark))

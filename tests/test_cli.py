@@ -65,11 +65,40 @@ def test_log_from_a_table_of_saved_offsets(run, spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/log"), "orderId") == [("B",)]
 
 
+def test_a_successor_reads_exactly_what_its_own_consumer_had_not(run, spark, tmp_path):
+    behind = report(0, 0, 1, run_id="a", consumer="slow")
+    ahead = report(0, 0, 3, run_id="b", consumer="fast", seconds=60)
+    deliver(tmp_path / "progress_reports.parquet", [behind, ahead], "progress_reports")
+    run("query last_read_offsets --data-dir ~ --output ~/saved")
+    take_over = "log @~/stream --on-bad-id drop --start-table ~/saved --folder ~/log"
+    for choice, refusal in {"": "several consumers", "--consumer slwo": "no offsets"}.items():
+        with pytest.raises(ValueError, match=refusal):
+            run(f"{take_over} {choice}")
+    run(f"{take_over} --consumer slow")
+    assert rows(spark.read.parquet(f"{tmp_path}/log"), "orderId") == [("B",)]
+
+
+@pytest.mark.parametrize("options", ["--quarantine ~/q", "@~/stage"])
+def test_a_running_job_reads_renamed_fields(run, spark, tmp_path, options):
+    (tmp_path / "stage").write_text("--stage=known=SELECT * FROM fields WHERE order_id <> 'C'")
+    deliver(tmp_path / "in", [message(3, {"buyer": 1, "order_id": "renamed"})])
+    run(f"ingest @~/stream --table ~/table --stand-in customer_id=buyer {options}")
+    assert rows(order_table(spark, f"{tmp_path}/table").read(), "orderId") == [("renamed",)]
+
+
+def test_expiry_keeps_only_current_orders_of_an_old_archive(run, spark, tmp_path):
+    run("expire --archive ~/in --target ~/out --retention-days 1 --clock 2025-01-01T00:00Z")
+    kept = spark.read.parquet(f"{tmp_path}/out")
+    assert rows(kept, "topic", "msg_offset") == [("audit", 0), ("orders", 1)]
+
+
 def test_quarantined_messages_can_be_reingested(run, spark, tmp_path):
     deliver(tmp_path / "in", [message(3, {"buyer": 1, "order_id": "renamed"})])
     run("ingest @~/stream --table ~/table --quarantine ~/q")
     run("reingest --quarantine ~/q --table ~/table --stand-in customer_id=buyer")
-    assert rows(order_table(spark, f"{tmp_path}/table").read(), "orderId") == [("renamed",)]
+    run("compact --table ~/table")
+    table = order_table(spark, f"{tmp_path}/table").with_columns("recovered boolean")
+    assert rows(table.read(), "orderId", "recovered") == [("renamed", True)]
 
 
 def test_acks_read_the_log_that_indexing_writes(run, spark, tmp_path):

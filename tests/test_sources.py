@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -128,11 +129,15 @@ def test_broker_records_become_messages(spark):
     reader = session.readStream.format.return_value
     records = frame(spark, [order(9, 1, "A", partition=2)]).withColumnsRenamed(CONNECTOR_COLUMNS)
     reader.options.return_value.load.return_value = records
+    client = session._jvm.org.apache.kafka.clients.consumer.KafkaConsumer.return_value
+    partitions = [Mock(**{"partition.return_value": number}) for number in (1, 2)]
+    client.listTopics.return_value = {"orders": partitions, "other": partitions}
+    session._jvm.java.util.regex.Pattern.matches = re.fullmatch
 
     broker = Broker("a:9092", "orders", {"orders": {2: 9}}, options={"failOnDataLoss": "false"})
     found = order_records(broker.stream(session, "checkpoint"))
     assert rows(found, "partition_id", "msg_offset", "customerId") == [(2, 9, 1)]
     session.readStream.format.assert_called_once_with("kafka")
     options = reader.options.call_args.kwargs
-    assert json.loads(options["startingOffsets"]) == {"orders": {"2": 9}}
+    assert json.loads(options["startingOffsets"]) == {"orders": {"1": -2, "2": 9}}
     assert options["failOnDataLoss"] == "false"

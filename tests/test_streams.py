@@ -129,7 +129,7 @@ def test_acks_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, awkward_
         log = BULK_RESPONSES.stream(spark, f"{tmp_path}/bulks", files_per_batch=2)
         drain(acks.start_write_acks, tmp_path, table, bulks=log)
         forget_last_commit(tmp_path / "checkpoint")
-        acks.ack_event_table(spark, f"{tmp_path}/checkpoint").compact()
+        table.compact()
     assert_holds(table.read(), awkward_dir, streams.STREAM_WRITE_ACKS_SQL)
 
 
@@ -145,6 +145,19 @@ def test_a_write_confirms_orders_from_its_instant_to_a_minute_before(spark, tmp_
     assert found == list(enumerate([None, at(90), at(90), None]))
 
 
+@pytest.mark.parametrize("history", [100, 1000])
+def test_a_late_order_touches_only_its_own_cell(spark, tmp_path, history):
+    week = 7 * 86_400
+    deliver(tmp_path / "in", [order(n, 7, "A", seconds=week * n / history) for n in range(history)])
+    deliver(tmp_path / "in", [order(history, 7, "a week late", seconds=1)])
+    log = deliver(tmp_path / "bulks", [bulk(0, [7], seconds=5)], "bulk_responses")
+    table = acks.ack_table(spark, f"{tmp_path}/table")
+    query = drain(acks.start_write_acks, tmp_path, table, bulks=BULK_RESPONSES.stream(spark, log))
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 2 and state.customMetrics["rocksdbGetCount"] <= 4
+    assert rows(table.read().where("ack_ts IS NOT NULL"), "msg_offset") == [(0,), (history,)]
+
+
 def test_a_late_order_joins_two_bursts(spark, tmp_path):
     table = bursts.burst_table(spark, f"{tmp_path}/table")
     times = {"A": 0, "B": 120, "C": 180.000001}
