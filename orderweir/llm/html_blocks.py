@@ -36,7 +36,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _STATE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Words in the class, id or role of page furniture, of an article, and of what surrounds one.
+# Words in the class, id or role of page furniture, of an article, of what surrounds one, and of
+# details that are named after an article without holding it.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert aside banner bottom breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
@@ -46,6 +47,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _CONTENT_NAMES = frozenset("content main".split())
+_DETAIL_NAMES = frozenset("author byline caption date header image info meta tags title".split())
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
@@ -132,9 +134,11 @@ def _zone_inside(tag: str, attributes: str, outside: int) -> int:
         return FURNITURE
     if tag not in _BLOCK_TAGS:
         return outside
-    if tag == "article" or not names.isdisjoint(_ARTICLE_NAMES):
+    if tag == "article":
         return ARTICLE
-    if (tag == "header" or "header" in names) and outside != ARTICLE:
+    if not names.isdisjoint(_ARTICLE_NAMES):
+        return ARTICLE if names.isdisjoint(_DETAIL_NAMES) else outside
+    if (tag == "header" or "header" in names) and outside < CONTENT:
         return FURNITURE
     if tag == "form":
         return FORM

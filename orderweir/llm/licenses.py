@@ -23,8 +23,8 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
 CUE = (
-    r"(?i:(?=[clprw])(?:licen[cs]|copyright|cc[ -]by|rights reserved|public domain|permission"
-    r"|redistribut|warrant))"
+    r"(?i:(?=[cglmprw])(?:licen[cs]|copyright|creative commons|cc[ -]by|rights reserved"
+    r"|[gm]pl\b|public domain|permission|redistribut|warrant))"
 )
 CUE_LINE = rf"(?m)^.*?{CUE}.*"
 # Cue lines with at most three others between them. The bound keeps the matcher's stack shallow;
@@ -100,6 +100,7 @@ def _notices() -> Column:
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+    spelled = F.regexp_replace(spelled, r"v\.? ?(?=[0-9])", " version ")
     terms = F.explode(F.regexp_extract_all(spelled, F.lit(TERM), 1)).alias("term")
     counted = texts.select(*keys, terms).groupBy(*keys, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("frequency"))

@@ -23,7 +23,8 @@ from orderweir.llm.frames import text_or_empty
 from orderweir.llm.html_blocks import BLOCK_TYPE, UNMARKED, text_blocks
 from orderweir.llm.page_examples import example_pages
 
-# Each describes `block`, which is number `at` of a page's `blocks`, whose highest is `best_zone`.
+# Each describes `block`, which is number `at` of a page's `blocks`. `best_zone` is the highest
+# zone in which the page has running text.
 FEATURES = {
     "zones_below_best": "best_zone - block.zone",
     "zone": "block.zone",
@@ -78,7 +79,7 @@ def extract_main_text(
     repeated rows pass through, an empty table gives no rows, and other columns are ignored.
     """
     if tree is None:
-        tree = train_block_tree(pages.sparkSession.createDataFrame(example_pages()))
+        tree = train_block_tree(pages.sparkSession.createDataFrame(example_pages()), leaf_rows=10)
     is_main = tree_sql(tree, list(FEATURES.values()))
     text = F.array_join(_over_blocks(f"filter(blocks, (block, at) -> {is_main}).text"), " ")
     return _with_blocks(pages, keep, html_col).select("page.*", text.alias("text"))
@@ -100,5 +101,6 @@ def _with_blocks(pages: DataFrame, keep: Sequence[str], html_col: str) -> DataFr
 
 def _over_blocks(sql: str) -> Column:
     """Evaluate `sql` with `best_zone` found once per page; as a column it would be inlined."""
-    best_zone = f"greatest(array_max(blocks.zone), {UNMARKED})"
+    running_text = "filter(blocks, block -> block.link_density < 0.5 AND block.is_heading = 0)"
+    best_zone = f"greatest(array_max({running_text}.zone), {UNMARKED})"
     return F.expr(f"transform(array({best_zone}), best_zone -> {sql})[0]")

@@ -22,6 +22,7 @@ _TEASERS = "<ul>" + "<li><a href=/>{4-12}</a></li>" * 3 + "</ul>"
 _BODY_PARTS = (
     *["<p>{20-160}</p>"] * 4,
     "<p>{10-60} <a href=/>{1-6}</a> {5-60}</p>",
+    "<p>{15-40} <a href=/>{4-10}</a> {5-20} <a href=/>{1-6}</a></p>",
     "<h2>{1-8}</h2><p>{20-120}</p>",
     "<p>{25-90}</p><p>{1-18}</p><p>{25-90}</p>",
     "<blockquote>{15-50}</blockquote>",
@@ -51,7 +52,7 @@ _WORDY_BELOW = (
 )
 
 
-def example_pages(count: int = 240) -> pa.Table:
+def example_pages(count: int = 400) -> pa.Table:
     """Pages as `html`, each with the `main_text` that should be extracted from it."""
     pages = [_page(random.Random(number), number % 5) for number in range(count)]
     main_texts = [
@@ -81,17 +82,20 @@ def _page(chance: random.Random, style: int) -> str:
         share = chance.choice([0.1, 0.7, 1])
         return "".join(
             sometimes(element(chance.choice([tag, f"div class={name}", "div"]), content), share)
-            for tag, name, content in parts
+            for tag, name, content in chance.sample(parts, len(parts))
         )
 
     choices = _BODY_PARTS + _TERSE_BODY_PARTS * 2 * is_marked
-    parts = ["<h1>{1-14}</h1>", *chance.choices(choices, k=chance.randint(1, 7))]
-    interruption = "<div class=ad>{2-40}</div>"
-    body = "".join(filled(part, _MAIN_WORD) + sometimes(interruption, 0.08) for part in parts)
-    return (
-        furniture(_ABOVE)
-        + element(wrapper, body + sometimes(_TEASERS, 0.3))
-        + sometimes("<div><p>{20-120}</p><p>{20-120}</p></div>", 0.5 * is_marked)
-        + "".join(sometimes(part, 0.4) for part in _WORDY_BELOW)
-        + furniture(_BELOW)
+    body = "".join(
+        filled(part, _MAIN_WORD) + sometimes("<div class=ad>{2-40}</div>", 0.08)
+        for part in chance.choices(choices, k=chance.randint(1, 7))
     )
+    body += sometimes(_TEASERS, 0.3)
+    title = filled("<h1>{1-14}</h1>", _MAIN_WORD) * (chance.random() < 0.7)
+    chatter = sometimes("<div><p>{2-30}</p><p>{20-120}</p></div>", 0.6 * is_marked)
+    if wrapper in ("article", "div class=post") and chance.random() < 0.5:
+        middle = element("main", title + element(wrapper, body) + chatter)
+    else:
+        middle = element(wrapper, title + body) + chatter
+    wordy = "".join(sometimes(part, 0.4) for part in _WORDY_BELOW)
+    return furniture(_ABOVE) + middle + wordy + furniture(_BELOW)

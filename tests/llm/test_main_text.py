@@ -28,6 +28,8 @@ LAYOUTS = [
     f"<form><div class=menu>{MENU}</div><article>{BODY}<ul>{MENU}</ul></article>Log in</form>",
     f"<div><ul>{MENU}</ul></div><div>{BODY}</div><div><ul>{MENU}</ul></div><div>© Site</div>",
     f"<article>{BODY}<div hidden>{CHATTER}</div><form>Your name <input></form><aside>{CHATTER}",
+    f"<main><article>{BODY}</article><div><p>{CHATTER}</div></main>",
+    f"<div id=content><header><h1 class=post-title>A title here</h1></header><p>{FIRST}<p>{SECOND}",
 ]
 
 
