@@ -29,6 +29,14 @@ def connected_components(
     A node without neighbours takes part through a link to itself. A task works on about
     `edges_in_memory` edges at a time; the result does not depend on that number.
     """
+    members = component_labels(links, left, right, edges_in_memory)
+    return with_group_totals(members, ["component"], ["node"], size=F.count("*"))
+
+
+def component_labels(
+    links: DataFrame, left: str, right: str, edges_in_memory: int = EDGES_IN_MEMORY
+) -> DataFrame:
+    """The same as `connected_components`, without the sizes and the shuffles that they take."""
     oriented = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("to"))
     graph = materialize(oriented.distinct(), "links")
     edges = graph.where(F.col("node") != F.col("to"))
@@ -41,8 +49,7 @@ def connected_components(
     themselves = graph.select("node", F.col("node").alias("to"))
     centres = edges.select(F.col("to").alias("node"), "to")
     labelled = edges.union(themselves).union(centres).groupBy("node")
-    members = labelled.agg(F.min("to").alias("component"))
-    return with_group_totals(members, ["component"], ["node"], size=F.count("*"))
+    return labelled.agg(F.min("to").alias("component"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
