@@ -73,7 +73,7 @@ def _command(name: str, options: dict) -> Callable:
 
 @_command(
     "ingest",
-    STREAM | TABLE | STEPS | BAD_IDS | {"--quarantine": {"help": "table for all rejected messages"}},
+    STREAM | TABLE | STEPS | BAD_IDS | {"--quarantine": {"help": "table for rejected messages"}},
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream orders into a keyed table."""

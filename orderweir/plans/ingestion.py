@@ -287,7 +287,8 @@ WHERE msg_ts >= TIMESTAMP '{(EXPIRY_CLOCK - RETENTION).date()}'
 
 def recorded_orders(spark: SparkSession, sender: RecordingSender, *added: str) -> DataFrame:
     """The order documents that a dry run of the indexing job has left, field by field."""
-    layout = ", ".join(["customerId bigint, orderId string, createdAt string, client string", *added])
+    usual = "customerId bigint, orderId string, createdAt string, client string"
+    layout = ", ".join([usual, *added])
     index = sender.documents(spark).withColumn("fields", F.from_json("body", layout))
     return index.select("doc_id", "routing", "fields.*")
 

@@ -73,13 +73,13 @@ def start_write_acks(
     the table's `wait` before it. It does not matter which stream runs ahead.
     """
     events = _events(source.stream(table.spark, checkpoint), bulks, table.wait)
-    touched = events.groupBy(*_GROUP).agg(F.collect_set(F.struct("at", "is_write")).alias("events"))
+    groups = events.groupBy(*_GROUP).agg(F.collect_set(F.struct("at", "is_write")).alias("events"))
     write = table.batch_writer()
 
     def match(batch: DataFrame, batch_id: int) -> None:
         write(_orders_and_answers(batch, table.wait), batch_id)
 
-    return start_stream(touched, match, checkpoint, name=name, trigger=trigger, output_mode="update")
+    return start_stream(groups, match, checkpoint, name=name, trigger=trigger, output_mode="update")
 
 
 def _events(messages: DataFrame, bulks: DataFrame, wait: timedelta) -> DataFrame:

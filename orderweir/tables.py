@@ -149,13 +149,14 @@ class BatchTable:
         return history
 
     def _add(self, rows: DataFrame, commit: Commit) -> None:
-        """Write a batch, and merge the tier that it fills. A missed merge only leaves more files."""
+        """Write a batch, and merge the tier that it fills. A missed merge does no harm."""
         self._write(rows, commit)
         if filled := [tier for tier in self._tiers if (commit.number + 1) % tier == 0]:
             start = commit.number + 1 - max(filled)
             run = [c for c in self._history().live() if c.kind != SNAPSHOT and c.number >= start]
             if len(run) > 1:
-                self._rewrite(run, Commit(commit.number, MERGE, f"{run[0].first}.{uuid.uuid4().hex}"))
+                label = f"{run[0].first}.{uuid.uuid4().hex}"
+                self._rewrite(run, Commit(commit.number, MERGE, label))
 
     def _rewrite(self, commits: Sequence[Commit], merged: Commit) -> None:
         """Merge commits into one, with every column they hold, also those not asked for here."""

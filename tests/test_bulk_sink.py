@@ -87,7 +87,8 @@ def test_hosts_take_turns_and_dead_ones_are_left_out(spark, tmp_path):
     dead = [("b:9200", None, False), ("d:9200", None, False)]
     assert rows(log, "host", "took_ms", "is_last_try") == sorted(answered + dead)
     assert rows(audit_writes(log), "bulks", "passed") == [(4, True)]
-    assert rows(latency_by_host(log).where("failure_rate = 1"), "host") == [("b:9200",), ("d:9200",)]
+    failing = latency_by_host(log).where("failure_rate = 1")
+    assert rows(failing, "host") == [("b:9200",), ("d:9200",)]
 
 
 def test_a_failed_host_rests_and_is_then_used_again(spark, tmp_path):
