@@ -118,7 +118,8 @@ def _best_in_cell(asking: pa.Table, held: pa.Table, k: int) -> dict[str, list]:
 
 
 def _tiles(ids: np.ndarray, vectors: np.ndarray, rows: int) -> list[Tile]:
-    return [Tile.of(ids[at : at + rows], vectors[at : at + rows]) for at in range(0, len(ids), rows)]
+    starts = range(0, len(ids), rows)
+    return [Tile.of(ids[at : at + rows], vectors[at : at + rows]) for at in starts]
 
 
 def _offer(queries: Tile, candidates: Tile, heaps: list[list[tuple[float, int]]], k: int) -> None:

@@ -106,9 +106,9 @@ class SmallWorld:
         offers[target_of[order], turns] = new[rows[order]]
 
         merged = _real_links_first(targets, np.hstack([links[targets], offers]))
-        is_overfull = merged[:, DEGREE] != targets
+        overfull = merged[:, DEGREE] != targets
         links[targets] = merged[:, :DEGREE]
-        links[targets[is_overfull]] = self._diverse(targets[is_overfull], merged[is_overfull], DEGREE)
+        links[targets[overfull]] = self._diverse(targets[overfull], merged[overfull], DEGREE)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """The nearest candidates that are nearer to the node than to any chosen before them.

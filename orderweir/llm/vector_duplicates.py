@@ -118,7 +118,8 @@ def _graphs(nodes: DataFrame, shards: int, closeness: Closeness) -> DataFrame:
     vector_type = nodes.schema["vector"].dataType.simpleString()
     schema = f"id long, copies long, vector {vector_type}, place long, links array<int>, clump long"
     dealt = nodes.withColumns({"shard": part_of(shards).cast("int"), "dims": F.size("vector")})
-    return dealt.repartitionById(shards, "shard").groupBy("shard", "dims").applyInArrow(build, schema)
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard", "dims")
+    return by_shard.applyInArrow(build, schema)
 
 
 def _load_graph(shard: pa.Table) -> SmallWorld:
@@ -204,7 +205,8 @@ def _verified(hits: DataFrame, graphs: DataFrame, threshold: float) -> DataFrame
     # A clump lies within one shard, which bounds its list.
     members = F.collect_list(F.struct("id", "copies", "vector"))
     clumps = graphs.groupBy("clump").agg(members.alias("members"))
-    across = hits.join(clumps.toDF("one", "ones"), "one").join(clumps.toDF("other", "others"), "other")
+    ones, others = clumps.toDF("one", "ones"), clumps.toDF("other", "others")
+    across = hits.join(ones, "one").join(others, "other")
     inside = clumps.where(F.size("members") > 1).select("members", F.lit(None))
     both = across.select("ones", "others").union(inside)
     return both.mapInArrow(verify, "node long, links long, root long")

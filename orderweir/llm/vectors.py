@@ -70,6 +70,7 @@ def meet_in_cells(
         copies(stored, part_of(stripes), blocks, stripes, False), allowMissingColumns=True
     )
     tasks = min(blocks * stripes, MOST_TASKS)
-    placed = both.withColumns({"task": (F.col("cell") % tasks).cast("int"), "dims": F.size("vector")})
+    task = (F.col("cell") % tasks).cast("int")
+    placed = both.withColumns({"task": task, "dims": F.size("vector")})
     cells = placed.repartitionById(tasks, "task").groupBy("task", "cell", "dims")
     return cells.applyInArrow(run, schema)

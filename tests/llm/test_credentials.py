@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from operator import itemgetter
 
 from orderweir.llm.credentials import SecretScan, find_secrets, redact_secrets
 from orderweir.llm.queries import secret_spans
@@ -12,7 +13,11 @@ from tests.support import records, rows
 ASSIGN = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
-PLAIN_RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 # Made up for the tests.
 HEX, ACCESS, OPAQUE = "9f3a" * 4 + "07c1be52" * 2, "AKIAMADEUP7Q2W9E", "zq_Xk29fLm4Qp7Rt1Vb8Nc5"
@@ -61,8 +66,9 @@ def test_ownership_tells_examples_from_live_keys(spark):
     entries = [(n, f"{ACCESS} {OPAQUE[::-1]}", f"owner{n}") for n in range(6)]
     entries += [(10 + n, f"{HEX} {OPAQUE} file {n}", "one") for n in range(6)]
     entries += [(20, "password=changeme123", None)]
+    judgement = itemgetter("kind", "verdict", "owners", "repositories")
     found = {
-        row["doc_id"]: [(s["kind"], s["verdict"], s["owners"], s["repositories"]) for s in row["spans"]]
+        row["doc_id"]: list(map(judgement, row["spans"]))
         for row in records(find_secrets(documents(spark, entries)))
     }
     assert found[0] == [("access", "example", 6, 6)]

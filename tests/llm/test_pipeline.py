@@ -17,7 +17,8 @@ def outputs(spark, sample_dir):
     """The rows that go in, and those that each stage returns."""
     sample, story = stored(sample_dir, "documents"), words(400, 1)
     toxic_ids = {row["doc_id"] for row in stored(sample_dir, "labels") if row["toxic"]}
-    abuse = next(doc["text"] for doc in sample if doc["doc_id"] in toxic_ids and doc["lang"] == "en")
+    english = (doc for doc in sample if doc["lang"] == "en")
+    abuse = next(doc["text"] for doc in english if doc["doc_id"] in toxic_ids)
     planted = [
         (ORIGINAL, " ".join(story)),
         (ORIGINAL, " ".join(story)),
