@@ -7,6 +7,7 @@ window, so one abusive passage is not diluted by a long text around it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from orderweir.llm.word_inputs import Spellings, WordInputs
 
 THRESHOLD = 0.3
 WINDOW_WORDS, WINDOW_STRIDE = 128, 96
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE, WORDS_AT_ONCE = 512, 1 << 15
 VECTOR_SIZE = 8
 
 FOLDS = 8
@@ -160,18 +161,25 @@ class _Windows:
         return codes, steps < self.lengths[chosen]
 
     def logits(self, weights: Weights, inputs: WordInputs) -> np.ndarray:
-        vectors = _vectors(weights, inputs)
-        logits, by_length = np.zeros(len(self.texts), np.float32), np.argsort(self.lengths)
-        for start in range(0, len(logits), WINDOWS_AT_ONCE):
-            chosen = by_length[start : start + WINDOWS_AT_ONCE]
-            codes, mask = self.padded(chosen)
-            logits[chosen] = recurrent.Pass(weights, vectors.take(codes, axis=0), mask).logits
-        return logits
+        vectors = np.empty((len(inputs.buckets), VECTOR_SIZE), np.float32)
+        for start in range(0, len(vectors), WORDS_AT_ONCE):
+            some = slice(start, start + WORDS_AT_ONCE)
+            vectors[some] = _vectors(weights, inputs.take(some))
+        return self._scored(
+            lambda codes, mask: recurrent.Pass(weights, vectors.take(codes, axis=0), mask).logits
+        )
 
     def evidence(self, inputs: WordInputs) -> np.ndarray:
-        strength = np.maximum(inputs.evidence.max(axis=1), 0) ** 4
-        totals = np.append(0, np.cumsum(strength[self.codes], dtype=np.float64))
-        return totals[self.starts + self.lengths] - totals[self.starts]
+        strength = inputs.evidence.astype(np.float32).max(axis=1, initial=0) ** 4
+        return self._scored(lambda codes, mask: (strength[codes] * mask).sum(axis=0))
+
+    def _scored(self, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Score all windows, in bounded groups of similar length."""
+        scores, by_length = np.zeros(len(self.texts), np.float32), np.argsort(self.lengths)
+        for start in range(0, len(scores), WINDOWS_AT_ONCE):
+            chosen = by_length[start : start + WINDOWS_AT_ONCE]
+            scores[chosen] = score(*self.padded(chosen))
+        return scores
 
 
 def _vectors(weights: Weights, inputs: WordInputs) -> np.ndarray:
@@ -216,31 +224,29 @@ def _cross_fit(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, WordI
     Near copies share a fold and count as one text.
     """
     _, family, family_sizes = np.unique(_signatures(texts), return_inverse=True, return_counts=True)
-    members = [np.flatnonzero(family % FOLDS == fold) for fold in range(FOLDS)]
-    words = [arrays.split_words(texts.take(own), keep_punctuation=False) for own in members]
-    spellings = [Spellings(each.distinct) for each in words]
-
-    def tallies(fold: int) -> np.ndarray:
-        own, count = words[fold], len(words[fold].distinct)
-        uses = np.sort(np.repeat(members[fold], np.diff(own.offsets)) * count + own.codes)
-        text, word = np.divmod(uses[arrays.run_starts(uses)], count)
-        shares = [(is_toxic[text] == label) / family_sizes[family[text]] for label in (0, 1)]
-        return np.stack([spellings[fold].tally(np.bincount(word, each, count)) for each in shares])
-
-    totals = sum(map(tallies, range(FOLDS)))
-    parts = [
-        spellings[fold].inputs(word_inputs.evidence_of(*np.maximum(totals - tallies(fold), 0)))
-        for fold in range(FOLDS)
-    ]
-    inputs = WordInputs(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
-
-    firsts = arrays.offsets_of([len(each.distinct) for each in words]).tolist()
-    codes = [np.zeros(0, np.int32)] * (len(texts) + 1)
-    for own, each, first in zip(members, words, firsts):
-        for text, part in zip(own, np.split(each.codes + first, each.offsets[1:])):
-            codes[text] = part
+    shares = np.stack([~is_toxic, is_toxic]) / family_sizes[family]
+    totals = np.zeros((2, word_inputs.EVIDENCE_BUCKETS), np.float32)
+    folds, codes, first = [], [np.zeros(0, np.int32)] * (len(texts) + 1), 0
+    for fold in range(FOLDS):
+        members = np.flatnonzero(family % FOLDS == fold)
+        words = arrays.split_words(texts.take(members), keep_punctuation=False)
+        counts = np.zeros((2, len(words.distinct)), np.float32)
+        for text, own in zip(members, np.split(words.codes, words.offsets[1:])):
+            # A word that the text repeats is counted once by this assignment.
+            counts[:, own] += shares[:, [text]]
+            codes[text] = own + first
+        Spellings(words.distinct).tally(totals, counts)
+        folds.append((words.distinct, counts))
+        first += len(words.distinct)
+
+    evidence, parts = word_inputs.evidence_of(totals), []
+    for distinct, counts in folds:
+        spellings = Spellings(distinct)
+        spellings.tally(totals, -counts)
+        parts.append(spellings.inputs(word_inputs.evidence_of(totals)))
+        spellings.tally(totals, counts)
     windows = _Windows.over(np.concatenate(codes), arrays.offsets_of(list(map(len, codes))))
-    return word_inputs.evidence_of(*totals), inputs, windows
+    return evidence, WordInputs.joined(parts), windows
 
 
 def _signatures(texts: pa.Array) -> np.ndarray:

@@ -34,7 +34,12 @@ class WordInputs:
     characters: np.ndarray
     evidence: np.ndarray
 
-    def take(self, words: np.ndarray) -> WordInputs:
+    @classmethod
+    def joined(cls, parts: list[WordInputs]) -> WordInputs:
+        """The words of all parts, one part after the other."""
+        return cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
+
+    def take(self, words: np.ndarray | slice) -> WordInputs:
         """The inputs of some of the words."""
         return WordInputs(self.buckets[words], self.characters[words], self.evidence[words])
 
@@ -63,14 +68,12 @@ class Spellings:
         gram_ends = np.minimum(places + GRAM_BYTES, np.repeat(ends, self.lengths))
         self.grams = buckets(2, places, gram_ends)
 
-    def tally(self, per_word: np.ndarray) -> np.ndarray:
-        """Add up a count of each word under every one of its features."""
-        totals = np.zeros(EVIDENCE_BUCKETS, np.float32)
-        per_word = per_word.astype(np.float32)
-        for features in (self.wholes, *self.stems):
-            np.add.at(totals, features, per_word)
-        np.add.at(totals, self.grams, np.repeat(per_word, self.lengths))
-        return totals
+    def tally(self, totals: np.ndarray, counts: np.ndarray) -> None:
+        """Add each class's count of each word to that class's `totals`, under all its features."""
+        for own_totals, per_word in zip(totals, counts):
+            for features in (self.wholes, *self.stems):
+                np.add.at(own_totals, features, per_word)
+            np.add.at(own_totals, self.grams, np.repeat(per_word, self.lengths))
 
     def inputs(self, evidence: np.ndarray) -> WordInputs:
         """Look the words up in a table made by `evidence_of`."""
@@ -81,14 +84,19 @@ class Spellings:
             *(sizes.max(axis=0) for sizes in np.split(stems, 2)),
             np.maximum.reduceat(evidence[self.grams].astype(np.float32), self.starts),
         ]
-        rows = np.repeat(np.arange(count) * CHARACTER_BUCKETS, self.lengths)
-        seen = np.bincount(rows + self.data % CHARACTER_BUCKETS, None, count * CHARACTER_BUCKETS)
-        characters = np.minimum(seen, 255).astype(np.uint8).reshape(count, CHARACTER_BUCKETS)
-        return WordInputs(self.wholes % WORD_BUCKETS, characters, np.stack(channels, axis=1))
-
-
-def evidence_of(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Each feature's log-odds of standing in a toxic text, less the odds of any feature."""
-    share = float(toxic.sum() + 1) / float(toxic.sum() + clean.sum() + 2)
-    odds = (toxic / share + PRIOR_TEXTS) / (clean / (1 - share) + PRIOR_TEXTS)
-    return np.log(odds).astype(np.float16)
+        characters = np.zeros((count, CHARACTER_BUCKETS), np.uint8)
+        owners, buckets = np.repeat(np.arange(count), self.lengths), self.data % CHARACTER_BUCKETS
+        for bucket, column in enumerate(characters.T):
+            column[:] = np.minimum(np.bincount(owners[buckets == bucket], None, count), 255)
+        found = np.stack(channels, axis=1, dtype=evidence.dtype)
+        return WordInputs(self.wholes % WORD_BUCKETS, characters, found)
+
+
+def evidence_of(totals: np.ndarray) -> np.ndarray:
+    """Each feature's log-odds of standing in a toxic text, less the odds of any feature.
+
+    `totals` has a row of counts in clean texts and one of counts in toxic texts.
+    """
+    sizes = totals.sum(axis=1, keepdims=True) + 1
+    smoothed = (part * (sizes.sum() / sizes) + PRIOR_TEXTS for part in np.hsplit(totals, 64))
+    return np.concatenate([np.log(toxic / clean).astype(np.float16) for clean, toxic in smoothed])
