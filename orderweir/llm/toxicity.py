@@ -26,9 +26,11 @@ WINDOWS_AT_ONCE, WORDS_AT_ONCE = 512, 1 << 15
 VECTOR_SIZE = 8
 
 FOLDS = 8
-STEPS_PER_PHASE = (90, 70)
+PHASES, STEPS_PER_PHASE = 6, 25
 TEXTS_PER_STEP = 64
 LEARNING_RATE = 0.03
+# The share of toxic labels that nothing in the text explains. The network need not fit those.
+LABEL_NOISE = 0.03
 # Word and character vectors could learn a small sample by heart, so they move slowly.
 RATE_FACTORS = {"word_vectors": 0.02, "character_vectors": 0.1}
 
@@ -111,11 +113,7 @@ def drop_toxic(
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Train on texts that are in memory.
-
-    A label does not say where its text is toxic, so each text is represented by its worst window:
-    at first the one with the most evidence, then the one that the network itself scores highest.
-    """
+    """Train on texts that are in memory."""
     chance = np.random.default_rng(seed)
     evidence, inputs, windows = _cross_fit(texts, is_toxic)
     weights = recurrent.initial_weights(VECTOR_SIZE, chance) | {
@@ -125,13 +123,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     }
     labels = is_toxic[np.unique(windows.texts)]
     if 0 < labels.sum() < len(labels):
-        optimiser = recurrent.Adam(weights)
-        for phase, steps in enumerate(STEPS_PER_PHASE):
-            scores = windows.logits(weights, inputs) if phase else windows.evidence(inputs)
-            worst = np.lexsort((-scores, windows.texts))[arrays.run_starts(windows.texts)]
-            for _ in range(steps):
-                _learn(optimiser, inputs, windows, worst[~labels], worst[labels], chance)
-    # Every step sees both classes equally; this restores their real odds.
+        _train(weights, inputs, windows, labels, chance)
+    # Training weighs both classes equally; this restores their real odds.
     weights["output_bias"] += np.log((labels.sum() + 0.1) / ((~labels).sum() + 0.9))
     return ToxicityModel(weights, evidence)
 
@@ -154,6 +147,11 @@ class _Windows:
         shifts = np.minimum(arrays.places_in_runs(texts) * WINDOW_STRIDE, beyond[texts])
         return cls(codes, texts, offsets[texts] + shifts, np.minimum(sizes[texts], WINDOW_WORDS))
 
+    def worst(self, scores: np.ndarray) -> _Windows:
+        """The window of each text with the highest score."""
+        chosen = np.lexsort((-scores, self.texts))[arrays.run_starts(self.texts)]
+        return _Windows(self.codes, self.texts[chosen], self.starts[chosen], self.lengths[chosen])
+
     def padded(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word codes of some windows by step and window, and which of them are real."""
         steps = np.arange(self.lengths[chosen].max())[:, None]
@@ -190,21 +188,52 @@ def _vectors(weights: Weights, inputs: WordInputs) -> np.ndarray:
     )
 
 
-def _learn(
-    optimiser: recurrent.Adam,
+def _train(
+    weights: Weights,
     inputs: WordInputs,
     windows: _Windows,
-    clean: np.ndarray,
-    toxic: np.ndarray,
+    labels: np.ndarray,
     chance: np.random.Generator,
 ) -> None:
-    """One step against the cross-entropy of as many clean as toxic windows."""
-    half = TEXTS_PER_STEP // 2
-    codes, mask = windows.padded(np.append(chance.choice(clean, half), chance.choice(toxic, half)))
+    """Fit `weights` in place.
+
+    A label does not say where its text is toxic, so each text is represented by its worst window:
+    at first the one with the most evidence, and from half-way the one that the network scores
+    highest. Most texts are soon easy, so they are drawn by their error and weighted to make up
+    for it, which takes most of the noise out of the gradients.
+    """
+    optimiser, scores = recurrent.Adam(weights), windows.evidence(inputs)
+    shares = 0.5 / np.where(labels, labels.sum(), (~labels).sum())
+    for finished in range(PHASES):
+        if finished == PHASES // 2:
+            scores = windows.logits(weights, inputs)
+        worst = windows.worst(scores)
+        odds = shares * np.abs(_errors(worst.logits(weights, inputs), labels))
+        odds = (odds + shares * (odds.sum() + 1e-6) / 2).astype(np.float64)
+        odds /= odds.sum()
+        for drawn in chance.choice(len(labels), (STEPS_PER_PHASE, TEXTS_PER_STEP), p=odds):
+            _learn(optimiser, inputs, *worst.padded(drawn), labels[drawn], (shares / odds)[drawn])
+
+
+def _errors(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope of each text's cross-entropy, allowing for `LABEL_NOISE`."""
+    scores = recurrent.sigmoid(logits)
+    return np.where(labels, (scores - 1) * scores / (scores + LABEL_NOISE), scores)
+
+
+def _learn(
+    optimiser: recurrent.Adam,
+    inputs: WordInputs,
+    codes: np.ndarray,
+    mask: np.ndarray,
+    labels: np.ndarray,
+    importance: np.ndarray,
+) -> None:
+    """One step of gradient descent on some padded windows."""
     seen = inputs.take(codes.ravel())
     vectors = _vectors(optimiser.weights, seen).reshape(*codes.shape, VECTOR_SIZE)
     run = recurrent.Pass(optimiser.weights, vectors, mask, keep_gates=True)
-    errors = recurrent.sigmoid(run.logits) - np.repeat(np.float32([0, 1]), half)
+    errors = (importance * _errors(run.logits, labels)).astype(np.float32)
 
     gradients, d_vectors = run.backward(errors / TEXTS_PER_STEP)
     d_vectors = d_vectors.reshape(-1, VECTOR_SIZE)
@@ -213,7 +242,7 @@ def _learn(
     gradients["word_vectors"] = np.stack(
         [np.bincount(seen.buckets, column, word_inputs.WORD_BUCKETS) for column in d_vectors.T], 1
     )
-    rate = LEARNING_RATE * min(1, 3 * (1 - optimiser.steps / sum(STEPS_PER_PHASE)))
+    rate = LEARNING_RATE * min(1, 3 * (1 - optimiser.steps / (PHASES * STEPS_PER_PHASE)))
     optimiser.step(gradients, {name: rate * RATE_FACTORS.get(name, 1) for name in gradients})
 
 

@@ -62,11 +62,11 @@ class Spellings:
 
         self.wholes = buckets(0, self.starts, ends)
         self.stems = np.stack(
-            [buckets(1, self.starts, np.minimum(self.starts + size, ends)) for size in STEM_BYTES]
+            [buckets(n, self.starts, np.minimum(self.starts + n, ends)) for n in STEM_BYTES]
         )
         places = np.arange(len(self.data))
         gram_ends = np.minimum(places + GRAM_BYTES, np.repeat(ends, self.lengths))
-        self.grams = buckets(2, places, gram_ends)
+        self.grams = buckets(1, places, gram_ends)
 
     def tally(self, totals: np.ndarray, counts: np.ndarray) -> None:
         """Add each class's count of each word to that class's `totals`, under all its features."""
