@@ -5,7 +5,7 @@ No step pairs all members of a group, and none holds a group in one task:
 1. Texts with the same words become one node, so copies cost nothing further.
 2. Nodes with an equal sketch share a bucket, and each is aligned with the bucket's pivot. That
    connects almost every family, however large, with one alignment per member.
-3. A bucket whose members are still in different classes may hide a link between two of them. For
+3. A bucket whose members are still in different families may hide a link between two of them. For
    those nodes an exact filter on their rarest shingles finds every pair that could still be
    alike, and these are aligned too. Texts that only share a passage drop out here.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderweir.llm import arrays, order_minhash
 from orderweir.llm.frames import salted_lookup, spare_name, text_or_empty
 from orderweir.llm.order_minhash import SLACK, Likeness
-from orderweir.operators.components import connected_components
+from orderweir.operators.components import component_labels
 from orderweir.operators.joins import broadcast_if_small, salt_of, with_group_totals
 from orderweir.storage import materialize
 
@@ -80,12 +80,11 @@ def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     members = _shared_buckets(documents)
     words = _words_of(texts, members)
 
-    first_links = _verified(_pairs_with_pivots(members), words, likeness)
-    families = materialize(connected_components(first_links, "node", "pivot"), "families")
-    open_nodes = materialize(_in_open_buckets(members, families), "open-nodes")
+    first_links = materialize(_verified(_pairs_with_pivots(members), words, likeness), "links")
+    open_nodes = materialize(_in_open_buckets(members, first_links), "open-nodes")
     further_pairs = _pairs_sharing_a_rare_shingle(open_nodes, words, likeness)
-    links = _verified(further_pairs, words, likeness).union(families.select("node", "component"))
-    classes = connected_components(links, "node", "pivot").drop("size")
+    links = _verified(further_pairs, words, likeness).union(first_links.select("node", "pivot"))
+    classes = component_labels(links, "node", "pivot")
 
     placed = salted_lookup(documents.select("id", "content", "node"), classes, ["node"], ["id"])
     return placed.select("id", "content", F.coalesce("component", "node").alias("class_id"))
@@ -116,14 +115,18 @@ def _sketched_documents(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_buckets(documents: DataFrame) -> DataFrame:
-    """The members of buckets with a `crowd` of several nodes, and each one's total `company`."""
+    """The members of buckets with a `crowd` of several nodes, and each one's total `company`.
+
+    One row of each node `is_first`.
+    """
     nodes = documents.where(F.col("id") == F.col("node"))
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("node", "content", F.explode("buckets").alias("bucket"))
+    own = Window.partitionBy("node")
     members = (
         with_group_totals(entries, ["bucket"], ["node"], crowd=F.count("*"))
         .where(F.col("crowd") > 1)
-        .withColumn("company", F.sum("crowd").over(Window.partitionBy("node")))
-        .join(nodes.select("node", "content"), "node")
+        .withColumn("company", F.sum("crowd").over(own))
+        .withColumn("is_first", F.col("bucket") == F.min("bucket").over(own))
     )
     return materialize(members, "buckets")
 
@@ -137,7 +140,7 @@ def _words_of(texts: DataFrame, members: DataFrame) -> DataFrame:
             packed = arrays.binary_array(words, offsets * words.itemsize).cast(pa.binary())
             yield pa.record_batch({"node": batch["id"], "words": packed})
 
-    wanted = materialize(members.selectExpr("node AS id", "content").distinct(), "candidates")
+    wanted = members.where("is_first").select(F.col("node").alias("id"), "content")
     chosen = texts.join(broadcast_if_small(wanted), ["id", "content"], "left_semi")
     words = chosen.mapInArrow(hash_words, "node bigint, words binary")
     return materialize(words.dropDuplicates(["node"]), "words")
@@ -150,9 +153,9 @@ def _unpack_shingles(packed: pa.Array, likeness: Likeness) -> tuple[np.ndarray,
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
     """The pivot is the member with the most company, which is nearest to its family's centre."""
-    pivot = F.max_by("node", F.struct("company", "node"))
-    paired = with_group_totals(members, ["bucket"], ["node"], pivot=pivot)
-    return paired.where(F.col("node") != F.col("pivot")).select("node", "pivot")
+    pivot = F.max(F.struct("company", F.col("node").alias("pivot")))
+    paired = with_group_totals(members, ["bucket"], ["node"], centre=pivot)
+    return paired.select("node", "centre.*").where(F.col("node") != F.col("pivot"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,23 +166,28 @@ def _verified(pairs: DataFrame, words: DataFrame, likeness: Likeness) -> DataFra
             sides = [_unpack_shingles(batch[name], likeness) for name in ("words", "pivot_words")]
             sequences = zip(*(np.split(shingles, offsets[1:-1]) for shingles, offsets in sides))
             alike = [order_minhash.are_alike(*pair, likeness.threshold) for pair in sequences]
-            yield batch.select(["node", "pivot"]).filter(pa.array(alike))
-
-    pairs = materialize(pairs.distinct(), "pairs").withColumn("salt", salt_of(pairs, ["node"]))
-    pivots = pairs.drop("node").distinct().join(words.toDF("pivot", "pivot_words"), "pivot")
-    both = pairs.join(words, "node").join(pivots, ["pivot", "salt"])
-    return both.mapInArrow(align, "node bigint, pivot bigint")
+            yield batch.drop_columns(["words", "pivot_words"]).filter(pa.array(alike))
+
+    salted = materialize(pairs.distinct(), "pairs").withColumn("salt", salt_of(pairs, ["node"]))
+    pivots = salted.select("pivot", "salt").distinct()
+    lengths = F.octet_length("words"), F.octet_length("pivot_words")
+    both = (
+        salted.join(words, "node")
+        .join(pivots.join(words.toDF("pivot", "pivot_words"), "pivot"), ["pivot", "salt"])
+        .where(F.least(*lengths) >= (likeness.threshold - SLACK) * F.greatest(*lengths))
+    )
+    return both.select(*pairs.columns, "words", "pivot_words").mapInArrow(align, pairs.schema)
 
 
-def _in_open_buckets(members: DataFrame, families: DataFrame) -> DataFrame:
+def _in_open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
     """The nodes that share a bucket with another `family`, unless both were its only members.
 
-    A family is a struct that sorts by its size.
+    A node's family is the one with the most company among itself and the pivots it is linked to.
     """
-    family = F.struct(F.coalesce("size", F.lit(1)), F.coalesce("component", "node"))
-    placed = members.where(F.col("crowd") > 2).join(families, "node", "left")
-    placed = placed.select("bucket", "node", family.alias("family"))
-    is_open = F.min("family.col2") != F.max("family.col2")
+    ties = members.withColumn("pivot", F.col("node")).unionByName(links, allowMissingColumns=True)
+    family = F.max(F.struct("company", "pivot")).over(Window.partitionBy("node"))
+    placed = ties.withColumn("family", family).where(F.col("crowd") > 2)
+    is_open = F.min("family.pivot") != F.max("family.pivot")
     judged = with_group_totals(placed, ["bucket"], ["node"], is_open=is_open)
     return judged.where("is_open").select("node", "family").distinct()
 
@@ -220,19 +228,19 @@ def _pairs_sharing_a_rare_shingle(
 ) -> DataFrame:
     """Every pair of different families that could be alike.
 
-    The largest family under a shingle only waits to be found, so its members never meet each
-    other. The others look up just the size classes within their reach.
+    The most central family under a shingle only waits to be found, so its members never meet
+    each other. The others look up just the size classes within their reach.
     """
     entries = with_group_totals(
         materialize(_rare_shingles(nodes, words, likeness), "rare-shingles"),
         ["shingle"],
         ["node"],
-        largest=F.max("family"),
+        central=F.max("family"),
         shortest=F.min("size"),
         longest=F.max("size"),
         salts=F.ceil(F.count("*") / ENTRIES_PER_SALT),
     )
-    entries = entries.withColumn("waits", F.col("family") == F.col("largest"))
+    entries = entries.withColumn("waits", F.col("family") == F.col("central"))
 
     def size_class(size: Column) -> Column:
         return F.floor(F.log(SIZE_CLASS_RATIO, size))
