@@ -2,8 +2,8 @@
 
 Keys are sampled in proportion to their records' sizes, and the sample's quantiles cut the key
 space into many more ranges than there are shards. The ranges are then weighed exactly, overfull
-ones are sampled and cut again, and runs of neighbouring ranges become shards. Tasks work on
-ranges, so no task holds a whole shard. The driver sees one row per range.
+ones are sampled and cut again, and runs of neighbouring ranges become shards. Shorter runs become
+the partitions of the one shuffle, so no task holds a whole shard. The driver sees a row per range.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweir.llm.frames import spare_name
+from orderweir.session import shuffle_width
 from orderweir.storage import materialize
 
 RANGES_PER_SHARD = 128
@@ -50,7 +51,8 @@ def assign_shards(
 
     A shard's total `size` is within about one 64th of the mean, or within its largest record.
     Records are ordered by a hash of their key, then of their id. Equal keys are thus neighbours,
-    and are parted only if together they outweigh a range. Reruns agree.
+    and are parted only if together they outweigh a range. Reruns agree, and the result is
+    partitioned and sorted by shard and slot.
 
     Null keys and ids are values like any other, and a size that is null or below 1 counts as 1.
     Rows equal in key and id get consecutive slots of one shard. With few records some shards stay
@@ -63,16 +65,18 @@ def assign_shards(
     points = materialize(records.select(point.alias("point"), weight.alias("size")), "shard-keys")
     ranges = _balanced_ranges(points, shards)
 
-    number, place = spare_name(records, "range"), spare_name(records, "place")
-    places = records.sparkSession.createDataFrame(
-        pa.table({number: range(len(ranges)), place: _places(ranges, shards)})
-    )
-    within = F.row_number().over(Window.partitionBy(number).orderBy(point)) - 1
+    number, place, task = (spare_name(records, stem) for stem in ("range", "place", "task"))
+    spark, total = records.sparkSession, sum(each.size for each in ranges)
+    tasks = min(len(ranges), max(shuffle_width(spark), math.ceil(total / RANGE_SIZE)))
+    places = pa.table({number: range(len(ranges)), place: _places(ranges, shards)})
+    within = F.row_number().over(Window.partitionBy(task, number).orderBy(point)) - 1
     return (
         records.withColumn(number, _range_of(point, [each.start for each in ranges]))
-        .join(F.broadcast(places), number)
+        .withColumn(task, (F.col(number) * (tasks / len(ranges))).cast("int"))
+        .repartitionById(tasks, task)
+        .join(F.broadcast(spark.createDataFrame(places)), number)
         .withColumns({"shard": F.col(place).shard.cast("int"), "slot": F.col(place).slot + within})
-        .drop(number, place)
+        .drop(number, place, task)
     )
 
 
@@ -81,8 +85,7 @@ def write_shards(
 ) -> None:
     """Write documents to a new folder with one Parquet subfolder per shard, in slot order."""
     placed = assign_shards(docs, shards, text_size(text_col), text_col, id_col)
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _balanced_ranges(points: DataFrame, shards: int) -> list[_Range]:

@@ -3,6 +3,8 @@
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
+
 from orderweir.llm.queries import balanced_shards
 from orderweir.llm.sharding import assign_shards, text_size, write_shards
 from tests.llm.corpus import documents, prose, runs_python, stored, with_clutter
@@ -59,3 +61,7 @@ def test_shards_are_written_as_folders(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert rows(written, "doc_id", "text") == entries
     assert sorted(shard_sizes(records(written))) == [0, 1, 2]
+    for folder in (tmp_path / "shards").glob("shard=*"):
+        files = [pq.read_table(path, partitioning=None) for path in sorted(folder.glob("part-*"))]
+        slots = [slot for file in files for slot in file["slot"].to_pylist()]
+        assert slots == sorted(slots)
