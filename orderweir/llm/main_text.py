@@ -43,9 +43,9 @@ def train_block_tree(
 ) -> Tree:
     """Learn from pages with `html` and `main_text` which blocks are part of the main text.
 
-    The driver sees the features of at most `max_blocks` blocks, chosen by a hash. The first split
-    is always whether markup calls a block content, so that guesses which suit bare pages cannot
-    cost an article its short paragraphs.
+    The features of at most `max_blocks` blocks are collected, chosen by a hash. The first split is
+    always whether markup calls a block content, so that guesses which suit bare pages cannot cost
+    an article its short paragraphs.
     """
     features = f"cast(array({', '.join(FEATURES.values())}) AS array<double>) AS features"
     label = "coalesce(contains(page.main_text, block.text), false) AS is_main"

@@ -41,7 +41,7 @@ def encode_documents(
     """Return the id of every input row and its piece `ids`, without begin or end marks.
 
     `with_decoded` adds `decoded`, the text that these ids decode to. The model defaults to
-    `MODEL_FILE` in the folder `TOKENIZER_DIR`, and only the driver reads it.
+    `MODEL_FILE` in the folder `TOKENIZER_DIR`, and the executors need no copy of it.
 
     Texts of any length are encoded whole; a null or empty one has no ids. Null ids and repeated
     rows pass through, an empty table gives no rows, and other columns are ignored.

@@ -3,7 +3,7 @@
 Keys are sampled in proportion to their records' sizes, and the sample's quantiles cut the key
 space into many more ranges than there are shards. The ranges are then weighed exactly, overfull
 ones are sampled and cut again, and runs of neighbouring ranges become shards. Shorter runs become
-the partitions of the one shuffle, so no task holds a whole shard. The driver sees a row per range.
+the partitions of the one shuffle, so no task holds a whole shard. One row per range is collected.
 """
 
 from __future__ import annotations

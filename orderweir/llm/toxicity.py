@@ -1,8 +1,8 @@
 """Scoring toxicity with a bidirectional GRU and attention over every window of a text.
 
-The network is trained on the driver from a bounded sample of labelled documents, and then travels
-with the tasks, which score their texts without a shuffle. A document is as toxic as its worst
-window, so one abusive passage is not diluted by a long text around it.
+The network is trained on the Spark driver from a bounded sample of labelled documents. It then
+travels with the tasks, which score their texts without a shuffle. A document is as toxic as its
+worst window, so one abusive passage is not diluted by a long text around it.
 """
 
 from __future__ import annotations
