@@ -23,7 +23,7 @@ class ConsoleSink:
 
     Spark's own console format gathers the whole batch in one process. Here each task prints its
     own rows, which on a cluster puts them in the executors' logs. Given a number of `rows`, only
-    so many of each batch are printed, by the driver. Either way the batch is read once.
+    so many of each batch are printed, by the Spark driver. Either way the batch is read once.
     """
 
     rows: int | None = None
