@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+# Working arrays take up to fifty times the text that they describe.
+SLICE_BYTES = 1 << 20
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 

@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderweir.operators.joins import salt_of
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has a size of its own.
+
+    Each batch is held several times over, outside the heap, by the executor and its worker.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def text_or_empty(name: str) -> Column:
     """A text column with null as the empty text, and bytes that are no UTF-8 as U+FFFD."""

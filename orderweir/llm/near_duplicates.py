@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweir.llm import arrays, order_minhash
-from orderweir.llm.frames import salted_lookup, spare_name, text_or_empty
+from orderweir.llm.frames import limit_arrow_batches, salted_lookup, spare_name, text_or_empty
 from orderweir.llm.order_minhash import SLACK, Likeness
 from orderweir.operators.components import component_labels
 from orderweir.operators.joins import broadcast_if_small, salt_of, with_group_totals
@@ -74,6 +74,7 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
 
 
 def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(*_identity(id_col, text_col), text_or_empty(text_col).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
     documents = _sketched_documents(texts, likeness)

@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding by vectorised merge rounds, with no shuffle.
 
-A task takes a few megabytes of text at a time and lays its distinct words out as one flat array of
+A task takes a megabyte of text at a time and lays its distinct words out as one flat array of
 symbols. Each round finds every word's best-ranked pair by a segmented minimum, merges the leftmost
 such pair in all words at once, and compacts the array. Words without a pair leave the array.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderweir.llm import arrays
-from orderweir.llm.frames import text_or_empty
+from orderweir.llm.frames import limit_arrow_batches, text_or_empty
 from orderweir.llm.piece_model import NO_MERGE, SPACE_MARK, PieceModel, load_piece_model
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -55,6 +55,7 @@ def encode_documents(
                 columns["decoded"] = decode_ids(model, columns["ids"])
             yield pa.record_batch(columns)
 
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     added = StructType.fromDDL("ids array<int>" + ", decoded string" * with_decoded)
     encoded = texts.mapInArrow(encode, StructType([texts.schema["id"], *added]))
@@ -80,6 +81,7 @@ def decode_documents(
             decoded = decode_ids(model, batch["ids"])
             yield pa.record_batch({"id": batch["id"], "decoded": decoded})
 
+    limit_arrow_batches(encoded.sparkSession)
     ids = F.coalesce(F.array_compact(ids_col), F.array()).cast("array<int>")
     lists = encoded.select(F.col(id_col).alias("id"), ids.alias("ids"))
     schema = StructType([lists.schema["id"]]).add("decoded", "string")

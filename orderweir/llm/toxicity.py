@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweir.llm import arrays, recurrent, word_inputs
-from orderweir.llm.frames import text_or_empty
+from orderweir.llm.frames import limit_arrow_batches, text_or_empty
 from orderweir.llm.recurrent import Weights
 from orderweir.llm.word_inputs import Spellings, WordInputs
 
@@ -109,6 +109,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows that score below `threshold`, unchanged, whatever their ids or other columns."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(toxicity_score(model, text_col) < threshold)
 
 
