@@ -5,6 +5,8 @@ Ragged data is one flat array plus `offsets`: item `i` is `flat[offsets[i]:offse
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +28,13 @@ def in_slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[p
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which Arrow and the GNU C library would keep."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

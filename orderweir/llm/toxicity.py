@@ -85,10 +85,15 @@ def train_toxicity(
         .distinct()
         .withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
         .where(F.col("bytes") <= max_bytes)
-        .toArrow()
     )
-    is_toxic = np.array(sample["is_toxic"].to_pylist(), bool)
-    return fit(sample["text"].combine_chunks(), is_toxic)
+    model = fit(*_collected(sample))
+    arrays.release_memory()
+    return model
+
+
+def _collected(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    table = sample.toArrow()
+    return table["text"].combine_chunks(), np.array(table["is_toxic"].to_pylist(), bool)
 
 
 def toxicity_score(model: ToxicityModel, text_col: str = "text") -> Column:
@@ -269,6 +274,7 @@ def _cross_fit(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, WordI
         folds.append((words.distinct, counts))
         first += len(words.distinct)
 
+    arrays.release_memory()
     evidence, parts = word_inputs.evidence_of(totals), []
     for distinct, counts in folds:
         spellings = Spellings(distinct)
