@@ -132,9 +132,13 @@ def start_order_log(
     name: str = "order_log",
     trigger: str = EVERY_TWO_SECONDS,
 ) -> StreamingQuery:
-    """Append every order record to a folder divided by `msg_day`, keeping what an index loses."""
+    """Append every order record to a folder divided by `msg_day`, keeping what an index loses.
+
+    A micro-batch is regrouped by day before it is written. The late orders of a day thus make one
+    file, not one for each reading task, and a busy day is still divided among tasks by its size.
+    """
     records = order_records(source.stream(spark, checkpoint), on_bad_id=on_bad_id)
-    by_day = records.withColumn("msg_day", utc_day(F.col("msg_ts")))
+    by_day = records.withColumn("msg_day", utc_day(F.col("msg_ts"))).hint("rebalance", "msg_day")
     sink = ParquetFolder(folder, ["msg_day"])
     return start_stream(by_day, sink, checkpoint, name=name, trigger=trigger)
 

@@ -258,3 +258,22 @@ def test_the_order_log_shows_only_finished_batches_and_each_once(spark, tmp_path
     assert logged() == [("A",), ("A",), ("B",)]
     days = sorted(path.name for path in Path(tmp_path, "log").glob("msg_day=*"))
     assert days == ["msg_day=2024-03-10", "msg_day=2024-03-11"]
+
+
+def test_the_order_log_gathers_late_days_and_divides_a_busy_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1g")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    for partition in range(6):
+        busy = [order(n, n, f"order-{n}", partition=partition) for n in range(4000)]
+        late = order(4000, 1, "late", partition=partition, seconds=-86_400)
+        deliver(tmp_path / "in", [*busy, late])
+    ingest.start_order_log(
+        session, Archive(f"{tmp_path}/in"), f"{tmp_path}/log", f"{tmp_path}/state", trigger=DRAIN
+    ).awaitTermination()
+
+    def files(day):
+        return len(list(Path(tmp_path, "log", f"msg_day={day}").glob("*.parquet")))
+
+    assert files("2024-03-09") == 1 and files("2024-03-10") > 1
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 6 * 4001
