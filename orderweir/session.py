@@ -13,14 +13,24 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# A megabyte of compressed JSON or text is about a second of work, so it is worth sharing out.
+# These floors only matter while a stage has less than a few megabytes for each core.
+LEAST_TASK_SIZES = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(
     name: str = "orderweir", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session in UTC. Sizing is left to `spark-submit` unless `settings` give it."""
+    """Return a session in UTC. Sizes from `settings` or `spark-submit` override the defaults."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, size in LEAST_TASK_SIZES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
