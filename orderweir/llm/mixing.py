@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderweir.llm.frames import spare_name, text_or_empty
 from orderweir.operators.joins import broadcast_if_small
+from orderweir.operators.ordered import in_sequence
 from orderweir.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -126,36 +127,49 @@ def _plan(sizes: DataFrame, mix: Mix, budgets: Sequence[float]) -> DataFrame:
 
 
 def _targets(sizes: DataFrame, mix: Mix, budgets: Sequence[float]) -> DataFrame:
-    """Share each budget by weight, capped per source. The windows see one row per source.
+    """Share each budget by weight, capped per source.
 
-    Sources fill up in the order of cap over weight. Supposing that all before a given one are
-    full yields a share per unit of weight for the rest, and the true share is the greatest.
+    Sources fill up in the order of cap over weight. Supposing that all below a given `level` are
+    full yields a share per unit of weight for the rest, and the true share is the greatest. The
+    windows see one row per level: N words make fewer than sqrt(2N) + 1 different source sizes,
+    however many sources there are. The broadcast has one row per budget.
     """
+    sources = _weighted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), mix)
+    budget = F.explode(F.lit(sorted(set(map(float, budgets)))))
     cap = F.col("source_size") * F.lit(float(mix.max_repeats))
+
     everyone = Window.partitionBy("budget")
-    filling = everyone.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
-    full = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    emptying = everyone.orderBy(F.try_divide(cap, "weight").desc_nulls_first(), F.desc("source"))
-    open_weight = F.sum("weight").over(emptying.rowsBetween(Window.unboundedPreceding, 0))
+    filling = everyone.orderBy(F.asc_nulls_last("level"))
+    emptying = everyone.orderBy(F.desc_nulls_first("level"))
     words = F.col("budget") * F.sum("source_size").over(everyone)
-    return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", _weight(mix))
-        .withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets))))))
-        .withColumn("share", F.coalesce(F.try_divide(words - full, open_weight), F.lit(0.0)))
-        .withColumn("target", F.least(cap, F.col("weight") * F.max("share").over(everyone)))
+    share = F.try_divide(words - (F.sum(cap).over(filling) - cap), F.sum("weight").over(emptying))
+    shares = (
+        sources.groupBy(F.try_divide(cap, "weight").alias("level"))
+        .agg(F.sum("source_size").alias("source_size"), F.sum("weight").alias("weight"))
+        .withColumn("budget", budget)
+        .withColumn("share", F.coalesce(share, F.lit(0.0)))
+        .groupBy("budget")
+        .agg(F.max("share").alias("share"))
     )
+    shared = sources.withColumn("budget", budget).join(F.broadcast(shares), "budget")
+    return shared.withColumn("target", F.least(cap, F.col("weight") * F.col("share")))
 
 
-def _weight(mix: Mix) -> Column:
+def _weighted(sources: DataFrame, mix: Mix) -> DataFrame:
+    """Add each source's `weight`. Sources are numbered range by range, not in a single task."""
     if isinstance(mix.weights, Mapping):
         weight = F.when(F.lit(False), 0.0)
         for source, value in mix.weights.items():
             weight = weight.when(F.col("source").eqNullSafe(source), float(value))
-        return weight.otherwise(0.0)
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit(list(map(float, mix.weights))), turn % len(mix.weights))
+        return sources.withColumn("weight", weight.otherwise(0.0))
+
+    order = ["is_null", "source"]
+    ranged = sources.withColumn("is_null", F.isnull("source")).repartitionByRange(*order)
+    # The ranges come from a sample, so they are stored before they are read twice.
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()), "mix-sources")
+    turn = ((F.col("row_no") - 1) % len(mix.weights)).cast("int")
+    numbered = in_sequence(ranged, [], F.col("range"), order)
+    return numbered.withColumn("weight", F.get(F.lit(list(map(float, mix.weights))), turn))
 
 
 def _refine(sizes: DataFrame, plan: DataFrame, coarse: int, fine: int) -> DataFrame:

@@ -59,6 +59,16 @@ def test_a_large_source_and_odd_rows(spark):
     assert_meets_targets(found, {doc_id: text for doc_id, text, _ in entries})
 
 
+def test_thousands_of_sources_keep_their_turns_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [None, "", "\uffee", "\U0001f600", *(f"site-{n}" for n in range(3000))]
+    entries = [(n, "word " * (n * n % 41), names[n % len(names)]) for n in range(7000)]
+    found = records(mix_counts(documents(session, entries), Mix((5, 2, 1)), [1.5]))
+    assert len(found) == len(entries)
+    assert_meets_targets(found, {doc_id: text for doc_id, text, _ in entries})
+
+
 def test_smaller_budgets_are_nested_and_unweighted_sources_give_nothing(spark):
     docs = documents(spark, [(n, prose(5 + n % 7, n), "abc"[n % 3]) for n in range(600)])
     copies = defaultdict(list)
