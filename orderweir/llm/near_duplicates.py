@@ -57,16 +57,26 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one whole row of each class of `near_duplicate_classes`, and the rows without an id."""
-    key = spare_name(docs, "key")
-    kept = _classes(docs, likeness, id_col, text_col).where(F.col("id") == F.col("class_id"))
-    return (
+    """Keep one whole row of each class of `near_duplicate_classes`, and the rows without an id.
+
+    Most rows only have to be absent from the list of contested ids. Their text is not shuffled
+    while that list is small enough to broadcast, and is shuffled once beyond that.
+    """
+    is_kept, is_repeated = F.col("id") == F.col("class_id"), F.col("rows") > 1
+    classes = _classes(docs, likeness, id_col, text_col)
+    contested = materialize(classes.where(~is_kept | is_repeated), "contested")
+
+    key, own_id = spare_name(docs, "key"), F.col(id_col).cast("long")
+    ids = broadcast_if_small(contested.select(F.col("id").alias(key)))
+    uncontested = docs.where(own_id.isNotNull()).join(ids, own_id == F.col(key), "left_anti")
+    winners = contested.where(is_kept).select(F.struct("id", "content").alias(key))
+    one_of_each = (
         docs.withColumn(key, F.struct(*_identity(id_col, text_col)))
-        .join(kept.select(F.struct("id", "content").alias(key)), key, "left_semi")
+        .join(broadcast_if_small(winners), key, "left_semi")
         .dropDuplicates([key])
         .drop(key)
-        .union(docs.where(F.col(id_col).isNull()))
     )
+    return uncontested.union(one_of_each).union(docs.where(own_id.isNull()))
 
 
 def _identity(id_col: str, text_col: str) -> list[Column]:
@@ -87,12 +97,12 @@ def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     links = _verified(further_pairs, words, likeness).union(first_links.select("node", "pivot"))
     classes = component_labels(links, "node", "pivot")
 
-    placed = salted_lookup(documents.select("id", "content", "node"), classes, ["node"], ["id"])
-    return placed.select("id", "content", F.coalesce("component", "node").alias("class_id"))
+    placed = salted_lookup(documents.drop("buckets"), classes, ["node"], ["id"])
+    return placed.select("id", "content", "rows", F.coalesce("component", "node").alias("class_id"))
 
 
 def _sketched_documents(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row per id, with its `buckets` and its `node`: the least id that has the same words."""
+    """Each id's number of `rows`, its `buckets`, and its `node`: the least id with its words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches):
@@ -109,8 +119,8 @@ def _sketched_documents(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     schema = "id bigint, content bigint, wording binary, buckets array<bigint>"
     one_text = F.min(F.struct("content", "wording", "buckets")).alias("text")
-    sketched = texts.mapInArrow(sketch, schema).groupBy("id").agg(one_text).select("id", "text.*")
-    sketched = materialize(sketched, "sketches")
+    by_id = texts.mapInArrow(sketch, schema).groupBy("id").agg(one_text, F.count("*").alias("rows"))
+    sketched = materialize(by_id.select("id", "rows", "text.*"), "sketches")
     documents = with_group_totals(sketched, ["wording"], ["id"], node=F.min("id"))
     return materialize(documents.drop("wording"), "nodes")
 

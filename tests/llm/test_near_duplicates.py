@@ -5,10 +5,11 @@ from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderweir.llm import order_minhash
+from orderweir.llm import near_duplicates, order_minhash
 from orderweir.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from orderweir.llm.order_minhash import Likeness
 from tests.llm.corpus import documents, prose, with_clutter, words
@@ -92,5 +93,17 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == stay
 
 
+@pytest.mark.parametrize("broadcasts", [True, False], ids=["broadcast", "shuffled"])
+def test_an_id_with_several_texts_leaves_one_row_by_either_join(spark, monkeypatch, broadcasts):
+    session = spark.newSession()
+    if not broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr(near_duplicates, "broadcast_if_small", lambda lookup: lookup)
+    entries = [(1, prose(40, 1)), (1, prose(40, 2)), (2, prose(40, 3)), (None, prose(40, 3))]
+    entries += [(3, prose(40, 3))] * 2 + [(4, prose(40, 4))] * 3
+    kept = drop_near_duplicates(documents(session, entries))
+    assert rows(kept, "doc_id") == [(None,), (1,), (2,), (4,)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
