@@ -81,14 +81,15 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
 
     A span has `kind`, `start` and `end` in code points with the end excluded, the `digest` of its
     value, that value's `owners` and `repositories`, and a `verdict`: `example` if it is widely
-    copied, else `live` if it looks random, else `filler`.
+    copied, else `live` if it looks random, else `filler`. `match_start` is where the whole match
+    begins, which for an assignment is at the keyword before the value.
 
     Texts of any length are searched whole; a null or empty one has no spans. Null is an id, owner
     or repository like any other. Repeated rows each get their spans and count as one holder. An
     empty table gives no rows, and other columns are ignored.
     """
     fields = ("start", "order", "end", "kind", "verdict", "digest", "owners", "repositories")
-    in_order = F.array_sort(F.collect_list(F.struct(*fields)))
+    in_order = F.array_sort(F.collect_list(F.struct(*fields, "match_start")))
     found = _judged_spans(docs, scan).groupBy("doc").agg(in_order.alias("spans"))
     spans = F.transform("spans", lambda span: span.dropFields("order"))
     return (
@@ -165,6 +166,7 @@ def _judged_spans(docs: DataFrame, scan: SecretScan) -> DataFrame:
         .dropDuplicates(["doc", "order", "match"])
         .withColumns({"end": end, "byte_end": byte_end, "verdict": verdict})
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("byte_start", F.col("byte_end") - F.col("byte_length"))
         .where(F.col("is_long") & (~F.col("tentative") | (F.col("verdict") == "live")))
     )
@@ -200,6 +202,7 @@ def _matches(detector: Detector, order: int) -> Column:
             match.alias("match"),
             F.length(passed).alias("advance"),
             F.octet_length(passed).alias("byte_advance"),
+            F.length(part["whole"]).alias("match_length"),
             F.length(secret).alias("length"),
             F.octet_length(secret).alias("byte_length"),
             F.sha2(secret, 256).alias("digest"),

@@ -59,8 +59,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts by kind and verdict, and the spans as `kind:start:end`.
 
+    A span is a whole match, so an assignment's runs from its keyword to the end of its value.
     `base_sha256` covers the kinds that are reported whoever holds them.
     """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
     certain = [detector.kind for detector in DETECTORS if not detector.tentative]
 
     def having(field: str, *values: str) -> Column:
@@ -69,9 +71,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("long").alias(f"n_{value}")
 
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span.kind, span.match_start, span.end)
+        return F.struct(span.match_start, F.array_position(kinds, span.kind), text.alias("text"))
+
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(texts, ",")
+        return F.array_join(F.array_sort(F.transform(spans, entry))["text"], ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -23,9 +23,9 @@ PLAIN_RULES = [
 HEX, ACCESS, OPAQUE = "9f3a" * 4 + "07c1be52" * 2, "AKIAMADEUP7Q2W9E", "zq_Xk29fLm4Qp7Rt1Vb8Nc5"
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_matches else group), order, match.end(group), kind)
         for order, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -38,7 +38,7 @@ def test_the_sample_matches_plain_patterns_without_python(spark, sample_dir):
     found = {row["doc_id"]: row for row in records(result)}
     assert not runs_python(result) and any(row["spans"] for row in found.values())
     for doc in stored(sample_dir, "documents"):
-        spans, row = plain_spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = plain_spans(doc["text"], whole_matches=True), found[doc["doc_id"]]
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
@@ -46,6 +46,24 @@ def test_the_sample_matches_plain_patterns_without_python(spark, sample_dir):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    # Made up for the test.
+    cases = [
+        ("password=madeUp12", "assign:0:17"),
+        (f'😀 Token" = "{HEX}" {ACCESS}', "assign:2:44,hex:12:44,access:46:62"),
+        ("token=short é API_KEY: 'madeUp12' secret=madeUp34", "assign:14:32,assign:34:49"),
+        (f"{ACCESS}TOKEN={ACCESS}", "access:0:21,assign:16:38,access:22:38"),
+        ("token=secret: swallowed1", ""),
+        (None, ""),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (n, listed, hashlib.sha256(listed.encode()).hexdigest())
+        for n, (_, listed) in enumerate(cases)
+    ]
+
+
 def test_random_and_odd_texts_match_plain_patterns(spark):
     parts = ["token", "SECRET", "ſecret", "Api_Key", "=", ": ", '"', " ", "\n", "😀", "é", "short"]
     parts += [HEX, HEX[:20], ACCESS, "AKIA", "longer_value"]
