@@ -114,6 +114,12 @@ def decode_ids(model: PieceModel, lists: pa.ListArray) -> pa.Array:
         raise ValueError(f"piece ids must be from 0 to {model.size - 1}")
     offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
     is_visible = pc.binary_length(model.surfaces).to_numpy() > 0
+
+    # No character continues across a control piece, so such a byte is as invalid as 0xFF.
+    after_control = np.flatnonzero(~is_visible[ids[:-1]]) + 1
+    continues = np.isin(ids[after_control], model.byte_ids[0x80:0xC0])
+    ids[after_control[continues]] = model.byte_ids[0xFF]
+
     visible = np.append(np.flatnonzero(is_visible[ids]), len(ids))
     firsts = visible[np.searchsorted(visible, offsets[:-1])]
     ids[firsts[firsts < offsets[1:]]] += model.size

@@ -52,6 +52,19 @@ def test_any_ids_decode_as_in_the_library(model, library, lists):
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
+def test_a_control_piece_breaks_the_character_around_it(model, library):
+    # Made up for the test: characters spelled in bytes, with a control piece at every place.
+    spelled = [model.byte_ids[list(text.encode())].tolist() for text in ("\x80", "漢", "é😀é")]
+    lists = [
+        [*ids[:cut], control, *ids[cut:]]
+        for ids in spelled
+        for cut in range(len(ids) + 1)
+        for control in (library.bos_id(), library.eos_id())
+    ]
+    decoded = pieces.decode_ids(model, pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) for ids in lists]
+
+
 def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, library):
     wanted = []
     for doc in stored(sample_dir, "documents"):
