Shuffle less per range and order in reconcile_batch_writes

Symptom: reconcile_batch_writes wrote 176 MB of shuffle and read 191 MB for 0.07 GB of input.
Evidence: The run id travelled with every range, order and written item: 63 MB in three shuffles of the offset ranges, and 61 MB in the groupings by customer and batch.
Fix: Rows carry a batch number and integer customer ids, and short ranges go straight to the join in one shuffle. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 737 -> 717 s, shuffle 2.75 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.82 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 990 -> 203 MB; at 6 GB of input CPU 2893 -> 2792 s, shuffle 18.67 -> 7.47 GB, spill 0.00 -> 0.01 GB, read 4.45 -> 5.05 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 1158 -> 805 MB; with hot keys, at 1 GB of input CPU 700 -> 808 s, shuffle 2.69 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.82 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 990 -> 218 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweir.analysis.writes import distinct_bulks
@@ -19,6 +19,7 @@ from orderweir.operators.quantiles import nearest_rank, ranked_histogram
 from orderweir.operators.ranges import join_ranges
 from orderweir.operators.reports import BATCH, offset_ranges
 from orderweir.operators.responses import accepted_ids, with_outcome
+from orderweir.session import shuffle_width
 from orderweir.storage import materialize
 
 TIME_CHUNK = timedelta(minutes=10)
@@ -128,34 +129,74 @@ def reconcile_batch_writes(messages: DataFrame, reports: DataFrame, log: DataFra
 
     `customers_unwritten` above 0 exposes orders that were read but never reached the index.
     """
-    ranges = materialize(offset_ranges(reports), "ranges")
-    bounded = ranges.dropna(subset=["start_offset", "end_offset"])
+    bounded = offset_ranges(reports).dropna(subset=["start_offset", "end_offset"])
+    ranges, reported = _number_batches(bounded)
     orders = valid_orders(messages).select(*POSITION, "customer_id")
-    read = join_ranges(orders, bounded, messages, "inner", by=BATCH)
-    outcomes = with_outcome(log, "doc_id")
-    bulks = distinct_bulks(outcomes, *BATCH, "attempt", accepted_ids().alias("ids"))
-    written = bulks.select(*BATCH, F.explode_outer("ids").alias("doc_id"))
-
-    # Three kinds of facts about a batch are stacked and grouped once, in place of three joins.
-    customers = (
-        read.select(*BATCH, "customer_id", F.lit(True).alias("is_order"))
-        .union(written.select(*BATCH, plain_int(F.col("doc_id")), F.lit(False)))
-        .groupBy(*BATCH, "customer_id")
+    read = join_ranges(orders, ranges, messages, "inner", by=["batch_no"])
+    # Spark takes parsed responses for far smaller than they are, and would broadcast them all.
+    bulks = _accepted_by_bulk(log).hint("merge").join(reported, "batch")
+    written = bulks.select("batch_no", F.explode_outer("customer_ids"), F.lit(False))
+
+    # Orders and written items are stacked and grouped, so a busy customer is reduced in each task.
+    counts = (
+        read.select("batch_no", "customer_id", F.lit(True).alias("is_order"))
+        .union(written)
+        .groupBy("batch_no", "customer_id")
         .agg(F.count_if("is_order").alias("orders"), F.bool_and("is_order").alias("unwritten"))
+        .groupBy("batch_no")
+        .agg(F.sum("orders").alias("orders"), F.count_if("unwritten").alias("unwritten"))
+    )
+    # Attempts compress so well that Spark would leave too many of them to one task.
+    last_attempts = (
+        bulks.groupBy("batch_no", "attempt")
+        .agg(total("accepted").alias("accepted"))
+        .repartition(shuffle_width(log.sparkSession), "batch_no")
+        .groupBy("batch_no")
+        .agg(F.max("attempt").alias("attempt"), F.max_by("accepted", "attempt").alias("accepted"))
     )
-    attempts = bulks.groupBy(*BATCH, "attempt").agg(total(F.array_size("ids")).alias("accepted"))
-    reported = bounded.select(*BATCH, F.lit(True).alias("reported"))
     return (
-        customers.unionByName(attempts, allowMissingColumns=True)
-        .unionByName(reported, allowMissingColumns=True)
-        .groupBy(*BATCH)
-        .agg(
-            total("orders").alias("orders_read"),
-            F.max("attempt").alias("last_attempt"),
-            F.zeroifnull(F.max_by("accepted", "attempt")).alias("items_accepted"),
-            F.count_if("unwritten").alias("customers_unwritten"),
-            F.bool_or("reported").alias("reported"),
+        reported.join(counts, "batch_no", "left")
+        .join(last_attempts, "batch_no", "left")
+        .select(
+            "batch.*",
+            F.zeroifnull("orders").alias("orders_read"),
+            F.col("attempt").alias("last_attempt"),
+            F.zeroifnull("accepted").alias("items_accepted"),
+            F.zeroifnull("unwritten").alias("customers_unwritten"),
         )
-        .where("reported")
-        .drop("reported")
+    )
+
+
+def _number_batches(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ranges with a `batch_no`, and a table of the `batch` that each number stands for.
+
+    A run id is wider than all else that an order or a written item takes through a shuffle, so
+    they carry this number instead. It is written out before use, so every reader sees the same.
+    """
+    numbered = materialize(
+        ranges.withColumn("range_no", F.monotonically_increasing_id()).withColumn(
+            "batch_no", F.min("range_no").over(Window.partitionBy(*BATCH))
+        ),
+        "ranges",
+    )
+    firsts = numbered.where(F.col("range_no") == F.col("batch_no"))
+    return numbered, firsts.select("batch_no", F.struct(*BATCH).alias("batch"))
+
+
+def _accepted_by_bulk(log: DataFrame) -> DataFrame:
+    """Each bulk once, with how many items it got `accepted` and their `customer_ids`.
+
+    `batch` is a struct, so that a join on it matches null ids too.
+    """
+    ids = accepted_ids()
+    bulks = distinct_bulks(
+        with_outcome(log, "doc_id"),
+        F.struct(*BATCH).alias("batch"),
+        "attempt",
+        F.transform(ids, plain_int).alias("customer_ids"),
+        # Ids that name no customer still tell a row from its copies.
+        F.filter(ids, lambda doc_id: plain_int(doc_id).isNull()).alias("other_ids"),
+    )
+    return bulks.select(
+        "batch", "attempt", "customer_ids", F.array_size("customer_ids").alias("accepted")
     )

@@ -26,6 +26,9 @@ from orderweir.session import shuffle_width
 # No row is expanded into much more than 2 ** FAN_OUT_BITS rows at a time.
 FAN_OUT_BITS = 12
 
+# A range that touches no more blocks than this can be cut by the task that reads it.
+FEW_BLOCKS = 16
+
 
 def join_ranges(
     rows: DataFrame,
@@ -41,7 +44,7 @@ def join_ranges(
     row give one result per distinct value of their `by` columns, and `folds` combine the rest.
 
     `feed` holds at least the positions of `rows` and is cheap to scan; it lets a very long range
-    skip the stretches that have no messages. `ranges` is read twice.
+    skip the stretches that have no messages. `ranges` is read up to three times.
     """
 
     def combined(table: DataFrame, *place: str) -> DataFrame:
@@ -50,17 +53,31 @@ def join_ranges(
             return table.groupBy(*place, *by).agg(*totals)
         return table.select(*place, *by).distinct()
 
+    def cut_and_combined(pieces: DataFrame) -> DataFrame:
+        for bits in _coarse_block_bits(pieces):
+            occupied = feed.select(*PARTITION, F.shiftright("msg_offset", bits).alias("block"))
+            kept = _cut(_spread(pieces), bits).join(occupied.distinct(), list(BLOCK), "left_semi")
+            pieces = combined(kept, *PARTITION, "_first", "_last")
+        return combined(_cut(_spread(pieces), BLOCK_BITS), *BLOCK, "_first", "_last")
+
     pieces = (
         ranges.where(F.col("start_offset") < F.col("end_offset"))
         .withColumns({"_first": F.col("start_offset"), "_last": F.col("end_offset") - 1})
         .withColumns(fold_inputs(folds))
         .select(*PARTITION, "_first", "_last", *by, *folds)
     )
-    for bits in _coarse_block_bits(pieces):
-        occupied = feed.select(*PARTITION, F.shiftright("msg_offset", bits).alias("block"))
-        kept = _cut(pieces, bits).join(occupied.distinct(), list(BLOCK), "left_semi")
-        pieces = combined(kept, *PARTITION, "_first", "_last")
-    pieces = combined(_cut(pieces, BLOCK_BITS), *BLOCK, "_first", "_last")
+    if by:
+        # Pieces that `by` keeps apart seldom combine, and short ranges hardly grow when they are
+        # cut, so these are shuffled for the join alone. They compress so well that Spark would
+        # give the join too few tasks for the rows that it makes.
+        span = F.shiftright("_last", BLOCK_BITS) - F.shiftright("_first", BLOCK_BITS)
+        pieces = (
+            _cut(pieces.where(span < FEW_BLOCKS), BLOCK_BITS)
+            .unionByName(cut_and_combined(pieces.where(span >= FEW_BLOCKS)))
+            .repartition(shuffle_width(ranges.sparkSession), *BLOCK)
+        )
+    else:
+        pieces = cut_and_combined(pieces)
 
     # Packing leaves the rows divided by block, so neither the join nor the grouping moves them.
     distinct = pack_blocks(rows).select(*BLOCK, F.inline("members"))
@@ -82,14 +99,17 @@ def _coarse_block_bits(pieces: DataFrame) -> list[int]:
     return [bits for bits in reversed(sizes) if longest > 1 << bits]
 
 
+def _spread(pieces: DataFrame) -> DataFrame:
+    """Pieces are small until they are expanded, so Spark would give them too few tasks."""
+    return pieces.repartition(shuffle_width(pieces.sparkSession), *pieces.columns)
+
+
 def _cut(pieces: DataFrame, bits: int) -> DataFrame:
     """Cut pieces at the multiples of 2 ** bits and give each its `block`."""
     touched = F.sequence(F.shiftright("_first", bits), F.shiftright("_last", bits))
     block_start = F.shiftleft("block", bits)
-    # Pieces are small until they are expanded, so Spark would give them too few tasks.
     return (
-        pieces.repartition(shuffle_width(pieces.sparkSession), *pieces.columns)
-        .withColumn("block", F.explode(touched))
+        pieces.withColumn("block", F.explode(touched))
         .withColumn("_first", F.greatest("_first", block_start))
         .withColumn("_last", F.least("_last", block_start + ((1 << bits) - 1)))
     )
