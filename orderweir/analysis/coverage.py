Shuffle messages once in consumer_lag

Symptom: consumer_lag wrote and read 162 MB of shuffle for 0.06 GB of input.
Evidence: Grouping messages by instant ran twice and cost 56 MB, yet kept 1.48 of 1.52 million rows. The time line then moved them again with repeated columns, for 64 MB.
Fix: Messages go straight to a narrower time line. Only busy ten-minute chunks are still grouped by instant, so a flood stays off one task; at most 10,000 chunk keys are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 507 -> 470 s, shuffle 2.08 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.54 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 386 -> 172 MB; at 6 GB of input CPU 1870 -> 1463 s, shuffle 13.88 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 3.29 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 540 -> 417 s, shuffle 2.08 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.54 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 386 -> 172 MB.

@@ -12,7 +12,7 @@ from orderweir.functions.numbers import total
 from orderweir.functions.text import plain_int
 from orderweir.functions.times import millis_between, slot_of, utc_day
 from orderweir.operators.joins import broadcast_if_small, with_group_totals
-from orderweir.operators.ordered import running
+from orderweir.operators.ordered import mark_busy, running
 from orderweir.operators.orders import valid_orders
 from orderweir.operators.positions import BLOCK, BLOCK_BITS, PARTITION, POSITION, offset_bit
 from orderweir.operators.quantiles import nearest_rank, ranked_histogram
@@ -32,22 +32,20 @@ def consumer_lag(messages: DataFrame, reports: DataFrame) -> DataFrame:
     A partition's head at an instant is its least offset timed after that instant. Messages and
     batch ends are laid on one time line per partition, which is swept from the newest backwards.
     """
-    arrivals = messages.groupBy(*PARTITION, F.col("msg_ts").alias("at")).agg(
-        F.min("msg_offset").alias("least"), F.max("msg_offset").alias("greatest")
-    )
     finished = offset_ranges(reports, "finish_ts").select(
         *BATCH, *PARTITION, F.col("finish_ts").alias("at"), "end_offset"
     )
     finishes = materialize(finished, "ranges").dropna(subset=["at", "end_offset"])
-    time_line = arrivals.unionByName(finishes, allowMissingColumns=True)
-    # A batch end has no `least`, so it sorts ahead of the messages of the same instant.
+    time_line = _arrivals(messages).unionByName(finishes, allowMissingColumns=True)
+    # Only a batch end has an `end_offset`, so it sorts ahead of the messages of the same instant.
     swept = running(
-        time_line.withColumn("backwards", -F.unix_micros("at")),
+        time_line,
         PARTITION,
         -slot_of(F.col("at"), TIME_CHUNK),
-        ["backwards", "least"],
-        next_offset=(F.min, "least"),
-        last_offset=(F.max, "greatest"),
+        [F.desc("at"), F.desc_nulls_last("end_offset")],
+        tasks=shuffle_width(messages.sparkSession),
+        next_offset=(F.min, "msg_offset"),
+        last_offset=(F.max, "msg_offset"),
     )
     head = F.coalesce("next_offset", F.col("last_offset_overall") + 1)
     lag = F.greatest(head - F.col("end_offset"), F.lit(0))
@@ -62,6 +60,25 @@ def consumer_lag(messages: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(messages: DataFrame) -> DataFrame:
+    """Positions with their time `at`: at least the first and last of each partition and instant.
+
+    Most messages have an instant to themselves, so grouping them by it would cost a shuffle and
+    save nothing. It is done only in busy chunks of time, to keep a flood of one instant off a task.
+    """
+    timed = messages.select(*POSITION, F.col("msg_ts").alias("at"))
+    slotted = timed.withColumn("slot", slot_of(F.col("at"), TIME_CHUNK))
+    marked = mark_busy(slotted, [*PARTITION, "slot"])
+    reduced = (
+        marked.where("is_busy")
+        .groupBy(*PARTITION, "at")
+        .agg(F.min("msg_offset").alias("least"), F.max("msg_offset").alias("greatest"))
+        .withColumn("msg_offset", F.explode(F.array_distinct(F.array("least", "greatest"))))
+    )
+    others = marked.where(F.col("is_busy").isNull())
+    return others.select(*timed.columns).union(reduced.select(*timed.columns))
+
+
 def order_latency(messages: DataFrame, reports: DataFrame) -> DataFrame:
     """Per topic and UTC day, exact quantiles of the time until a batch first finished an order."""
     ranges = materialize(offset_ranges(reports, "finish_ts").drop(*BATCH), "ranges")

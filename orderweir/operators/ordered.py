@@ -42,12 +42,21 @@ def mark_busy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], chunk: Column, order_by: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    chunk: Column,
+    order_by: Sequence[Column | str],
+    *,
+    tasks: int | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add running sums, minima or maxima within each key.
 
     For each of `folds`, the column `name` covers the rows up to and including this one, and
-    `name_overall` covers the whole group.
+    `name_overall` covers the whole group. `rows` is read twice.
+
+    `tasks` fixes how many tasks sort the rows. Spark sizes them by compressed bytes, so it gives
+    each too many rows if these compress very well.
     """
     inside = rows.withColumns({**fold_inputs(folds), "_chunk": chunk, "_side": F.lit(_INSIDE)})
     across = Window.partitionBy(*keys).orderBy("_chunk")
@@ -65,7 +74,10 @@ def running(
         carried |= {name: fold(name).over(earlier), overall: fold(name).over(whole)}
         results |= {name: fold(name).over(within), overall: F.first(overall).over(within)}
     stand_ins = inside.groupBy(*keys, "_chunk").agg(*summaries).withColumns(carried)
-    return _evaluate(inside, stand_ins, results)
+    stacked = inside.unionByName(stand_ins, allowMissingColumns=True)
+    if tasks:
+        stacked = stacked.repartition(tasks, *keys, "_chunk")
+    return _evaluate(stacked, results)
 
 
 def in_sequence(
@@ -114,13 +126,8 @@ def in_sequence(
         .withColumn("_side", F.explode(F.array(*sides)))
         .where(F.col("_side").isNotNull())
     )
-    return _evaluate(inside, stand_ins, results)
+    return _evaluate(inside.unionByName(stand_ins, allowMissingColumns=True), results)
 
 
-def _evaluate(inside: DataFrame, stand_ins: DataFrame, results: dict[str, Column]) -> DataFrame:
-    return (
-        inside.unionByName(stand_ins, allowMissingColumns=True)
-        .withColumns(results)
-        .where(F.col("_side") == _INSIDE)
-        .drop("_chunk", "_side")
-    )
+def _evaluate(stacked: DataFrame, results: dict[str, Column]) -> DataFrame:
+    return stacked.withColumns(results).where(F.col("_side") == _INSIDE).drop("_chunk", "_side")

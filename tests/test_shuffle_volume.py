@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderweir.analysis import coverage
 from orderweir.operators.ranges import join_ranges
@@ -117,3 +118,42 @@ def test_writes_are_reconciled_with_null_ids_repeats_and_empty_batches(session):
         ("run", 1, 0, None, 0, 0),
         ("run", 3, 3, 0, 2, 1),
     ]
+
+
+def test_messages_are_shuffled_once_for_the_lag(session):
+    messages = frame(session, [message(offset, None, seconds=offset) for offset in range(2000)])
+    reports = frame(session, [report(0, 0, 10, seconds=700)], "progress_reports")
+    result = coverage.consumer_lag(messages, reports)
+    assert sum(found.records for found in shuffles(result)) < 2200
+    assert rows(result, "total_lag") == [(691,)]
+
+
+def test_a_flood_of_one_instant_is_reduced_before_it_is_shuffled(session):
+    offsets = session.range(40_000).select((F.col("id") % 20_000 + 5).alias("msg_offset"))
+    flood = frame(session, [message(0, None, seconds=30)]).drop("msg_offset").crossJoin(offsets)
+    messages = flood.unionByName(frame(session, [message(3, None, seconds=-700)]))
+    reports = [report(n, 0, 1, seconds=s, trigger_ms=0) for n, s in enumerate([-800, 29, 30])]
+    result = coverage.consumer_lag(messages, frame(session, reports, "progress_reports"))
+    assert sum(found.records for found in shuffles(result)) < 2000
+    assert rows(result, "batch_id", "total_lag") == [(0, 2), (1, 4), (2, 20_004)]
+
+
+def test_lag_with_null_keys_repeats_ties_and_late_messages(session):
+    times = {10: 0, 11: 5, 12: 2000, 13: 5, 20: 1, None: 3}
+    messages = [message(offset, None, seconds=seconds) for offset, seconds in times.items()]
+    messages += [message(1, None, topic=None, seconds=9), message(2, None, partition=None)]
+    reports = [
+        report(0, None, 10, seconds=4, trigger_ms=999),
+        report(1, 10, 10, seconds=4, trigger_ms=1000),
+        report(2, 10, 15, seconds=1000),
+        report(3, 15, 15, seconds=3000),
+        report(4, 15, None),
+        report(5, 15, 16, trigger_ms=None),
+        report(None, 0, 4, run_id=None, seconds=-1),
+        {**report(6, 0, 1), "report": None},
+    ]
+    result = coverage.consumer_lag(
+        frame(session, messages * 2), frame(session, reports * 2, "progress_reports")
+    )
+    found = rows(result, "batch_id", "ranges", "total_lag")
+    assert found == [(None, 1, 6), (0, 1, 1), (1, 1, 2), (2, 1, 0), (3, 1, 6)]
