@@ -16,7 +16,15 @@ from orderweir.operators.joins import with_group_totals
 from orderweir.operators.keyed import since_last_reset
 from orderweir.operators.ordered import chunk_of, in_sequence, mark_busy
 from orderweir.operators.orders import RECORD_NAMES, current_orders, payload_fields, valid_orders
-from orderweir.operators.positions import PARTITION, POSITION, count_messages, distinct_messages
+from orderweir.operators.positions import (
+    BLOCK,
+    BLOCK_BITS,
+    PARTITION,
+    POSITION,
+    count_messages,
+    distinct_messages,
+)
+from orderweir.session import shuffle_width
 
 CONTENT = ("order_id", "created_at", "client")
 DOCUMENT_CONTENT = tuple(RECORD_NAMES[name] for name in CONTENT)
@@ -109,25 +117,30 @@ def index_drift(messages: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def stale_documents(messages: DataFrame) -> DataFrame:
-    """Customers whose document holds an order older than one that it overwrote."""
+    """Customers whose document holds an order older than one that it overwrote.
+
+    The held and the newest order come from one aggregate. The orders meet it again only to be
+    counted, for which they need no more than their customer and time.
+    """
     orders = distinct_messages(valid_orders(messages, "msg_ts").drop("created_at", "client"))
-    held = F.max_by(F.struct("msg_ts", "order_id"), F.struct(*POSITION))
-    compared = with_group_totals(orders, ["customer_id"], POSITION, held=held)
-    overwritten = (
-        compared.where(F.col("msg_ts") > F.col("held.msg_ts"))
-        .groupBy("customer_id", "held")
-        .agg(
-            F.max(F.struct("msg_ts", *POSITION, "order_id")).alias("newest"),
-            F.count("*").alias("newer_orders"),
-        )
-    )
-    return overwritten.select(
+    order = F.struct("msg_ts", *POSITION, "order_id")
+    compared = with_group_totals(
+        orders.withColumn("block", F.shiftright("msg_offset", BLOCK_BITS)),
+        ["customer_id"],
+        BLOCK,
+        tasks=shuffle_width(messages.sparkSession),
+        held=F.max_by(order, F.struct(*POSITION)),
+        newest=F.max(order),
+    )
+    held_ts, newest_ts = F.col("held.msg_ts"), F.col("newest.msg_ts")
+    # The first test follows from the second, but lets only stale customers reach the join.
+    newer = compared.where(newest_ts > held_ts).where(F.col("msg_ts") > held_ts)
+    return newer.groupBy(
         "customer_id",
         F.col("held.order_id").alias("held_order_id"),
         F.col("newest.order_id").alias("newest_order_id"),
-        millis_between(F.col("held.msg_ts"), F.col("newest.msg_ts")).alias("behind_ms"),
-        "newer_orders",
-    )
+        millis_between(held_ts, newest_ts).alias("behind_ms"),
+    ).agg(F.count("*").alias("newer_orders"))
 
 
 def tombstoned_documents(messages: DataFrame) -> DataFrame:

@@ -26,13 +26,21 @@ def salt_of(rows: DataFrame, spread_by: Sequence[str]) -> Column:
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    *,
+    tasks: int | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Add aggregates of each row's group, without bringing the group into one task.
 
     Rows are salted by a hash of `spread_by`. A group's aggregates are copied only to the salts
     it uses, so a small group stays cheap and a huge one is spread over the cluster. Keys must
     not be null. `rows` is read twice.
+
+    With `tasks`, the join is by shuffle in that many tasks. Spark goes by bytes, so it would
+    broadcast very narrow rows or give each task too many of them.
     """
     salted = rows.withColumn("_salt", salt_of(rows, spread_by))
     groups = salted.groupBy(*keys).agg(
@@ -40,4 +48,6 @@ def with_group_totals(
         *[value.alias(name) for name, value in totals.items()],
     )
     copies = groups.withColumn("_salt", F.explode("_salt"))
+    if tasks:
+        copies = copies.repartition(tasks, *keys, "_salt").hint("merge")
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from orderweir.analysis import coverage
+from orderweir.analysis import coverage, index
 from orderweir.operators.ranges import join_ranges
 from orderweir.sources.catalog import BULK_RESPONSES, MESSAGES, PROGRESS_REPORTS
 from tests.support import bulk, frame, message, order, report, rows
@@ -157,3 +157,41 @@ def test_lag_with_null_keys_repeats_ties_and_late_messages(session):
     )
     found = rows(result, "batch_id", "ranges", "total_lag")
     assert found == [(None, 1, 6), (0, 1, 1), (1, 1, 2), (2, 1, 0), (3, 1, 6)]
+
+
+def test_only_stale_customers_meet_their_orders_again_and_without_text(session):
+    orders = [order(number, number % 50, f"o{number}", seconds=number) for number in range(1000)]
+    result = index.stale_documents(frame(session, [*orders, order(1000, 7, "late", seconds=900)]))
+    salted = [found for found in shuffles(result) if {"customer_id", "_salt"} <= found.columns]
+    customers, counted = sorted(salted, key=lambda found: found.records)
+    # The one stale customer has orders in 16 blocks of offsets, and goes to each once at most.
+    assert customers.records <= 16 and "string" not in counted.schema
+    assert rows(result) == [(7, "late", "o957", 57_000, 2)]
+
+
+def test_stale_documents_with_null_keys_repeats_ties_and_many_blocks(session):
+    messages = [
+        # Of two newest orders, the one at the greater position counts.
+        order(0, 1, "z", seconds=9),
+        order(1, 1, "tie", seconds=9),
+        order(2, 1, "as old", seconds=4),
+        order(0, 1, "", partition=1, seconds=4),
+        # A held order that only ties with the newest is not stale.
+        order(3, 2, "first", seconds=5),
+        order(4, 2, "second", seconds=5),
+        # A null topic sorts first, and an order without a time is neither newer nor older.
+        order(9, 3, "no topic", topic=None, seconds=2),
+        {**order(5, 3, "no time"), "msg_ts": None},
+        order(6, 3, "held", seconds=1),
+        order(7, 4, "timed", seconds=1),
+        {**order(8, 4, "no time"), "msg_ts": None},
+        order(10, 3, None),
+        order(11, None, "no customer"),
+        message(12, None),
+        *[order(number << 20, 5, f"o{number}", seconds=-number) for number in range(1, 41)],
+    ]
+    assert rows(index.stale_documents(frame(session, messages * 2))) == [
+        (1, "", "tie", 5000, 2),
+        (3, "held", "no topic", 1000, 1),
+        (5, "o40", "o1", 39_000, 39),
+    ]
